@@ -25,14 +25,15 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
+    """Comparable form of a cell; floats rounded to ``digits`` significant digits."""
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if math.isinf(v):
+        if math.isinf(v) or v == 0:
             return v
-        return float(f"{v:.{digits}g}") if v != 0 else 0.0
+        return float(f"{v:.{digits}g}")
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -47,22 +48,28 @@ def _norm(v, digits):
     return v
 
 
-def rows_of(df: pd.DataFrame, digits: int) -> list:
-    return sorted(
-        (tuple(_norm(v, digits) for v in row) for row in df.itertuples(index=False, name=None)),
-        key=repr,
-    )
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
+    return a == b
 
 
-def assert_same(spark_df, expected: pd.DataFrame, digits: int = 10, ordered: bool = False):
+def _rows(df: pd.DataFrame, digits: int) -> list:
+    return [tuple(_norm(v, digits) for v in r) for r in df.itertuples(index=False, name=None)]
+
+
+def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9, ordered: bool = False):
+    """Same columns and the same rows (as a multiset unless ``ordered``), floats within ``rel``."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    if ordered:
-        g = [tuple(_norm(v, digits) for v in r) for r in got.itertuples(index=False, name=None)]
-        e = [tuple(_norm(v, digits) for v in r) for r in expected.itertuples(index=False, name=None)]
-        assert g == e
-        return
-    g, e = rows_of(got, digits), rows_of(expected, digits)
+    g, e = _rows(got, 15), _rows(expected, 15)
     assert len(g) == len(e), (len(g), len(e))
-    diff = [(a, b) for a, b in zip(g, e) if a != b]
+    if not ordered:
+        key = lambda r: repr(_norm(r, 5))  # coarse key so tiny float noise sorts alike
+        g, e = sorted(g, key=key), sorted(e, key=key)
+    diff = [(a, b) for a, b in zip(g, e) if not _close(a, b, rel)]
     assert not diff, diff[:5]
