@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions.text import distinct_tokens
+from stratum.operators import sketches
 from stratum.operators import text as T
 from stratum.session import read_table
 
@@ -69,6 +71,20 @@ def documents_tf_idf_long(spark: SparkSession, tables_dir: str, n_top: int = VOC
     return _weights(docs, "doc_id", "text", n_top).select("doc_id", "term", "tf_idf")
 
 
+def approx_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE,
+                      eps: float = 0.001) -> DataFrame:
+    """Approximate vocabulary from mergeable frequent-item summaries of review terms.
+
+    Each review contributes each of its distinct terms once, so the summary
+    counts document frequencies; estimates lie in ``[true, true + eps * R]``
+    for ``R`` distinct reviews.  Memory per task is one Arrow batch plus
+    ``1 / eps`` counters, however many distinct terms the corpus holds.
+    """
+    docs = review_documents(spark, tables_dir)
+    terms = docs.select(F.explode(distinct_tokens(F.col("review"))).alias("term"))
+    return sketches.approx_top_k(terms, "term", n_top, eps).withColumnRenamed("count", "doc_freq")
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 _REVIEW_TERMS = """

@@ -23,30 +23,42 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """``{version: path}`` for every version of ``root`` whose write completed."""
+def _committed(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """``(version, tag, path)`` of every version of ``root`` whose write completed."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return {}
-    out: dict[int, str] = {}
+        return []
+    out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
             continue
-        number = name[len(VERSION_PREFIX):].split("-", 1)[0]
-        if number.isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            n = int(number)
-            path = status.getPath().toString()
-            out[n] = min(out.get(n, path), path)
+        parts = name[len(VERSION_PREFIX):].split("-")
+        if parts[0].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            tag = parts[1] if len(parts) > 2 else ""
+            out.append((int(parts[0]), tag, status.getPath().toString()))
+    return sorted(out)
+
+
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """``{version: path}`` for every version of ``root`` whose write completed."""
+    out: dict[int, str] = {}
+    for n, _, path in _committed(spark, root):
+        out.setdefault(n, path)
     return out
 
 
+def committed_tags(spark: SparkSession, root: str) -> set[str]:
+    """Tags given to committed versions (for example the batch each one applied)."""
+    return {tag for _, tag, _ in _committed(spark, root) if tag}
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     versions = committed_versions(spark, root)
     return max(versions) if versions else None
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
+def write_version(df: DataFrame, root: str, version: int | None = None, tag: str = "") -> str:
     """Write ``df`` as a version of the table at ``root``; return the version's path.
 
     With ``version`` None the next number is taken.  A version already
@@ -59,7 +71,10 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
         version = max(versions) + 1 if versions else 0
     if version in versions:
         return versions[version]
-    path = f"{root.rstrip('/')}/{VERSION_PREFIX}{version:010d}-{uuid.uuid4().hex[:8]}"
+    if "-" in tag:
+        raise ValueError("a version tag may not contain '-'")
+    label = f"-{tag}" if tag else ""
+    path = f"{root.rstrip('/')}/{VERSION_PREFIX}{version:010d}{label}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -70,3 +85,13 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(versions[max(versions) if version is None else version])
+
+
+def read_all_versions(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """Union of every committed version: a table that grows by appended versions."""
+    paths = list(committed_versions(spark, root).values())
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no committed version under {root}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*paths)
