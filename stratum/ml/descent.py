@@ -151,10 +151,11 @@ def descend(m: Moments, lr: float, steps: int, objective: str = "mse",
     w = np.zeros(m.gram.shape[0])
     taken = {}
     wanted = set(snapshots)
-    for step in range(steps):
-        w = w - scale * (m.gram @ w - m.xty)
-        if step in wanted:
-            taken[step] = w.copy()
+    with np.errstate(over="ignore", invalid="ignore"):
+        for step in range(steps):
+            w = w - scale * (m.gram @ w - m.xty)
+            if step in wanted:
+                taken[step] = w.copy()
     return w, taken
 
 

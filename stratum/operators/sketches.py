@@ -1,18 +1,24 @@
-"""Approximate heavy hitters with mergeable Misra-Gries summaries.
-
-A summary keeps at most ``m`` counters.  Merging two summaries adds their
-counters and then subtracts the ``(m+1)``-th largest value from all of them,
-dropping those that reach zero; every counter is then an under-estimate by
-at most ``D = (N - sum of counters) / (m + 1)``, ``N`` being the number of
-items seen.  Reporting ``counter + floor(D)`` turns that into an
-over-estimate: ``true <= estimate <= true + N / (m + 1)``.  With
-``m = ceil(1 / eps)`` the error is below ``eps * N``.
-
-Each Spark partition builds its summary with vectorised per-batch counts in
-bounded memory (one Arrow batch plus ``m`` counters).  The partition
-summaries are added up by a grouped sum -- an exact merge -- and the final
-``m + 1`` largest counters (a bounded top-N) reach the Spark driver for the
-last subtraction.
+"""Approximate heavy hitters with mergeable, error-budgeted frequent-item summaries.
+
+Input rows are *units* (a tag occurrence, a document), each carrying a list
+of items (the tag, the document's distinct terms).  A summary keeps counters
+and, when it holds more than ``cap`` of them, subtracts a common amount
+``c`` from all counters and drops those that reach zero (the Misra-Gries
+step).  Every subtraction lowers each item's estimate by at most ``c``, so
+the summary under-counts any item by at most the total subtracted, ``D``.
+Each partition only subtracts while ``D <= eps * units seen``; the counters
+that survive once the budget is spent each exceed it, so their number stays
+bounded by ``items per unit / eps``.
+
+Partition summaries merge exactly by adding counters (a grouped sum), and
+their budgets add up to ``eps * U`` for ``U`` units in all.  Reporting
+``estimate = counter + floor(sum of D)`` gives
+
+    true <= estimate <= true + eps * U
+
+and an item missing from the merged summary has a true count of at most
+``eps * U``.  Memory per task is one Arrow batch plus the counters; the
+final top-k is a distributed ``ORDER BY ... LIMIT``.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,70 +34,57 @@ from stratum._shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+DEFAULT_CAP = 100_000
 
-def _reduce(counters: pd.Series, m: int) -> pd.Series:
-    """Keep at most ``m`` counters by subtracting the ``(m+1)``-th largest."""
-    if len(counters) <= m:
-        return counters
-    cut = counters.nlargest(m + 1).iloc[-1]
-    kept = counters[counters > cut] - cut
-    return kept
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("item", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("spent", T.LongType()),
+    T.StructField("units", T.LongType()),
+])
 
 
-def _partition_summary(column: str, m: int):
-    def summarize(batches):
+def _summarize(eps: float, cap: int):
+    def build(batches):
         counters = pd.Series(dtype="int64")
-        seen = 0
+        units = 0
+        spent = 0
         for pdf in batches:
-            items = pdf[column].dropna()
-            seen += len(items)
-            counters = _reduce(counters.add(items.value_counts(), fill_value=0).astype("int64"), m)
+            units += len(pdf)
+            items = pdf["items"].explode().dropna()
+            counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > cap:
+                cut = int(counters.nlargest(cap // 2 + 1).iloc[-1])
+                step = min(cut, math.floor(eps * units) - spent)
+                if step > 0:
+                    counters = counters[counters > step] - step
+                    spent += step
         out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
-        out["seen"] = 0
-        total = pd.DataFrame({"item": [None], "count": [0], "seen": [seen]})
+        out["spent"] = 0
+        out["units"] = 0
+        total = pd.DataFrame({"item": [None], "count": [0], "spent": [spent], "units": [units]})
         yield pd.concat([out, total], ignore_index=True)
 
-    return summarize
+    return build
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("seen", T.LongType()),
-])
-
+def approx_top_k(df: DataFrame, items: Column, k: int, eps: float, name: str = "item",
+                 cap: int = DEFAULT_CAP) -> DataFrame:
+    """``(name, count)``: the ``k`` items of greatest estimated count.
 
-def frequent_items(df: DataFrame, column: str, eps: float) -> tuple[list[tuple[str, int]], int]:
-    """Merged summary of a string column: ``([(item, estimate), ...], N)``.
-
-    Estimates satisfy ``true <= estimate <= true + eps * N``; items missing
-    from the list have a true count of at most ``eps * N``.
+    ``items`` is an array column: each row is one unit, contributing each
+    listed item once.  Estimates satisfy ``true <= count <= true + eps * units``.
     """
     if not 0 < eps < 1:
         raise ValueError("eps must lie in (0, 1)")
-    m = math.ceil(1 / eps)
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summary(column, m), SUMMARY_SCHEMA
-    )
-    merged = parts.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
-    # One bounded top-N: the row holding the item total sorts first, then the
-    # m + 1 largest counters.
-    rows = (
-        merged.orderBy(F.col("item").isNotNull(), F.desc("count"), F.asc("item"))
-        .limit(m + 2)
-        .collect()
+    units = df.select(items.cast("array<string>").alias("items"))
+    parts = units.mapInPandas(_summarize(eps, cap), SUMMARY_SCHEMA)
+    merged = parts.groupBy("item").agg(
+        F.sum("count").alias("count"), F.sum("spent").alias("spent"), F.sum("units").alias("units")
     )
-    total = sum(int(r["seen"] or 0) for r in rows if r["item"] is None)
-    top = [r for r in rows if r["item"] is not None][: m + 1]
-    cut = top[m]["count"] if len(top) > m else 0
-    kept = [(r["item"], int(r["count"]) - cut) for r in top if r["count"] > cut]
-    slack = (total - sum(c for _, c in kept)) // (m + 1)
-    return [(item, c + slack) for item, c in kept], total
-
-
-def approx_top_k(df: DataFrame, column: str, k: int, eps: float) -> DataFrame:
-    """``(item-column, count)``: the ``k`` items of greatest estimated count."""
-    items, _ = frequent_items(df, column, eps)
-    items.sort(key=lambda ic: (-ic[1], ic[0]))
-    schema = T.StructType([T.StructField(column, T.StringType()), T.StructField("count", T.LongType())])
-    return df.sparkSession.createDataFrame(items[:k], schema)
+    # One bounded top-N: the row carrying the spent budget sorts first.
+    rows = merged.orderBy(F.col("item").isNotNull(), F.desc("count"), F.asc("item")).limit(k + 1).collect()
+    spent = sum(int(r["spent"] or 0) for r in rows if r["item"] is None)
+    top = [(r["item"], int(r["count"]) + spent) for r in rows if r["item"] is not None][:k]
+    schema = T.StructType([T.StructField(name, T.StringType()), T.StructField("count", T.LongType())])
+    return df.sparkSession.createDataFrame(top, schema)

@@ -78,8 +78,8 @@ def approx_top_tags(spark: SparkSession, tables_dir: str, k: int = 10, eps: floa
 
     Each estimate ``cnt`` satisfies ``true <= cnt <= true + eps * N``.
     """
-    occ = G.tag_occurrences(read_table(spark, tables_dir, ARTISTS), "tags_lastfm").select("tag")
-    return sketches.approx_top_k(occ, "tag", k, eps).withColumnRenamed("count", "cnt")
+    occ = G.tag_occurrences(read_table(spark, tables_dir, ARTISTS), "tags_lastfm")
+    return sketches.approx_top_k(occ, F.array("tag"), k, eps, name="tag").withColumnRenamed("count", "cnt")
 
 
 # Reference SQL (DuckDB) over a view named after each table.

@@ -75,14 +75,14 @@ def approx_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABUL
                       eps: float = 0.001) -> DataFrame:
     """Approximate vocabulary from mergeable frequent-item summaries of review terms.
 
-    Each review contributes each of its distinct terms once, so the summary
-    counts document frequencies; estimates lie in ``[true, true + eps * R]``
-    for ``R`` distinct reviews.  Memory per task is one Arrow batch plus
-    ``1 / eps`` counters, however many distinct terms the corpus holds.
+    Each distinct review is one unit contributing each of its distinct terms
+    once, so the summary counts document frequencies; estimates lie in
+    ``[true, true + eps * R]`` for ``R`` distinct reviews, and memory per
+    task stays bounded however many distinct terms the corpus holds.
     """
     docs = review_documents(spark, tables_dir)
-    terms = docs.select(F.explode(distinct_tokens(F.col("review"))).alias("term"))
-    return sketches.approx_top_k(terms, "term", n_top, eps).withColumnRenamed("count", "doc_freq")
+    top = sketches.approx_top_k(docs, distinct_tokens(F.col("review")), n_top, eps, name="term")
+    return top.withColumnRenamed("count", "doc_freq")
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
