@@ -184,6 +184,47 @@ def squared_residual_sum(x: Column, y: Column, w: np.ndarray) -> Column:
     return F.sum(r * r)
 
 
+def _residual_partials(weights: np.ndarray, rules: list[tuple[str, int | None]]):
+    """Per-partition sums of squared residuals, one per weight vector (column of ``weights``)."""
+    def build(batches):
+        total = np.zeros(weights.shape[1])
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.hstack([np.ones((len(pdf), 1)), np.vstack(pdf["_x"].to_numpy()).astype(float)])
+            r = pdf["_y"].to_numpy(dtype=float)[:, None] - x @ weights
+            sq = r * r
+            fold = pdf["_g"].to_numpy()
+            for j, (mode, value) in enumerate(rules):
+                if mode == "all":
+                    total[j] += sq[:, j].sum()
+                elif mode == "eq":
+                    total[j] += sq[fold == value, j].sum()
+                else:
+                    total[j] += sq[fold != value, j].sum()
+        yield pd.DataFrame({"j": np.arange(len(rules), dtype="int64"), "sse": total})
+
+    return build
+
+
+def residual_sums(df: DataFrame, x: Column, y: Column, weights: list[np.ndarray],
+                  rules: list[tuple[str, int | None]] | None = None, group: Column | None = None) -> list[float]:
+    """Sums of squared real residuals ``y - w.x~`` for many weight vectors in one scan.
+
+    ``rules[j]`` restricts vector ``j`` to rows whose ``group`` is ('eq', v)
+    or is not ('ne', v) a value, or takes ('all', None) rows.  The weights
+    travel with the task and the maths runs on NumPy over Arrow batches, so
+    a new set of weights needs no new generated code.
+    """
+    rules = rules or [("all", None)] * len(weights)
+    w = np.column_stack(weights)
+    src = df.select(x.cast("array<double>").alias("_x"), y.cast("double").alias("_y"),
+                    (group if group is not None else F.lit(0)).cast("int").alias("_g"))
+    parts = src.mapInPandas(_residual_partials(w, rules), "j bigint, sse double")
+    sums = {r["j"]: r["sse"] for r in parts.groupBy("j").agg(F.sum("sse").alias("sse")).collect()}
+    return [float(sums.get(j, 0.0)) for j in range(len(rules))]
+
+
 def losses(sse: float, n: int) -> tuple[float, float]:
     """``(root_l2, rmse)`` = ``(sse ** 0.25, sqrt(sse / n))``."""
     root_l2 = float(sse) ** 0.25

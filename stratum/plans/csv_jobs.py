@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,18 +123,24 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return C.with_line_numbers(back).select("line", "true", "pred")
 
 
-def run_cv_job(spark: SparkSession, tables_dir: str, k: int = 3, epochs: int = 100, lr: float = 1e-4,
-               out_csv: str | None = None, train: str = "student_train", test: str = "student_test") -> DataFrame:
-    """The whole regression job: folds, one model per fold with logged losses,
-    the fold ensemble scored on the test table, predictions written as CSV."""
-    from stratum.plans.regression_jobs import STUDENT_KEY, cv_ensemble, students
+def cv_job(train: DataFrame, test: DataFrame, k: int, epochs: int, lr: float, out_csv: str) -> DataFrame:
+    """The whole regression job on two student tables: folds, one model per
+    fold with logged losses, the fold ensemble scored on the test table, and
+    its predictions written as a ``true,pred`` CSV in student order."""
+    from stratum.plans.regression_jobs import STUDENT_KEY, cv_ensemble, student_rows
 
-    preds, _ = cv_ensemble(students(spark, tables_dir, train), students(spark, tables_dir, test),
-                           STUDENT_KEY, k, epochs, lr)
-    write_predictions(preds, out_csv or new_work_path(spark, "predictions"))
+    preds, _ = cv_ensemble(student_rows(train), student_rows(test), STUDENT_KEY, k, epochs, lr)
+    write_predictions(preds, out_csv)
     return preds
 
 
+def run_cv_job(spark: SparkSession, tables_dir: str, k: int = 3, epochs: int = 100, lr: float = 1e-4,
+               out_csv: str | None = None, train: str = "student_train", test: str = "student_test") -> DataFrame:
+    """:func:`cv_job` on the student tables of ``tables_dir``."""
+    return cv_job(read_table(spark, tables_dir, train), read_table(spark, tables_dir, test), k, epochs, lr,
+                  out_csv or new_work_path(spark, "predictions"))
+
+
 def predictions_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ensemble predictions written as one ``true,pred`` CSV and read back by line."""
     path = new_work_path(spark, "predictions")
@@ -153,7 +160,7 @@ def csv_tf_idf_matrix(spark: SparkSession, csv_path: str, n_top: int = 20,
     from stratum.operators import text as X
 
     docs = X.documents(C.read_csv(spark, csv_path), key, text)
-    tf = X.term_frequencies(docs, key, text)
+    tf = X.term_frequencies(docs, key, text).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = X.vocabulary(X.document_frequencies(tf, key), n_top)
     terms = [r["term"] for r in vocab.orderBy("rank").collect()]
     return X.term_matrix(X.tf_idf(tf, vocab, key), terms, key).orderBy(key)

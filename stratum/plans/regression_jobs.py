@@ -34,13 +34,17 @@ def student_features(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in (STUDENT_KEY, STUDENT_LABEL)]
 
 
-def students(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """``(student_id, x array<double>, y double)``."""
-    df = read_table(spark, tables_dir, table)
+def student_rows(df: DataFrame) -> DataFrame:
+    """``(student_id, x array<double>, y double)`` from a table of survey answers."""
     x = F.array(*[F.col(c).cast("double") for c in student_features(df)])
     return df.select(STUDENT_KEY, x.alias("x"), F.col(STUDENT_LABEL).cast("double").alias("y"))
 
 
+def students(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """``(student_id, x array<double>, y double)`` of a student table."""
+    return student_rows(read_table(spark, tables_dir, table))
+
+
 def orders_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders viewed as regression samples with a planted linear label.
 
@@ -85,22 +89,18 @@ def _fit(df: DataFrame, lr: float, epochs: int, d: int, objective: str = "mse",
     return descent.descend(m, lr, epochs, objective, snapshots)
 
 
-def _sse(df: DataFrame, weights: dict, where: dict | None = None) -> dict:
+def _sse(df: DataFrame, weights: dict, rules: dict | None = None) -> dict:
     """``{name: sum of squared residuals}`` for many weight vectors in one scan.
 
-    ``where[name]`` optionally restricts a vector to rows matching a condition.
+    ``rules[name]`` is ``('eq', f)`` or ``('ne', f)`` to restrict a vector to
+    the rows of fold ``f`` or to the other folds.
     """
-    where = where or {}
-    aggs = []
     names = list(weights)
-    for i, name in enumerate(names):
-        r = F.col("y") - descent.prediction(F.col("x"), weights[name])
-        sq = r * r
-        if name in where:
-            sq = F.when(where[name], sq)
-        aggs.append(F.coalesce(F.sum(sq), F.lit(0.0)).alias(f"_{i}"))
-    row = df.agg(*aggs).first()
-    return {name: float(row[f"_{i}"]) for i, name in enumerate(names)}
+    rules = rules or {}
+    spec = [rules.get(n, ("all", None)) for n in names]
+    group = F.col("fold") if any(m != "all" for m, _ in spec) else None
+    sums = descent.residual_sums(df, F.col("x"), F.col("y"), [weights[n] for n in names], spec, group)
+    return dict(zip(names, sums))
 
 
 def _cv(folded: DataFrame, k: int, grid: list[float], epochs: int, d: int,
@@ -132,7 +132,7 @@ def _sum_moments(ms: list) -> descent.Moments:
 
 def _validation(folded: DataFrame, weights: dict, key_fold) -> dict:
     """Held-out squared residual sums: model ``key`` on the rows of its fold."""
-    return _sse(folded, weights, {key: F.col("fold") == key_fold(key) for key in weights})
+    return _sse(folded, weights, {key: ("eq", key_fold(key)) for key in weights})
 
 
 # ----------------------------------------------------------------- students
@@ -233,7 +233,7 @@ def cv_ensemble(train: DataFrame, test: DataFrame, key: str, k: int, epochs: int
         descent.check_finite(w)
     valid = _validation(folded, weights, lambda key_: key_[1])
     curve_w = {(f, e): w for (lr_, f), taken in curves.items() for e, w in taken.items()}
-    train_sse = _sse(folded, curve_w, {(f, e): F.col("fold") != f for (f, e) in curve_w})
+    train_sse = _sse(folded, curve_w, {(f, e): ("ne", f) for (f, e) in curve_w})
     loss_log = []
     for (f, e), sse in sorted(train_sse.items()):
         root_l2, rmse = descent.losses(sse, n_train[f])
@@ -264,6 +264,16 @@ def ensemble_predictions(spark: SparkSession, tables_dir: str, k: int = 3, epoch
     return preds
 
 
+def student_cv_loss_log(spark: SparkSession, tables_dir: str, k: int = 3, epochs: int = 100,
+                        lr: float = 1e-4) -> DataFrame:
+    """The validation job's loss log as a table: every fold's training loss at
+    every tenth epoch (after that epoch's update) and its held-out loss."""
+    train = students(spark, tables_dir, "student_train")
+    test = students(spark, tables_dir, "student_test")
+    _, log_rows = cv_ensemble(train, test, STUDENT_KEY, k, epochs, lr)
+    return spark.createDataFrame(log_rows, "fold int, epoch int, kind string, root_l2 double, rmse double")
+
+
 def ensemble_test_metrics(spark: SparkSession, tables_dir: str, k: int = 3, epochs: int = 100,
                           lr: float = 1e-4) -> DataFrame:
     """Test-set ``n``, root L2 loss and RMSE of the fold ensemble."""

@@ -7,6 +7,7 @@ arrive with redelivered exact copies, so they are deduplicated on
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,9 @@ def review_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABUL
 
 
 def _weights(docs: DataFrame, key: str, text: str, n_top: int) -> DataFrame:
-    tf = T.term_frequencies(docs, key, text)
+    # The term-frequency table feeds both the vocabulary and the weighting
+    # join; keeping it (memory, spilling to disk) tokenises the text once.
+    tf = T.term_frequencies(docs, key, text).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = T.vocabulary(T.document_frequencies(tf, key), n_top)
     return T.tf_idf(tf, vocab, key)
 
@@ -65,6 +68,16 @@ def review_tf_idf_rank_matrix(spark: SparkSession, tables_dir: str, n_top: int =
     return T.rank_matrix(weights, "review_id", n_top).orderBy("review_id")
 
 
+def review_tf_idf_term_matrix(spark: SparkSession, tables_dir: str, n_top: int = MATRIX_SIZE) -> DataFrame:
+    """Dense review-by-term matrix with one column ``t_<term>`` per top term,
+    most frequent term first, zeros filled in, rows in review order."""
+    docs = review_documents(spark, tables_dir)
+    tf = T.term_frequencies(docs, "review_id", "review").persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = T.vocabulary(T.document_frequencies(tf, "review_id"), n_top)
+    terms = [r["term"] for r in vocab.orderBy("rank").collect()]
+    return T.term_matrix(T.tf_idf(tf, vocab, "review_id"), terms, "review_id").orderBy("review_id")
+
+
 def documents_tf_idf_long(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE) -> DataFrame:
     """The same weighting over the shared multilingual document corpus."""
     docs = T.documents(read_table(spark, tables_dir, "documents"), "doc_id", "text", dedupe=False)

@@ -99,7 +99,7 @@ def _run(stream: DataFrame, mode: str, output_root: str, checkpoint: str, name:
 
 
 def price_moments(spark: SparkSession, source: str, checkpoint: str, output_root: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = 4) -> DataFrame:
     """Process every listing file not yet seen; return the current per-district moments."""
     listings = _source(spark, source, LISTINGS_SCHEMA, files_per_batch)
     agg = listings.groupBy("neighbourhood_group").agg(*M.moment_aggs(F.col("price")))
@@ -108,7 +108,7 @@ def price_moments(spark: SparkSession, source: str, checkpoint: str, output_root
 
 
 def tag_counts(spark: SparkSession, source: str, checkpoint: str, output_root: str,
-               files_per_batch: int = 1) -> DataFrame:
+               files_per_batch: int = 4) -> DataFrame:
     """Process every artist file not yet seen; return the current tag counts."""
     artists = _source(spark, source, ARTISTS_SCHEMA, files_per_batch)
     _run(G.tag_counts(artists, "tags_lastfm"), "complete", output_root, checkpoint, "tag_counts")
@@ -116,7 +116,7 @@ def tag_counts(spark: SparkSession, source: str, checkpoint: str, output_root: s
 
 
 def review_term_frequencies(spark: SparkSession, source: str, checkpoint: str, output_root: str,
-                            files_per_batch: int = 1, dedupe_delay: str = "1 day") -> DataFrame:
+                            files_per_batch: int = 4, dedupe_delay: str = "1 day") -> DataFrame:
     """Process every review file not yet seen; return all term frequencies appended so far."""
     reviews = _source(spark, source, REVIEWS_SCHEMA, files_per_batch)
     fresh = (
