@@ -76,44 +76,40 @@ def _quote_parity(line: Column) -> Column:
     return ((F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2).cast("int")
 
 
-def _two_level_running(df: DataFrame, value: str, combine: str, block: str, out: str) -> DataFrame:
-    """Running ``combine`` ('xor' parity or 'max') of ``value`` before each line, per chunk."""
-    if combine == "xor":
-        block_total = F.sum(value) % 2
-        inner = F.coalesce(F.sum(value).over(
-            Window.partitionBy("chunk_id", block).orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-        ), F.lit(0)) % 2
-    else:
-        block_total = F.max(value)
-        inner = F.max(value).over(
-            Window.partitionBy("chunk_id", block).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-        )
-    blocks = df.groupBy("chunk_id", block).agg(block_total.alias("_total"))
-    before = Window.partitionBy("chunk_id").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    if combine == "xor":
-        prefix = F.coalesce(F.sum("_total").over(before), F.lit(0)) % 2
-    else:
-        prefix = F.max("_total").over(before)
-    blocks = blocks.select("chunk_id", block, prefix.alias("_prefix"))
-    with_inner = df.withColumn("_inner", inner)
-    joined = with_inner.join(blocks, ["chunk_id", block], "inner")
-    if combine == "xor":
-        res = ((F.col("_prefix") + F.col("_inner")) % 2).cast("int")
-    else:
-        res = F.coalesce(F.col("_inner"), F.col("_prefix"))
-    return joined.withColumn(out, res).drop("_inner", "_prefix")
-
-
 def record_starts(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
-    """Lines with ``record_id``: the ``line_id`` of the first line of their record."""
+    """Lines with ``record_id``: the ``line_id`` of the first line of their record.
+
+    A line starts a record when the quotes before it in its file are
+    balanced.  Inside a block the running quote parity ``p`` and, for both
+    possible states on entering the block, the latest line that would start
+    a record are one window pass.  A window over the (small) block table then
+    fixes each block's entering state and the last record start before it,
+    and a join hands those back to the lines.
+    """
     text = strip_cr(F.col("line"))
     df = lines.select("line_id", "chunk_id", text.alias("text")).withColumn(
         "_q", _quote_parity(F.col("text"))
     ).withColumn("_block", F.floor(F.col("line_id") / F.lit(block_lines)))
-    df = _two_level_running(df, "_q", "xor", "_block", "_open")
-    df = df.withColumn("_start", F.when(F.col("_open") == 0, F.col("line_id")))
-    df = _two_level_running(df, "_start", "max", "_block", "record_id")
-    return df.select("line_id", "chunk_id", "text", "record_id")
+    in_block = Window.partitionBy("chunk_id", "_block").orderBy("line_id")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    p = F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2
+    df = df.withColumn("_p", p.cast("int"))
+    # Latest start so far if the block is entered outside (0) or inside (1) quotes.
+    df = df.withColumn("_s0", F.max(F.when(F.col("_p") == 0, F.col("line_id"))).over(upto)) \
+           .withColumn("_s1", F.max(F.when(F.col("_p") == 1, F.col("line_id"))).over(upto))
+    blocks = df.groupBy("chunk_id", "_block").agg(
+        (F.sum("_q") % 2).alias("_parity"),
+        F.max(F.when(F.col("_p") == 0, F.col("line_id"))).alias("_last0"),
+        F.max(F.when(F.col("_p") == 1, F.col("line_id"))).alias("_last1"),
+    )
+    over_blocks = Window.partitionBy("chunk_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_enter", (F.coalesce(F.sum("_parity").over(over_blocks), F.lit(0)) % 2).cast("int"))
+    blocks = blocks.withColumn("_last", F.when(F.col("_enter") == 0, F.col("_last0")).otherwise(F.col("_last1")))
+    blocks = blocks.select("chunk_id", "_block", "_enter", F.max("_last").over(over_blocks).alias("_prior"))
+    joined = df.join(blocks, ["chunk_id", "_block"], "inner")
+    own = F.when(F.col("_enter") == 0, F.col("_s0")).otherwise(F.col("_s1"))
+    return joined.select("line_id", "chunk_id", "text", F.coalesce(own, F.col("_prior")).alias("record_id"))
 
 
 def _field_pattern(n_fields: int) -> str:
@@ -135,8 +131,8 @@ def csv_records(lines: DataFrame, schema: T.StructType, max_record_lines: int =
     """
     starts = record_starts(lines, block_lines).where(F.col("record_id").isNotNull())
     keys = ["chunk_id", "record_id"]
-    sizes = starts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
-    sized = starts.join(sizes, keys, "inner")
+    # Sizing and assembling group on the same key, so they share one shuffle.
+    sized = starts.withColumn("_lines", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     small = sized.where(F.col("_lines") <= max_record_lines)
     too_long = sized.where(F.col("_lines") > max_record_lines).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     records = small.groupBy(*keys).agg(
