@@ -12,15 +12,15 @@ Partials merge with
     var   = sum(n * (var + (mean - m)^2)) / count
 
 over partials with ``n > 0``.  The merge output has the input's shape, so
-merges nest in any order.  The merge is two grouped passes over the
-(already condensed) partials joined on the group key; the partials are
-repartitioned on the key once and both aggregations and the join reuse that
-partitioning.
+merges nest in any order.  The (already condensed) partials are
+repartitioned on the group key once; the grand mean is a window over that
+partitioning and the final sums a grouping on the same key, so the merge
+costs one shuffle of the partials.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ALL = "__all__"
@@ -86,17 +86,18 @@ def merge_moments(partials: DataFrame, by: list[str] | None = None,
     """Centred merge of ``(mean, var, count)`` partials into one row per group."""
     by = by or []
     p, keys = _keyed(partials.select(*by, mean, var, count), by)
-    if by:
-        p = p.repartition(*keys)
+    p = p.repartition(*keys)
     live = F.col(count) > 0
-    # Partials with count 0 take part in the grouping (their group appears,
-    # as null, null, 0 when all are empty) but contribute nothing.
-    grand = p.groupBy(*keys).agg(
-        F.sum(F.when(live, F.col(count))).alias("_n"),
-        F.sum(F.when(live, F.col(count) * F.col(mean))).alias("_s"),
-    ).select(*keys, "_n", F.try_divide(F.col("_s"), F.col("_n")).alias("_m"))
+    # The group's total count and weighted sum ride along as window columns
+    # over the partitioning just made, so the grand mean needs no join and
+    # null group keys stay groups of their own.  Partials with count 0 keep
+    # their group visible (as null, null, 0) but contribute nothing.
+    w = Window.partitionBy(*keys)
+    n = F.sum(F.when(live, F.col(count))).over(w)
+    m = F.try_divide(F.sum(F.when(live, F.col(count) * F.col(mean))).over(w), n)
+    p = p.withColumn("_n", n).withColumn("_m", m)
     spread = F.when(live, F.col(count) * (F.col(var) + F.pow(F.col(mean) - F.col("_m"), 2)))
-    merged = p.join(grand, keys, "inner").groupBy(*keys).agg(
+    merged = p.groupBy(*keys).agg(
         F.first("_m").alias("mean"),
         F.try_divide(F.sum(spread), F.first("_n")).alias("var"),
         F.coalesce(F.first("_n"), F.lit(0)).cast("bigint").alias("count"),
@@ -116,9 +117,18 @@ def combine(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     Keys present on one side keep that side's summary; a side with count 0
     changes nothing.
     """
-    l_ = left.select(*keys, *[F.col(c).alias(f"l_{c}") for c in ("mean", "var", "count")])
-    r_ = right.select(*keys, *[F.col(c).alias(f"r_{c}") for c in ("mean", "var", "count")])
-    j = l_.join(r_, keys, "full_outer")
+    l_ = left.select(*[F.col(k).alias(f"lk_{k}") for k in keys], F.lit(True).alias("_in_left"),
+                     *[F.col(c).alias(f"l_{c}") for c in ("mean", "var", "count")])
+    r_ = right.select(*[F.col(k).alias(f"rk_{k}") for k in keys],
+                      *[F.col(c).alias(f"r_{c}") for c in ("mean", "var", "count")])
+    # Null-safe key equality: a null key is a key like any other.
+    cond = None
+    for k in keys:
+        c = F.col(f"lk_{k}").eqNullSafe(F.col(f"rk_{k}"))
+        cond = c if cond is None else cond & c
+    j = l_.join(r_, cond, "full_outer")
+    # The key comes from the left row when there is one, else from the right.
+    side = F.col("_in_left").isNotNull()
     n1 = F.coalesce(F.col("l_count"), F.lit(0))
     n2 = F.coalesce(F.col("r_count"), F.lit(0))
     n = n1 + n2
@@ -130,8 +140,9 @@ def combine(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         return F.when(nc > 0, nc * (F.col(vc) + F.pow(F.col(mc) - m, 2))).otherwise(F.lit(0.0))
 
     var = F.try_divide(part(n1, "l_mean", "l_var") + part(n2, "r_mean", "r_var"), n)
+    key_cols = [F.when(side, F.col(f"lk_{k}")).otherwise(F.col(f"rk_{k}")).alias(k) for k in keys]
     return j.select(
-        *keys,
+        *key_cols,
         F.when(n > 0, m).alias("mean"),
         F.when(n > 0, var).alias("var"),
         n.cast("bigint").alias("count"),

@@ -99,3 +99,15 @@ def test_merge_is_independent_of_nesting(spark):
         assert merged[g]["count"] == r["count"]
         assert math.isclose(merged[g]["mean"], r["mean"], rel_tol=1e-12)
         assert math.isclose(merged[g]["var"], r["var"], rel_tol=1e-9)
+
+
+def test_null_group_keys_are_groups(spark):
+    schema = "g string, mean double, var double, count bigint"
+    a = spark.createDataFrame([(None, 2.0, 1.0, 2), ("x", 1.0, 0.0, 1), ("y", None, None, 0)], schema)
+    b = spark.createDataFrame([(None, 7.0, 8.0 / 3, 3), ("z", 4.0, 0.0, 2), ("y", 3.0, 1.0, 2)], schema)
+    merged = {r["g"]: (r["mean"], r["var"], r["count"]) for r in M.merge_moments(a.unionByName(b), ["g"]).collect()}
+    combined = {r["g"]: (r["mean"], r["var"], r["count"]) for r in M.combine(a, b, ["g"]).collect()}
+    for got in (merged, combined):
+        assert set(got) == {None, "x", "y", "z"}
+        assert got[None][2] == 5 and math.isclose(got[None][0], 5.0) and math.isclose(got[None][1], 8.0)
+        assert got["y"] == (3.0, 1.0, 2)
