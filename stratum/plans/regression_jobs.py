@@ -345,21 +345,29 @@ def model_transform(spark: SparkSession, tables_dir: str, width: int = 17) -> Da
 
 
 def model_sql_scoring(spark: SparkSession, tables_dir: str, width: int = 17) -> DataFrame:
-    """Each stored model registered as a SQL function; students scored by SQL text."""
+    """Each stored model registered as a SQL function; students scored by SQL text.
+
+    The SQL calls every model's function in one pass over the students and
+    explodes the per-model results, so the table is read once.
+    """
     models = stored_models(spark, tables_dir, width)
     if not models:
         return spark.createDataFrame([], "model_uid string, student_id bigint, prediction double")
     test = read_table(spark, tables_dir, "student_test")
-    cols = ", ".join(f"CAST({c} AS DOUBLE)" for c in student_features(test))
     test.createOrReplaceTempView("student_test")
-    branches = []
-    for m in models:
+    answers = "array(" + ", ".join(f"CAST({c} AS DOUBLE)" for c in student_features(test)) + ")"
+    calls, structs = [], []
+    for j, m in enumerate(models):
         fn = m.register_sql_function(spark)
-        uid = m.uid.replace("'", "''")
-        branches.append(
-            f"SELECT '{uid}' AS model_uid, student_id, {fn}(array({cols})) AS prediction FROM student_test"
-        )
-    return spark.sql("\nUNION ALL\n".join(branches))
+        uid = m.uid.replace("\\", "\\\\").replace("'", "\\'")
+        calls.append(f"{fn}(x) AS p{j}")
+        structs.append(f"named_struct('model_uid', '{uid}', 'prediction', p{j})")
+    return spark.sql(f"""
+        SELECT s.m.model_uid AS model_uid, s.student_id, s.m.prediction AS prediction
+        FROM (SELECT student_id, explode(array({", ".join(structs)})) AS m
+              FROM (SELECT student_id, {", ".join(calls)}
+                    FROM (SELECT student_id, {answers} AS x FROM student_test))) s
+    """)
 
 
 def model_save_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

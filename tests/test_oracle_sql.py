@@ -3,6 +3,8 @@
 import pytest
 
 from compare import assert_same, duck
+from stratum.plans import csv_jobs as C
+from stratum.plans import regression_jobs as R
 from stratum.plans import stats_jobs as S
 from stratum.plans import tag_jobs as G
 from stratum.plans import text_jobs as X
@@ -32,6 +34,18 @@ CASES = [
     (G.most_tagged_artists, G.MOST_TAGGED_ARTISTS_SQL, True),
     (G.top_tags_per_country, G.TOP_TAGS_PER_COUNTRY_SQL, False),
     (G.artist_tags_exploded, G.ARTIST_TAGS_EXPLODED_SQL, False),
+    (C.ragged_price_values, C.RAGGED_PRICE_VALUES_SQL, False),
+    (C.price_partials_by_chunk, C.PRICE_PARTIALS_BY_CHUNK_SQL, False),
+    (C.listing_price_mean, C.LISTING_PRICE_MEAN_SQL, False),
+    (C.listing_price_variance, C.LISTING_PRICE_VARIANCE_SQL, False),
+    (R.model_transform, R.MODEL_TRANSFORM_SQL, False),
+    (R.model_sql_scoring, R.MODEL_TRANSFORM_SQL, False),
+    (R.mean_gradient, R.MEAN_GRADIENT_SQL, False),
+    (R.residual_loss, R.RESIDUAL_LOSS_SQL, False),
+    (R.mean_feature_vector, R.MEAN_FEATURE_VECTOR_SQL, False),
+    (R.embedding_mean_vector, R.EMBEDDING_MEAN_VECTOR_SQL, False),
+    (R.student_folds, R.STUDENT_FOLDS_SQL, False),
+    (R.student_fold_split, R.STUDENT_FOLD_SPLIT_SQL, False),
 ]
 
 
