@@ -31,6 +31,16 @@ def documents(df: DataFrame, key: str, text: str, dedupe: bool = True) -> DataFr
     return docs
 
 
+def with_document_ids(df: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Give rows without a key a 64-bit id.
+
+    ``monotonically_increasing_id`` depends on the partitioning, so the ids
+    are only stable once written; write the result (or checkpoint it) before
+    using the ids in more than one job.
+    """
+    return df.withColumn(key, F.monotonically_increasing_id())
+
+
 def tokenize(docs: DataFrame, key: str, text: str, term: str = "term",
              delete_pattern: str = DELETE_PATTERN) -> DataFrame:
     """One row per token: ``(key, position, term)``, position 1-based."""

@@ -6,10 +6,13 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from stratum.ml import descent
+from stratum.ml.data import synthetic_regression
 from stratum.ml.estimator import GDRegression, GDRegressionModel
 from stratum.operators import positions
 from stratum.plans import regression_jobs as R
@@ -120,15 +123,22 @@ def test_positions_are_dense_in_key_order(spark):
 
 
 def test_estimator_recovers_planted_weights(spark):
-    df = spark.range(0, 20000, 1, 4).select(
-        F.rand(9).alias("a"), F.rand(10).alias("b"), F.rand(11).alias("c")
-    ).select(F.array("a", "b", "c").alias("features"),
-             (1.5 * F.col("a") + 0.3 * F.col("b") - 0.7 * F.col("c")).alias("label"))
+    df = synthetic_regression(spark, 100_000, [1.5, 0.3, -0.7])
     model = GDRegression(iters=300, learningRate=1.0).fit(df)
     assert abs(model.intercept) < 1e-2
     assert np.allclose(model.coefficients, [1.5, 0.3, -0.7], atol=2e-2)
 
 
+def test_estimator_in_a_pipeline(spark):
+    raw = synthetic_regression(spark, 5000, [2.0, -1.0], intercept=0.5, as_vector=False)
+    raw = raw.select(F.col("features")[0].alias("a"), F.col("features")[1].alias("b"), "label")
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="features"),
+                            GDRegression(iters=2000, learningRate=1.0)])
+    fitted = pipe.fit(raw)
+    out = fitted.transform(raw).select("label", "prediction").toPandas()
+    assert np.sqrt(np.mean((out["label"] - out["prediction"]) ** 2)) < 1e-2
+
+
 def test_estimator_takes_iters_plus_one_steps(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0]), 3.0), (Vectors.dense([2.0]), 5.0),
                                 (Vectors.dense([3.0]), 7.0)], ["features", "label"])
