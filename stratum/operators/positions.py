@@ -6,18 +6,19 @@ key to pick balanced bounds), sorted within each partition, and numbered
 locally with ``monotonically_increasing_id`` (whose low 33 bits are the
 index within the partition).  A small job counts the rows of each partition;
 the running totals of those counts -- one number per partition -- are
-broadcast and added to the local index.  The numbered rows are persisted so
-that the counting job and the final job see the same partitions; if an
-executor is lost its blocks are rebuilt from the same, deterministic
-lineage (the key must be unique, so the sort order is total).
+broadcast and added to the local index.  The numbered rows are
+checkpointed to the shared folder, so the counting job and the final job
+read the very same rows and a lost executor cannot renumber them (the key
+must be unique, so the order is total).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.session import materialize
+
 _LOCAL_BITS = 33
 
 
@@ -34,8 +35,8 @@ def with_positions(df: DataFrame, order_by: str, position: str = "position",
         .sortWithinPartitions(order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    numbered = materialize(numbered)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: bounded by the partition count, not the data.
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,13 +5,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.operators import moments as M
-from stratum.session import new_work_path, read_table, shared_dir
+from stratum.session import materialize, new_work_path, read_table, shared_dir
 from stratum.sources import csv as C
 from stratum.sources import lines as L
 from stratum.sources.tables import write_version
@@ -160,7 +159,7 @@ def csv_tf_idf_matrix(spark: SparkSession, csv_path: str, n_top: int = 20,
     from stratum.operators import text as X
 
     docs = X.documents(C.read_csv(spark, csv_path), key, text)
-    tf = X.term_frequencies(docs, key, text).persist(StorageLevel.MEMORY_AND_DISK)
+    tf = materialize(X.term_frequencies(docs, key, text))
     vocab = X.vocabulary(X.document_frequencies(tf, key), n_top)
     terms = [r["term"] for r in vocab.orderBy("rank").collect()]
     return X.term_matrix(X.tf_idf(tf, vocab, key), terms, key).orderBy(key)

@@ -7,14 +7,13 @@ arrive with redelivered exact copies, so they are deduplicated on
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.text import distinct_tokens
 from stratum.operators import sketches
 from stratum.operators import text as T
-from stratum.session import read_table
+from stratum.session import materialize, read_table
 
 VOCABULARY_SIZE = 100
 MATRIX_SIZE = 20
@@ -49,8 +48,8 @@ def review_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABUL
 
 def _weights(docs: DataFrame, key: str, text: str, n_top: int) -> DataFrame:
     # The term-frequency table feeds both the vocabulary and the weighting
-    # join; keeping it (memory, spilling to disk) tokenises the text once.
-    tf = T.term_frequencies(docs, key, text).persist(StorageLevel.MEMORY_AND_DISK)
+    # join; materialising it tokenises the text once.
+    tf = materialize(T.term_frequencies(docs, key, text))
     vocab = T.vocabulary(T.document_frequencies(tf, key), n_top)
     return T.tf_idf(tf, vocab, key)
 
@@ -72,7 +71,7 @@ def review_tf_idf_term_matrix(spark: SparkSession, tables_dir: str, n_top: int =
     """Dense review-by-term matrix with one column ``t_<term>`` per top term,
     most frequent term first, zeros filled in, rows in review order."""
     docs = review_documents(spark, tables_dir)
-    tf = T.term_frequencies(docs, "review_id", "review").persist(StorageLevel.MEMORY_AND_DISK)
+    tf = materialize(T.term_frequencies(docs, "review_id", "review"))
     vocab = T.vocabulary(T.document_frequencies(tf, "review_id"), n_top)
     terms = [r["term"] for r in vocab.orderBy("rank").collect()]
     return T.term_matrix(T.tf_idf(tf, vocab, "review_id"), terms, "review_id").orderBy("review_id")

@@ -55,6 +55,18 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several jobs of one query read (the
+    term-frequency table, numbered rows): they are not recomputed, a lost
+    executor does not force a recomputation, and, unlike a cache, nothing is
+    shared with later queries.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
 
