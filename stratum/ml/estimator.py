@@ -78,6 +78,29 @@ class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
             return F.col(name).cast("array<double>")
         raise TypeError(f"features column {name!r} must be a vector or numeric array, not {dtype.simpleString()}")
 
+    def _check_features_type(self, schema: T.StructType) -> None:
+        name = self.getFeaturesCol()
+        if name not in schema.names:
+            raise ValueError(f"features column {name!r} is missing")
+        dtype = schema[name].dataType
+        ok = isinstance(dtype, VectorUDT) or (
+            isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, _NUMERIC))
+        if not ok:
+            raise TypeError(f"features column {name!r} must be a vector or numeric array, not {dtype.simpleString()}")
+
+    def transformSchema(self, schema: T.StructType, fitting: bool = False) -> T.StructType:
+        """Check the input columns and return the schema with the prediction column added."""
+        self._check_features_type(schema)
+        if fitting:
+            label = self.getLabelCol()
+            if label not in schema.names:
+                raise ValueError(f"label column {label!r} is missing")
+            if not isinstance(schema[label].dataType, _NUMERIC):
+                raise TypeError(f"label column {label!r} must be numeric")
+        if self.getPredictionCol() in schema.names:
+            raise ValueError(f"prediction column {self.getPredictionCol()!r} already exists")
+        return T.StructType(schema.fields + [T.StructField(self.getPredictionCol(), T.DoubleType(), True)])
+
     def _label(self, dataset: DataFrame) -> Column:
         name = self.getLabelCol()
         if name not in dataset.columns:
@@ -112,6 +135,7 @@ class GDRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
         return self._set(learningRate=value)
 
     def _fit(self, dataset: DataFrame) -> "GDRegressionModel":
+        self.transformSchema(dataset.schema, fitting=True)
         x = self._features(dataset)
         y = self._label(dataset)
         first = dataset.select(F.size(x).alias("d")).where(F.col("d") >= 0).first()
@@ -149,6 +173,7 @@ class GDRegressionModel(Model, _GDParams, MLReadable, MLWritable):
         return descent.prediction(_checked(features, self.numFeatures), self.weights())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        self.transformSchema(dataset.schema)
         return dataset.withColumn(self.getPredictionCol(), self.predict_column(self._features(dataset)))
 
     def sql_body(self) -> str:

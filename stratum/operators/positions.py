@@ -68,6 +68,11 @@ def assign_folds(df: DataFrame, order_by: str, k: int, fold: str = "fold") -> tu
     return folded.where(F.col(fold) < k).drop("_position"), n, size
 
 
+def fold_split(folded: DataFrame, f: int, fold: str = "fold") -> tuple[DataFrame, DataFrame]:
+    """``(train, valid)`` for fold ``f``: the union of the other folds, and fold ``f``."""
+    return folded.where(F.col(fold) != f), folded.where(F.col(fold) == f)
+
+
 def fold_roles(folded: DataFrame, key: str, k: int, fold: str = "fold") -> DataFrame:
     """``(fold, key, role)`` for every fold ``f``: 'valid' in fold f, 'train' elsewhere.
 

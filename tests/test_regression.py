@@ -158,6 +158,24 @@ def test_estimator_refuses_bad_rows(spark):
         GDRegression(iters=200, learningRate=1.0).fit(big)
 
 
+def test_transform_schema_checks_columns(spark):
+    schema = spark.createDataFrame([([1.0], 1.0)], "features array<double>, label double").schema
+    out = GDRegression().transformSchema(schema, fitting=True)
+    assert out.names == ["features", "label", "prediction"]
+    bad = spark.createDataFrame([("x", 1.0)], "features string, label double").schema
+    with pytest.raises(TypeError):
+        GDRegression().transformSchema(bad)
+    with pytest.raises(ValueError):
+        GDRegression(predictionCol="label").transformSchema(schema)
+
+
+def test_fold_split_is_complementary(spark):
+    folded, _, _ = positions.assign_folds(spark.range(0, 30).withColumnRenamed("id", "key"), "key", 3)
+    train, valid = positions.fold_split(folded, 1)
+    assert sorted(r["key"] for r in valid.collect()) == list(range(10, 20))
+    assert sorted(r["key"] for r in train.collect()) == list(range(0, 10)) + list(range(20, 30))
+
+
 def test_model_scores_with_intercept(spark):
     model = GDRegressionModel(1.0, [0.5, -0.1, 0.2])
     df = spark.createDataFrame([([1.0, 2.0, 3.0],)], "features array<double>")
