@@ -540,3 +540,176 @@ SELECT CAST(g.k AS INTEGER) AS fold, f.student_id, CASE WHEN f.fold = g.k THEN '
 FROM f CROSS JOIN (SELECT unnest([0, 1, 2]) AS k) g
 WHERE f.fold < 3
 """
+
+
+def _descent_sql(rows: str, d: int, steps: int, factor: float, select: str, lr: str,
+                 group: str = "0") -> str:
+    """Reference SQL for descent, written as the method is stated: every step
+    scans all rows of its group and moves ``w`` by ``lr * factor / n`` times
+    the summed ``(w.x~ - y) x~``.  ``rows`` yields ``v`` (the d features as
+    a list) and ``y``; ``group`` names the fit a row belongs to, and ``lr``
+    may depend on it.  The recursion ``steps(grp, k, w)`` is visible to
+    ``select``, as is ``xr`` (rows with the leading 1)."""
+    dim = d + 1
+    grad = ", ".join(f"sum(e * v[{i}])" for i in range(1, dim + 1))
+    return f"""
+WITH RECURSIVE xr AS (
+    SELECT {group} AS grp, list_prepend(CAST(1.0 AS DOUBLE), v) AS v, y, * EXCLUDE (v, y) FROM ({rows})
+), starts AS (
+    SELECT DISTINCT grp FROM xr
+), steps(grp, k, w) AS (
+    SELECT grp, 0, list_transform(range(1, {dim + 1}), lambda i: CAST(0.0 AS DOUBLE)) FROM starts
+    UNION ALL
+    SELECT grp, k + 1,
+           list_transform(range(1, {dim + 1}),
+                          lambda i: w[i] - CAST({lr} AS DOUBLE) * CAST({factor!r} AS DOUBLE) / n * g[i])
+    FROM (
+        SELECT s.grp, s.k, s.w, CAST(count(*) AS DOUBLE) AS n, list_value({grad}) AS g
+        FROM steps s JOIN xr x ON s.grp = x.grp, LATERAL (SELECT list_dot_product(x.v, s.w) - x.y AS e)
+        WHERE s.k < {steps}
+        GROUP BY s.grp, s.k, s.w
+    )
+)
+{select}
+"""
+
+
+def _answers(alias: str = "") -> str:
+    p = f"{alias}." if alias else ""
+    return "[" + ", ".join(f"CAST({p}{c} AS DOUBLE)" for c in ANSWER_COLUMNS) + "]"
+
+
+_STUDENT_ROWS = f"SELECT {_answers()} AS v, CAST(dalc AS DOUBLE) AS y, student_id FROM student_train"
+
+STUDENT_GD_FIT_SQL = _descent_sql(_STUDENT_ROWS, 17, 100, 2.0, """
+SELECT unnest(['intercept', """ + ", ".join(f"'{c}'" for c in ANSWER_COLUMNS) + """]) AS term, unnest(w) AS weight
+FROM steps WHERE k = 100
+""", "1e-4")
+
+STUDENT_PREDICT_SQL = _descent_sql(_STUDENT_ROWS, 17, 100, 2.0, f"""
+SELECT t.student_id, list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), {_answers("t")}), s.w) AS prediction
+FROM student_test t, steps s WHERE s.k = 100
+""", "1e-4")
+
+STUDENT_LOSS_CURVE_SQL = _descent_sql(_STUDENT_ROWS, 17, 100, 2.0, """
+SELECT CAST(s.k - 1 AS INTEGER) AS epoch,
+       pow(sum(pow(x.y - list_dot_product(x.v, s.w), 2)), 0.25) AS root_l2,
+       sqrt(sum(pow(x.y - list_dot_product(x.v, s.w), 2)) / count(*)) AS rmse
+FROM steps s, xr x WHERE s.k IN (1, 11, 21, 31, 41, 51, 61, 71, 81, 91)
+GROUP BY s.k
+""", "1e-4")
+
+# Rows of each training set: fold f's model trains on every other fold.
+_STUDENT_FOLDED = f"""
+SELECT v, y, student_id, fold, f FROM (
+    SELECT {_answers()} AS v, CAST(dalc AS DOUBLE) AS y, student_id,
+           CAST(floor((row_number() OVER (ORDER BY student_id) - 1) / (count(*) OVER () // 3)) AS INTEGER)
+               AS fold
+    FROM student_train
+), (SELECT unnest([0, 1, 2]) AS f) WHERE fold < 3 AND fold <> f
+"""
+
+_VALID = f"""
+, valid AS (
+    SELECT {_answers()} AS v, CAST(dalc AS DOUBLE) AS y,
+           CAST(floor((row_number() OVER (ORDER BY student_id) - 1) / (count(*) OVER () // 3)) AS INTEGER)
+               AS fold
+    FROM student_train
+)"""
+
+STUDENT_CV_LOSSES_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, _VALID + """
+SELECT CAST(s.grp AS INTEGER) AS fold,
+       (SELECT CAST(count(*) AS BIGINT) FROM xr WHERE xr.grp = s.grp) AS n_train,
+       CAST(count(*) AS BIGINT) AS n_valid,
+       pow(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)), 0.25) AS root_l2,
+       sqrt(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)) / count(*)) AS rmse
+FROM steps s JOIN valid a ON a.fold = s.grp WHERE s.k = 100
+GROUP BY s.grp
+""", "1e-4", group="f")
+
+_GRID = "[1e-5, 3e-5, 1e-4, 3e-4, 1e-3]"
+_STUDENT_GRID = f"""
+SELECT v, y, student_id, fold, f * 10 + r AS g FROM ({_STUDENT_FOLDED}), (SELECT unnest(range(1, 6)) AS r)
+"""
+
+CV_LEARNING_RATE_GRID_SQL = _descent_sql(_STUDENT_GRID, 17, 100, 2.0, _VALID + f"""
+SELECT CAST({_GRID}[CAST(s.grp % 10 AS INTEGER)] AS DOUBLE) AS lr, CAST(s.grp // 10 AS INTEGER) AS fold,
+       sqrt(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)) / count(*)) AS rmse,
+       pow(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)), 0.25) AS root_l2
+FROM steps s JOIN valid a ON a.fold = s.grp // 10 WHERE s.k = 100
+GROUP BY s.grp
+""", f"{_GRID}[CAST(grp % 10 AS INTEGER)]", group="g")
+
+STUDENT_CV_ENSEMBLE_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
+SELECT t.student_id, CAST(t.dalc AS DOUBLE) AS true,
+       avg(list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), {_answers("t")}), s.w)) AS pred
+FROM student_test t, steps s WHERE s.k = 100
+GROUP BY t.student_id, t.dalc
+""", "1e-4", group="f")
+
+ENSEMBLE_TEST_METRICS_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
+SELECT CAST(count(*) AS BIGINT) AS n, pow(sum(pow("true" - pred, 2)), 0.25) AS root_l2,
+       sqrt(sum(pow("true" - pred, 2)) / count(*)) AS rmse
+FROM (
+    SELECT t.student_id, CAST(t.dalc AS DOUBLE) AS true,
+           avg(list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), {_answers("t")}), s.w)) AS pred
+    FROM student_test t, steps s WHERE s.k = 100
+    GROUP BY t.student_id, t.dalc
+)
+""", "1e-4", group="f")
+
+PREDICTIONS_CSV_ROUNDTRIP_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
+SELECT CAST(row_number() OVER (ORDER BY student_id) AS INTEGER) AS line, "true", pred FROM (
+    SELECT t.student_id, CAST(t.dalc AS DOUBLE) AS true,
+           avg(list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), {_answers("t")}), s.w)) AS pred
+    FROM student_test t, steps s WHERE s.k = 100
+    GROUP BY t.student_id, t.dalc
+)
+""", "1e-4", group="f")
+
+ESTIMATOR_FIT_POINTS_SQL = _descent_sql(
+    "SELECT features AS v, label AS y FROM labelled_points", 3, 301, 1.0,
+    "SELECT w[1] AS intercept, w[2:] AS coefficients FROM steps WHERE k = 301", "1.0")
+
+ESTIMATOR_FIT_STUDENTS_SQL = _descent_sql(
+    _STUDENT_ROWS, 17, 101, 1.0, "SELECT w[1] AS intercept, w[2:] AS coefficients FROM steps WHERE k = 101", "1e-3")
+
+EMBEDDING_LABEL_REGRESSION_SQL = _descent_sql(
+    """SELECT CAST(embedding AS DOUBLE[]) AS v, CAST(label AS DOUBLE) AS y FROM embeddings
+       WHERE label IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = 64
+         AND len(list_filter(embedding, lambda e: e IS NULL)) = 0""",
+    64, 101, 1.0, "SELECT w[1] AS intercept, w[2:] AS coefficients FROM steps WHERE k = 101", "0.1")
+
+_ORDERS_SAMPLES = """
+SELECT row_id, [x1, x2, x3] AS v,
+       0.25e0 + 1.5e0 * x1 + 0.3e0 * x2 - 0.7e0 * x3 + ((row_id * 7919) % 101 - 50) / 1e3 AS y
+FROM (SELECT o_orderkey AS row_id, o_totalprice / 5e5 AS x1, (o_custkey % 100) / 1e2 AS x2,
+             month(o_orderdate) / 12e0 AS x3
+      FROM orders) AS t
+WHERE x1 IS NOT NULL AND x2 IS NOT NULL AND x3 IS NOT NULL
+"""
+
+_ORDERS_POSITIONED = f"""
+SELECT v, y, CAST(floor((row_number() OVER (ORDER BY row_id) - 1) / (count(*) OVER () // 7)) AS INTEGER) AS fold
+FROM ({_ORDERS_SAMPLES})
+"""
+
+ORDERS_SAMPLES_CV_LOSSES_SQL = _descent_sql(
+    f"SELECT v, y, fold, f FROM ({_ORDERS_POSITIONED}), (SELECT unnest(range(0, 7)) AS f) "
+    "WHERE fold < 7 AND fold <> f",
+    3, 100, 2.0, f"""
+, valid AS ({_ORDERS_POSITIONED})
+SELECT CAST(s.grp AS INTEGER) AS fold,
+       (SELECT CAST(count(*) AS BIGINT) FROM xr WHERE xr.grp = s.grp) AS n_train,
+       CAST(count(*) AS BIGINT) AS n_valid,
+       pow(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)), 0.25) AS root_l2,
+       sqrt(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)) / count(*)) AS rmse
+FROM steps s JOIN valid a ON a.fold = s.grp WHERE s.k = 100
+GROUP BY s.grp
+""", "0.25", group="f")
+
+MODEL_SAVE_LOAD_SQL = _descent_sql(
+    "SELECT features AS v, label AS y FROM labelled_points", 3, 301, 1.0, """
+SELECT p.point_id, list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), p.features), s.w) AS prediction
+FROM labelled_points p, steps s WHERE s.k = 301
+""", "1.0")

@@ -46,6 +46,19 @@ CASES = [
     (R.embedding_mean_vector, R.EMBEDDING_MEAN_VECTOR_SQL, False),
     (R.student_folds, R.STUDENT_FOLDS_SQL, False),
     (R.student_fold_split, R.STUDENT_FOLD_SPLIT_SQL, False),
+    (R.student_gd_fit, R.STUDENT_GD_FIT_SQL, False),
+    (R.student_predict, R.STUDENT_PREDICT_SQL, False),
+    (R.student_loss_curve, R.STUDENT_LOSS_CURVE_SQL, False),
+    (R.student_cv_losses, R.STUDENT_CV_LOSSES_SQL, False),
+    (R.cv_learning_rate_grid, R.CV_LEARNING_RATE_GRID_SQL, False),
+    (R.student_cv_ensemble, R.STUDENT_CV_ENSEMBLE_SQL, False),
+    (R.ensemble_test_metrics, R.ENSEMBLE_TEST_METRICS_SQL, False),
+    (C.predictions_csv_roundtrip, R.PREDICTIONS_CSV_ROUNDTRIP_SQL, False),
+    (R.orders_samples_cv_losses, R.ORDERS_SAMPLES_CV_LOSSES_SQL, False),
+    (R.estimator_fit_points, R.ESTIMATOR_FIT_POINTS_SQL, False),
+    (R.estimator_fit_students, R.ESTIMATOR_FIT_STUDENTS_SQL, False),
+    (R.embedding_label_regression, R.EMBEDDING_LABEL_REGRESSION_SQL, False),
+    (R.model_save_load, R.MODEL_SAVE_LOAD_SQL, False),
 ]
 
 
