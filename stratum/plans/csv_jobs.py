@@ -198,3 +198,8 @@ LISTING_PRICE_VARIANCE_SQL = _RAGGED + """
 SELECT avg(CAST(price AS DOUBLE)) AS mean, var_pop(CAST(price AS DOUBLE)) AS var,
        CAST(count(price) AS BIGINT) AS count FROM p
 """
+
+# The round trip gives back the projection itself (an empty review may read back as null).
+REVIEW_CSV_SCAN_SQL = """
+SELECT review_id, rating, CASE WHEN review = '' THEN NULL ELSE review END AS review FROM reviews
+"""

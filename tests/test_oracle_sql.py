@@ -59,6 +59,7 @@ CASES = [
     (R.estimator_fit_students, R.ESTIMATOR_FIT_STUDENTS_SQL, False),
     (R.embedding_label_regression, R.EMBEDDING_LABEL_REGRESSION_SQL, False),
     (R.model_save_load, R.MODEL_SAVE_LOAD_SQL, False),
+    (C.review_csv_scan, C.REVIEW_CSV_SCAN_SQL, False),
 ]
 
 
