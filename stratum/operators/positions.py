@@ -29,9 +29,12 @@ def with_positions(df: DataFrame, order_by: str, position: str = "position",
     ``order_by`` must be unique and non-null.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count the range shuffle uses the session's
+    # partition count and adaptive execution may merge small partitions.
+    ranged = (df.repartitionByRange(partitions, F.col(order_by).asc()) if partitions
+              else df.repartitionByRange(F.col(order_by).asc()))
     numbered = (
-        df.repartitionByRange(n_parts, F.col(order_by).asc())
+        ranged
         .sortWithinPartitions(order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS))

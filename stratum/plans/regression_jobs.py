@@ -231,9 +231,15 @@ def cv_ensemble(train: DataFrame, test: DataFrame, key: str, k: int, epochs: int
     weights, n_valid, n_train, curves = _cv(folded, k, [lr], epochs, d, curve_every=log_every)
     for w in weights.values():
         descent.check_finite(w)
-    valid = _validation(folded, weights, lambda key_: key_[1])
+    # Held-out and training losses of every fold come from one residual scan.
     curve_w = {(f, e): w for (lr_, f), taken in curves.items() for e, w in taken.items()}
-    train_sse = _sse(folded, curve_w, {(f, e): ("ne", f) for (f, e) in curve_w})
+    scans = {("valid", f): weights[(lr, f)] for f in range(k)}
+    scans.update({("train", f, e): w for (f, e), w in curve_w.items()})
+    rules = {("valid", f): ("eq", f) for f in range(k)}
+    rules.update({("train", f, e): ("ne", f) for (f, e) in curve_w})
+    sums = _sse(folded, scans, rules)
+    valid = {(lr, f): sums[("valid", f)] for f in range(k)}
+    train_sse = {(f, e): sums[("train", f, e)] for (f, e) in curve_w}
     loss_log = []
     for (f, e), sse in sorted(train_sse.items()):
         root_l2, rmse = descent.losses(sse, n_train[f])
