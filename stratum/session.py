@@ -37,17 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="stratum-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(base)
-    return base
+    if base:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(base)
+        return base
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-"))
+    return sc.getCheckpointDir()
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
