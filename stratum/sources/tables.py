@@ -33,10 +33,11 @@ def _committed(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
             continue
-        parts = name[len(VERSION_PREFIX):].split("-")
-        if parts[0].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            tag = parts[1] if len(parts) > 2 else ""
-            out.append((int(parts[0]), tag, status.getPath().toString()))
+        # version=<n>[-<tag>]-<attempt>: the number is first, the attempt last.
+        number, _, rest = name[len(VERSION_PREFIX):].partition("-")
+        if number.isdigit() and rest and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            tag = rest.rpartition("-")[0]
+            out.append((int(number), tag, status.getPath().toString()))
     return sorted(out)
 
 
@@ -71,8 +72,8 @@ def write_version(df: DataFrame, root: str, version: int | None = None, tag: str
         version = max(versions) + 1 if versions else 0
     if version in versions:
         return versions[version]
-    if "-" in tag:
-        raise ValueError("a version tag may not contain '-'")
+    if "/" in tag:
+        raise ValueError("a version tag may not contain '/'")
     label = f"-{tag}" if tag else ""
     path = f"{root.rstrip('/')}/{VERSION_PREFIX}{version:010d}{label}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
