@@ -77,7 +77,8 @@ def write_version(df: DataFrame, root: str, version: int | None = None, tag: str
     label = f"-{tag}" if tag else ""
     path = f"{root.rstrip('/')}/{VERSION_PREFIX}{version:010d}{label}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
-    return path
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
