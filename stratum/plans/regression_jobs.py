@@ -425,7 +425,7 @@ def estimator_params_check(spark: SparkSession, tables_dir: str) -> DataFrame:
             checks.append((name, True))
     short = points.withColumn("features", F.slice("features", 1, 2))
     try:
-        model.transform(short).collect()
+        model.transform(short).write.format("noop").mode("overwrite").save()
         checks.append(("wrong feature width fails at scoring", False))
     except Exception:  # the task failure surfaces as a Spark error
         checks.append(("wrong feature width fails at scoring", True))
