@@ -15,12 +15,20 @@ from pyspark.sql import types as T
 RFC4180 = {"quote": '"', "escape": '"'}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` with a header line; ``single_file`` keeps the row order in one file."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, quote_all: bool = False) -> str:
+    """Write ``df`` with a header line; ``single_file`` keeps the row order in one file.
+
+    Fields holding a comma, quote or line break are always quoted.  Spark's
+    writer does not quote a value only because of leading or trailing
+    spaces (it keeps them), so ``quote_all`` quotes every field for readers
+    that trim unquoted values; empty strings and nulls then both read back
+    as null.
+    """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("errorifexists")
-        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **RFC4180)
+        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                 quoteAll=quote_all, **RFC4180)
         .csv(path)
     )
     return path
