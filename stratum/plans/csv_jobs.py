@@ -158,7 +158,8 @@ def csv_tf_idf_matrix(spark: SparkSession, csv_path: str, n_top: int = 20,
     """
     from stratum.operators import text as X
 
-    docs = X.documents(C.read_csv(spark, csv_path), key, text)
+    typed = C.read_csv_typed(spark, csv_path, {key: T.LongType(), text: T.StringType()})
+    docs = X.documents(typed, key, text)
     tf = materialize(X.term_frequencies(docs, key, text))
     vocab = X.vocabulary(X.document_frequencies(tf, key), n_top)
     terms = [r["term"] for r in vocab.orderBy("rank").collect()]

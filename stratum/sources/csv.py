@@ -50,6 +50,17 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(header=True, **RFC4180).csv(path).columns
 
 
+def read_csv_typed(spark: SparkSession, path: str, types: dict[str, T.DataType]) -> DataFrame:
+    """Read CSV with a header using the header's names and an explicit schema.
+
+    Columns named in ``types`` get that type, the others are strings; no
+    inference pass over the data is needed.
+    """
+    names = header_of(spark, path)
+    schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
+    return read_csv(spark, path, schema)
+
+
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """All-numeric CSV into ``(features array<double>, label double)``.
 
