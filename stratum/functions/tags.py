@@ -26,11 +26,6 @@ def normalize_tag(piece: Column) -> Column:
     return F.lower(F.trim(piece))
 
 
-def tag_count(tags: Column) -> Column:
-    """Number of kept pieces; a null list has none."""
-    return F.coalesce(F.size(kept_pieces(tags)), F.lit(0)).cast("bigint")
-
-
 def digits_to_bigint(text: Column) -> Column:
     """A digit string read as a 64-bit integer; anything else (or overflow) is null."""
     return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))

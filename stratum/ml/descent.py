@@ -179,11 +179,6 @@ def gradient_sums(x: Column, y: Column, w: np.ndarray) -> list[Column]:
     return [F.sum(err)] + [F.sum(err * x[i].cast("double")) for i in range(len(w) - 1)]
 
 
-def squared_residual_sum(x: Column, y: Column, w: np.ndarray) -> Column:
-    r = y.cast("double") - prediction(x, w)
-    return F.sum(r * r)
-
-
 def _residual_partials(weights: np.ndarray, rules: list[tuple[str, int | None]]):
     """Per-partition sums of squared residuals, one per weight vector (column of ``weights``)."""
     def build(batches):

@@ -26,11 +26,6 @@ from pyspark.sql import functions as F
 _ALL = "__all__"
 
 
-def value_filter(value: Column, drop_nan: bool = True) -> Column:
-    """Non-null (and, for floating columns, non-NaN) values."""
-    return value.isNotNull() & ~F.isnan(value) if drop_nan else value.isNotNull()
-
-
 def moment_aggs(value: Column) -> list[Column]:
     v = value.cast("double")
     return [

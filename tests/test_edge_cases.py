@@ -111,3 +111,12 @@ def test_null_group_keys_are_groups(spark):
         assert set(got) == {None, "x", "y", "z"}
         assert got[None][2] == 5 and math.isclose(got[None][0], 5.0) and math.isclose(got[None][1], 8.0)
         assert got["y"] == (3.0, 1.0, 2)
+
+
+def test_documents_without_a_key_get_ids(spark):
+    docs = T.with_document_ids(spark.createDataFrame([("a b",), ("b",), ("a",)], "text string"))
+    ids = [r["doc_id"] for r in docs.collect()]
+    assert len(set(ids)) == 3
+    tf = T.term_frequencies(docs, "doc_id", "text")
+    df = {r["term"]: r["doc_freq"] for r in T.document_frequencies(tf, "doc_id").collect()}
+    assert df == {"a": 2, "b": 2}
