@@ -6,7 +6,8 @@ key to pick balanced bounds), sorted within each partition, and numbered
 locally with ``monotonically_increasing_id`` (whose low 33 bits are the
 index within the partition).  A small job counts the rows of each partition;
 the running totals of those counts -- one number per partition -- are
-broadcast and added to the local index.  The numbered rows are
+broadcast and added to the local index.  The same ordered pass checks that
+the key is unique and non-null (equal keys would land side by side).  The numbered rows are
 checkpointed to the shared folder, so the counting job and the final job
 read the very same rows and a lost executor cannot renumber them (the key
 must be unique, so the order is total).
@@ -14,14 +15,38 @@ must be unique, so the order is total).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum._shipping import ship_with_tasks
 from stratum.session import materialize
 
+ship_with_tasks(__name__)
+
 _LOCAL_BITS = 33
 
 
+def _partition_stats(batches):
+    """``(part, rows, adjacent equal keys, null keys)`` of one sorted partition."""
+    rows = dups = nulls = 0
+    part, last = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        part = int(pdf["_part"].iloc[0])
+        keys = pdf["_key"]
+        nulls += int(keys.isna().sum())
+        values = keys.to_numpy()
+        rows += len(values)
+        dups += int((values[1:] == values[:-1]).sum())
+        if last is not None and values[0] == last:
+            dups += 1
+        last = values[-1]
+    if part is not None:
+        yield pd.DataFrame({"_part": [part], "_rows": [rows], "_dups": [dups], "_nulls": [nulls]})
+
+
 def with_positions(df: DataFrame, order_by: str, position: str = "position",
                    partitions: int | None = None) -> tuple[DataFrame, int]:
     """``df`` plus a 0-based ``position`` in ascending ``order_by`` order; also the row count.
@@ -40,13 +65,19 @@ def with_positions(df: DataFrame, order_by: str, position: str = "position",
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS))
     )
     numbered = materialize(numbered)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    # One ordered pass per partition counts its rows and checks the key:
+    # equal keys share a partition and sit next to each other after the sort.
+    stats = numbered.select("_part", F.col(order_by).alias("_key")).mapInPandas(
+        _partition_stats, "_part int, _rows bigint, _dups bigint, _nulls bigint"
+    ).collect()
+    if any(r["_dups"] or r["_nulls"] for r in stats):
+        raise ValueError(f"{order_by!r} must be unique and non-null to number rows in its order")
     # One row per partition: bounded by the partition count, not the data.
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"),
-                            "_rows").collect()
-    total = sum(r["_rows"] for r in offsets)
-    table = spark.createDataFrame([(r["_part"], r["_offset"]) for r in offsets], "_part int, _offset bigint")
+    offsets, total = [], 0
+    for r in sorted(stats, key=lambda r: r["_part"]):
+        offsets.append((r["_part"], total))
+        total += r["_rows"]
+    table = spark.createDataFrame(offsets, "_part int, _offset bigint")
     positioned = numbered.join(F.broadcast(table), "_part", "inner").withColumn(
         position, F.col("_offset") + F.col("_local")
     )

@@ -115,6 +115,15 @@ def test_folds_drop_remainder_and_survive_repartitioning(spark):
         positions.assign_folds(spark.range(0, 1).withColumnRenamed("id", "key"), "key", 2)
 
 
+def test_positions_refuse_repeated_or_null_keys(spark):
+    dup = spark.range(0, 100).select((F.col("id") % 99).alias("key"))  # key 0 appears twice
+    with pytest.raises(ValueError):
+        positions.with_positions(dup, "key")
+    nulls = spark.createDataFrame([(1,), (None,), (3,)], "key bigint")
+    with pytest.raises(ValueError):
+        positions.with_positions(nulls, "key")
+
+
 def test_positions_are_dense_in_key_order(spark):
     keys = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("key")).repartition(7)
     positioned, n = positions.with_positions(keys, "key", "p", partitions=6)
