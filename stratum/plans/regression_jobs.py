@@ -719,3 +719,17 @@ MODEL_SAVE_LOAD_SQL = _descent_sql(
 SELECT p.point_id, list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), p.features), s.w) AS prediction
 FROM labelled_points p, steps s WHERE s.k = 301
 """, "1.0")
+
+STUDENT_CV_LOSS_LOG_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, _VALID + """
+SELECT CAST(s.grp AS INTEGER) AS fold, CAST(s.k - 1 AS INTEGER) AS epoch, 'train' AS kind,
+       pow(sum(pow(x.y - list_dot_product(x.v, s.w), 2)), 0.25) AS root_l2,
+       sqrt(sum(pow(x.y - list_dot_product(x.v, s.w), 2)) / count(*)) AS rmse
+FROM steps s JOIN xr x ON x.grp = s.grp WHERE s.k IN (1, 11, 21, 31, 41, 51, 61, 71, 81, 91)
+GROUP BY s.grp, s.k
+UNION ALL
+SELECT CAST(s.grp AS INTEGER), 100, 'valid',
+       pow(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)), 0.25),
+       sqrt(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)) / count(*))
+FROM steps s JOIN valid a ON a.fold = s.grp WHERE s.k = 100
+GROUP BY s.grp
+""", "1e-4", group="f")

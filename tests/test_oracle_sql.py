@@ -60,6 +60,7 @@ CASES = [
     (R.embedding_label_regression, R.EMBEDDING_LABEL_REGRESSION_SQL, False),
     (R.model_save_load, R.MODEL_SAVE_LOAD_SQL, False),
     (C.review_csv_scan, C.REVIEW_CSV_SCAN_SQL, False),
+    (R.student_cv_loss_log, R.STUDENT_CV_LOSS_LOG_SQL, False),
 ]
 
 
