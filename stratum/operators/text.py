@@ -2,7 +2,7 @@
 frequencies, the top-N vocabulary and ``tf / df`` weights.
 
 Physical shape.  ``documents`` shuffles the raw rows once on the document key
-(deduplicating redelivered copies on the way).  Everything per document after
+(copies of a redelivered document are collapsed map-side first).  Everything per document after
 that -- tokenising and counting terms -- runs inside the same partitions:
 Spark sees the data as hash-partitioned on the key and adds no exchange for
 ``groupBy(key, term)``.  Document frequencies shuffle on the term after a
@@ -24,11 +24,11 @@ def documents(df: DataFrame, key: str, text: str, dedupe: bool = True) -> DataFr
 
     With ``dedupe`` rows repeating a key are taken as copies of one document
     and kept once; the table must promise that rows sharing a key are equal.
+    The de-duplication aggregates map-side before its shuffle, so however
+    many copies of one document arrive, each task ships it once.
     """
-    docs = df.select(key, text).repartition(key)
-    if dedupe:
-        docs = docs.dropDuplicates([key])
-    return docs
+    docs = df.select(key, text)
+    return docs.dropDuplicates([key]) if dedupe else docs.repartition(key)
 
 
 def with_document_ids(df: DataFrame, key: str = "doc_id") -> DataFrame:

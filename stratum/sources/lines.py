@@ -131,8 +131,11 @@ def csv_records(lines: DataFrame, schema: T.StructType, max_record_lines: int =
     """
     starts = record_starts(lines, block_lines).where(F.col("record_id").isNotNull())
     keys = ["chunk_id", "record_id"]
-    # Sizing and assembling group on the same key, so they share one shuffle.
-    sized = starts.withColumn("_lines", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    # Record sizes are partial-aggregated counts joined back on the record key:
+    # a record holding a large share of a file (an unclosed quote) is counted
+    # map-side, and adaptive execution splits its skewed join partition.
+    sizes = starts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
+    sized = starts.join(sizes, keys, "inner")
     small = sized.where(F.col("_lines") <= max_record_lines)
     too_long = sized.where(F.col("_lines") > max_record_lines).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     records = small.groupBy(*keys).agg(
