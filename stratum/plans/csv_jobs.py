@@ -126,9 +126,10 @@ def cv_job(train: DataFrame, test: DataFrame, k: int, epochs: int, lr: float, ou
     """The whole regression job on two student tables: folds, one model per
     fold with logged losses, the fold ensemble scored on the test table, and
     its predictions written as a ``true,pred`` CSV in student order."""
-    from stratum.plans.regression_jobs import STUDENT_KEY, cv_ensemble, student_rows
+    from stratum.plans.regression_jobs import STUDENT_KEY, cv_ensemble, student_features, student_rows
 
-    preds, _ = cv_ensemble(student_rows(train), student_rows(test), STUDENT_KEY, k, epochs, lr)
+    preds, _ = cv_ensemble(student_rows(train), student_rows(test), STUDENT_KEY, k, epochs, lr,
+                           width=len(student_features(train)))
     write_predictions(preds, out_csv)
     return preds
 

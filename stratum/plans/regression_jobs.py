@@ -64,9 +64,15 @@ def orders_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _width(df: DataFrame, x: str = "x") -> int:
+    """Feature width, read from one row (callers that know it pass it instead)."""
     return len(df.select(x).first()[0])
 
 
+def student_width(spark: SparkSession, tables_dir: str, table: str = "student_train") -> int:
+    """Number of answer columns, from the table's schema (no job)."""
+    return len(student_features(read_table(spark, tables_dir, table)))
+
+
 def stored_models(spark: SparkSession, tables_dir: str, width: int) -> list[GDRegressionModel]:
     """Stored models with exactly ``width`` coefficients (a small, bounded table)."""
     rows = (
@@ -162,7 +168,7 @@ def student_loss_curve(spark: SparkSession, tables_dir: str, lr: float = 1e-4, e
                        every: int = 10) -> DataFrame:
     """Training loss right after the update of every ``every``-th epoch."""
     data = students(spark, tables_dir, "student_train")
-    d = _width(data)
+    d = student_width(spark, tables_dir)
     snaps = tuple(range(0, epochs, every))
     _, taken = _fit(data, lr, epochs, d, snapshots=snaps)
     m = data.count()
@@ -174,17 +180,17 @@ def student_loss_curve(spark: SparkSession, tables_dir: str, lr: float = 1e-4, e
 def student_predict(spark: SparkSession, tables_dir: str, lr: float = 1e-4, epochs: int = 100) -> DataFrame:
     """Test students scored by the single model fitted on all training students."""
     train = students(spark, tables_dir, "student_train")
-    w, _ = _fit(train, lr, epochs, _width(train))
+    w, _ = _fit(train, lr, epochs, student_width(spark, tables_dir))
     descent.check_finite(w)
     test = students(spark, tables_dir, "student_test")
     return test.select(STUDENT_KEY, descent.prediction(F.col("x"), w).alias("prediction"))
 
 
-def cv_losses(data: DataFrame, key: str, k: int, lr: float, epochs: int) -> DataFrame:
+def cv_losses(data: DataFrame, key: str, k: int, lr: float, epochs: int, width: int | None = None) -> DataFrame:
     """Per-fold ``(fold, n_train, n_valid, root_l2, rmse)`` of k-fold descent validation."""
     spark = data.sparkSession
     folded, _, _ = positions.assign_folds(data, key, k)
-    d = _width(data)
+    d = width or _width(data)
     weights, n_valid, n_train, _ = _cv(folded, k, [lr], epochs, d)
     sse = _validation(folded, weights, lambda key_: key_[1])
     rows = [(f, n_train[f], n_valid[f], *descent.losses(sse[(lr, f)], n_valid[f])) for f in range(k)]
@@ -194,13 +200,14 @@ def cv_losses(data: DataFrame, key: str, k: int, lr: float, epochs: int) -> Data
 def student_cv_losses(spark: SparkSession, tables_dir: str, k: int = 3, lr: float = 1e-4,
                       epochs: int = 100) -> DataFrame:
     """k-fold validation losses of the descent fit on the training students."""
-    return cv_losses(students(spark, tables_dir, "student_train"), STUDENT_KEY, k, lr, epochs)
+    return cv_losses(students(spark, tables_dir, "student_train"), STUDENT_KEY, k, lr, epochs,
+                     student_width(spark, tables_dir))
 
 
 def orders_samples_cv_losses(spark: SparkSession, tables_dir: str, k: int = 7, lr: float = 0.25,
                              epochs: int = 100) -> DataFrame:
     """The same validation at scale, on orders viewed as samples."""
-    return cv_losses(orders_samples(spark, tables_dir), "row_id", k, lr, epochs)
+    return cv_losses(orders_samples(spark, tables_dir), "row_id", k, lr, epochs, width=3)
 
 
 LEARNING_RATES = (1e-5, 3e-5, 1e-4, 3e-4, 1e-3)
@@ -211,7 +218,7 @@ def cv_learning_rate_grid(spark: SparkSession, tables_dir: str, k: int = 3, epoc
     """Fold losses for every learning rate of a grid: one moment scan, one residual scan."""
     data = students(spark, tables_dir, "student_train")
     folded, _, _ = positions.assign_folds(data, STUDENT_KEY, k)
-    weights, n_valid, _, _ = _cv(folded, k, list(rates), epochs, _width(data))
+    weights, n_valid, _, _ = _cv(folded, k, list(rates), epochs, student_width(spark, tables_dir))
     sse = _validation(folded, weights, lambda key_: key_[1])
     rows = [(float(lr), f, *reversed(descent.losses(sse[(lr, f)], n_valid[f])))
             for lr in rates for f in range(k)]
@@ -219,7 +226,7 @@ def cv_learning_rate_grid(spark: SparkSession, tables_dir: str, k: int = 3, epoc
 
 
 def cv_ensemble(train: DataFrame, test: DataFrame, key: str, k: int, epochs: int, lr: float,
-                log_every: int = 10) -> tuple[DataFrame, list[tuple]]:
+                log_every: int = 10, width: int | None = None) -> tuple[DataFrame, list[tuple]]:
     """Fit one model per training fold and average their predictions on ``test``.
 
     The mean of k linear predictions equals the prediction of the mean
@@ -227,7 +234,7 @@ def cv_ensemble(train: DataFrame, test: DataFrame, key: str, k: int, epochs: int
     ``(key, true, pred)`` and the loss log rows ``(fold, epoch, kind, root_l2, rmse)``.
     """
     folded, _, _ = positions.assign_folds(train, key, k)
-    d = _width(train)
+    d = width or _width(train)
     weights, n_valid, n_train, curves = _cv(folded, k, [lr], epochs, d, curve_every=log_every)
     for w in weights.values():
         descent.check_finite(w)
@@ -266,7 +273,7 @@ def ensemble_predictions(spark: SparkSession, tables_dir: str, k: int = 3, epoch
                          lr: float = 1e-4) -> DataFrame:
     train = students(spark, tables_dir, "student_train")
     test = students(spark, tables_dir, "student_test")
-    preds, _ = cv_ensemble(train, test, STUDENT_KEY, k, epochs, lr)
+    preds, _ = cv_ensemble(train, test, STUDENT_KEY, k, epochs, lr, width=student_width(spark, tables_dir))
     return preds
 
 
@@ -276,7 +283,7 @@ def student_cv_loss_log(spark: SparkSession, tables_dir: str, k: int = 3, epochs
     every tenth epoch (after that epoch's update) and its held-out loss."""
     train = students(spark, tables_dir, "student_train")
     test = students(spark, tables_dir, "student_test")
-    _, log_rows = cv_ensemble(train, test, STUDENT_KEY, k, epochs, lr)
+    _, log_rows = cv_ensemble(train, test, STUDENT_KEY, k, epochs, lr, width=student_width(spark, tables_dir))
     return spark.createDataFrame(log_rows, "fold int, epoch int, kind string, root_l2 double, rmse double")
 
 
