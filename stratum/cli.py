@@ -3,7 +3,7 @@
     python -m stratum.cli price-mean --lines LINES_PARQUET
     python -m stratum.cli price-variance --lines LINES_PARQUET
     python -m stratum.cli cv --train TRAIN --test TEST --folds 3 --epochs 100 --lr 1e-4 --out PREDS_CSV
-    python -m stratum.cli tf-idf-matrix --csv REVIEWS_CSV --top 20
+    python -m stratum.cli tf-idf-matrix --csv REVIEWS_CSV --top 20 [--key review_id --text review]
 
 Inputs are Parquet tables (``LINES_PARQUET`` holds ``line_id, chunk_id,
 line``) or, for the matrix, a CSV folder with a header.  ``--master``
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     tm.add_argument("--csv", required=True)
     tm.add_argument("--top", type=int, default=20)
     tm.add_argument("--rows", type=int, default=20)
+    tm.add_argument("--key", default="review_id", help="document key column")
+    tm.add_argument("--text", default="review", help="text column")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -60,7 +62,8 @@ def main(argv: list[str] | None = None) -> int:
         train, test = spark.read.parquet(args.train), spark.read.parquet(args.test)
         csv_jobs.cv_job(train, test, args.folds, args.epochs, args.lr, args.out)
     else:
-        csv_jobs.csv_tf_idf_matrix(spark, args.csv, args.top).show(args.rows, truncate=False)
+        matrix = csv_jobs.csv_tf_idf_matrix(spark, args.csv, args.top, key=args.key, text=args.text)
+        matrix.show(args.rows, truncate=False)
     spark.stop()
     return 0
 
