@@ -1,10 +1,12 @@
 """Mergeable first and second moments: ``(mean, var, count)`` summaries.
 
-``var`` is always the population variance (divide by count).  Direct
-moments use Spark's ``avg`` / ``var_pop``, whose buffers merge partial
-results with the centred (Chan et al.) update, so values near 1e9 with a
-small spread keep their variance.  A summary with ``count = 0`` has null
-mean and variance.
+``var`` is always the population variance (divide by count).  For integer
+columns (prices, ratings) direct moments come from exact ``decimal(38,0)``
+sums of ``x`` and ``x^2``, so values near 1e9 with a small spread keep their
+variance exactly (1e9 + 1, 2, 3 gives 2/3).  Floating columns use Spark's
+``avg`` / ``var_pop``, whose buffers merge partial results with the centred
+(Chan et al.) update.  All of these are partial aggregates that merge
+map-side.  A summary with ``count = 0`` has null mean and variance.
 
 Partials merge with
 
@@ -26,15 +28,39 @@ from pyspark.sql import functions as F
 _ALL = "__all__"
 
 
-def moment_aggs(value: Column) -> list[Column]:
+def moment_aggs(value: Column, integral: bool = False) -> list[Column]:
+    """``mean``, ``var`` (population) and ``count`` aggregates of a column.
+
+    For integer columns the sums ``sum x`` and ``sum x^2`` are exact
+    (``decimal(38,0)``), so the variance ``(n sum x^2 - (sum x)^2) / n^2`` is
+    exact up to the final division, however large the values; should the
+    exact sums overflow, Spark's streaming ``var_pop`` is used instead.
+    """
     v = value.cast("double")
+    n = F.count(value).cast("bigint")
+    if not integral:
+        return [F.avg(v).alias("mean"), F.var_pop(v).alias("var"), n.alias("count")]
+    x = value.cast("decimal(38,0)")
+    s1 = F.try_sum(x)
+    s2 = F.try_sum(F.try_multiply(x, x))
+    nd = n.cast("decimal(38,0)")
+    spread = F.try_subtract(F.try_multiply(nd, s2), F.try_multiply(s1, s1))
+    exact_var = F.when(n > 0, spread.cast("double") / (n.cast("double") * n.cast("double")))
+    exact_mean = F.when(n > 0, s1.cast("double") / n.cast("double"))
     return [
-        F.avg(v).alias("mean"),
-        F.var_pop(v).alias("var"),
-        F.count(v).cast("bigint").alias("count"),
+        F.coalesce(exact_mean, F.avg(v)).alias("mean"),
+        F.coalesce(exact_var, F.var_pop(v)).alias("var"),
+        n.alias("count"),
     ]
 
 
+def _is_integral(df: DataFrame, value: Column | str) -> bool:
+    from pyspark.sql import types as T
+
+    dtype = df.select(value).schema.fields[0].dataType
+    return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+
+
 def moments(df: DataFrame, value: str | Column, by: list[str] | None = None, drop_nan: bool = False) -> DataFrame:
     """``(*by, mean, var, count)`` of a numeric column per group.
 
@@ -43,9 +69,10 @@ def moments(df: DataFrame, value: str | Column, by: list[str] | None = None, dro
     """
     by = by or []
     v = F.col(value) if isinstance(value, str) else value
-    if drop_nan:
+    integral = _is_integral(df, v)
+    if drop_nan and not integral:
         v = F.when(~F.isnan(v), v)
-    return df.groupBy(*by).agg(*moment_aggs(v))
+    return df.groupBy(*by).agg(*moment_aggs(v, integral))
 
 
 def mean_count(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:

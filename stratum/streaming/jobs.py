@@ -102,7 +102,7 @@ def price_moments(spark: SparkSession, source: str, checkpoint: str, output_root
                   files_per_batch: int = 4) -> DataFrame:
     """Process every listing file not yet seen; return the current per-district moments."""
     listings = _source(spark, source, LISTINGS_SCHEMA, files_per_batch)
-    agg = listings.groupBy("neighbourhood_group").agg(*M.moment_aggs(F.col("price")))
+    agg = listings.groupBy("neighbourhood_group").agg(*M.moment_aggs(F.col("price"), integral=True))
     _run(agg, "complete", output_root, checkpoint, "price_moments")
     return read_version(spark, output_root)
 
