@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum._shipping import ship_with_tasks
+from stratum.llm.shared import Shared
 from stratum.session import read_table
 
 ship_with_tasks(__name__)
@@ -233,7 +234,7 @@ def load_codec(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json"
 
 def encode_decode(docs: DataFrame, key: str, text: str, codec: ByteLevelCodec) -> DataFrame:
     """``key``, ``tokens`` (packed 32-bit ids) and ``decoded`` for every row; a null text is empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = Shared(docs.sparkSession, codec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = shared.value

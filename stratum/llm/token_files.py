@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stratum._shipping import ship_with_tasks
 from stratum.llm.files import map_array, new_file, open_store, shared_path
+from stratum.llm.shared import Shared
 from stratum.session import materialize, read_table
 
 ship_with_tasks(__name__)
@@ -139,7 +140,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, encoder: WordEncoder
     Rows with equal keys stay next to each other, ordered by a hash of the
     text.  An empty table gives a dataset without parts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = Shared(docs.sparkSession, encoder)
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
     written = materialize(
         rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "text")
