@@ -7,8 +7,10 @@ sets.  How many segments are needed depends on the sizes, so sets are handled
 in bands of similar size, each under the cut of its own band and of the next.
 
 What a set is indexed by is chosen by cost.  More segments agree than needed,
-so each set leaves out half of that surplus, the segments with the fewest
-elements first: they are the ones unrelated texts share.  Small sets have only
+so each set leaves out that surplus, the segments with the fewest elements
+first: they are the ones unrelated texts share.  (All sets leave segments out
+in one and the same order, so two sets never lose more than the larger of
+their surpluses.)  Small sets have only
 such segments; they are indexed whole, together with their one-deletion
 neighbourhood (the set without one element), which finds up to two differences.
 
@@ -16,7 +18,7 @@ Sets that share an index entry are candidates; only an exact comparison of
 the word sequences links them.  Within an entry all sets are first compared
 with the one of the smallest id, so that a large group of copies costs one
 comparison each.  Where that leaves an entry with several groups, all its pairs
-across groups follow.
+across groups follow, but for those that a bit sketch of both sets rules out.
 """
 
 from __future__ import annotations
@@ -35,10 +37,12 @@ from stratum.session import materialize, read_table
 
 ship_with_tasks(__name__)
 
-#: Index entries a reducer holds at a time, about (24 bytes each).
-ENTRIES = 1_500_000
+#: Index entries a reducer holds at a time, about.
+ENTRIES = 1_000_000
 #: Ids broadcast to pick their texts, at most (8 bytes each); beyond that the texts are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Words of 64 bits in the sketch of a set.
+SKETCH = 4
 #: Rows whose sizes travel together.
 _ROWS = 4096
 
@@ -55,7 +59,7 @@ def _cut(low: int) -> tuple[int, int]:
     """Largest set size of the band that starts at ``low``, and its number of segments (1: whole sets)."""
     most = low * 4 // 3
     differences = 2 * most // 7
-    return most, 1 if differences <= 2 else differences * 5 // 4 + 2
+    return most, 1 if differences <= 2 else differences * 3 // 2 + 2
 
 
 def index_entries(elements: np.ndarray, low: int) -> np.ndarray:
@@ -77,63 +81,79 @@ def index_entries(elements: np.ndarray, low: int) -> np.ndarray:
     if agreeing < 1:
         empty = np.setdiff1d(np.arange(segments), place[first])
         return np.r_[entries, mix(mix(empty.astype("u8") * np.uint64(most + 1)) + np.uint64(1))]
-    spare = (agreeing - 1) // 2
-    return entries[np.argsort(count, kind="stable")[spare:]] if spare else entries
+    return entries[np.lexsort((entries, count))[agreeing - 1:]]
 
 
-def _index(buckets: int, with_sizes: bool):
-    """Pack every row's index entries by bucket; with sizes, also the size of every row's set."""
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """Bits that each element of a set flips: two sketches differ in no more bits than the sets in elements."""
+    bits = np.bincount((mix(elements + np.uint64(5)) % np.uint64(64 * SKETCH)).astype("i8"), minlength=64 * SKETCH) % 2
+    return np.packbits(bits.astype("u1")).view("u8")
 
-    def pack(bucket: list[int], parts: list[list[bytes]]) -> pa.RecordBatch:
-        return pa.record_batch({"bucket": pa.array(bucket, pa.int32())} | {
-            name: pa.array(part, pa.binary()) for name, part in zip(("entries", "ids", "marks"), parts)})
 
-    def flush(held: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
-        entries = np.concatenate([h[0] for h in held])
-        repeat = [len(h[0]) for h in held]
-        ids = np.repeat(np.array([h[1] for h in held], "i8"), repeat)
-        marks = np.repeat(np.array([h[2] for h in held], "u8"), repeat)
+_LAYOUT = "bucket int, entries binary, sets binary"
+
+
+def _pack(bucket: list[int], entries: list[bytes], sets: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"bucket": pa.array(bucket, pa.int32()), "entries": pa.array(entries, pa.binary()), "sets": pa.array(sets, pa.binary())})
+
+
+def _index(buckets: int, late: bool):
+    """Pack every row's index entries by bucket, each set's entries after one another.
+
+    ``sets`` says for each set how many entries it has there, its id and its
+    marks: first a fingerprint, so that equal sets are known; late, the row's
+    group, the set's size and its sketch.  First, the sizes of all sets also
+    travel, in buckets with negative numbers.
+    """
+
+    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        entries, marks = np.concatenate([h[0] for h in held]), np.stack([h[1] for h in held])
+        owner = np.repeat(np.arange(len(held)), [len(h[0]) for h in held])
         place = ((entries >> np.uint64(32)) % np.uint64(buckets)).astype("i4")
         order = np.argsort(place, kind="stable")
         names, starts = np.unique(place[order], return_index=True)
-        parts = [[x.tobytes() for x in np.split(column[order], starts[1:])] for column in (entries, ids, marks)]
-        return pack(names.tolist(), parts)
+        sets = []
+        for part in np.split(owner[order], starts[1:]):
+            who, count = np.unique(part, return_counts=True)
+            sets.append(np.c_[count.astype("u8"), marks[who]].tobytes())
+        return _pack(names.tolist(), [x.tobytes() for x in np.split(entries[order], starts[1:])], sets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, lows = [], 0, bands(1000)
         for batch in batches:
             ids, missing = batch.column("id").fill_null(0).to_numpy(), batch.column("id").is_null().to_numpy(zero_copy_only=False)
-            marks = batch.column("mark").fill_null(0).to_numpy() if "mark" in batch.schema.names else None
+            groups = batch.column("mark").to_numpy() if late else None
             sizes = np.zeros(len(batch), "i8")
             for row, elements in shingle_sets(batch.column("text")):
-                sizes[row] = len(elements)
-                if not len(elements) or missing[row]:
+                sizes[row] = size = len(elements)
+                if not size or missing[row]:
                     continue
-                if len(elements) >= lows[-1]:
-                    lows = bands(2 * len(elements))
-                band = int(np.searchsorted(lows, len(elements), "right")) - 1
-                mark = mix(elements).sum(dtype="u8") if marks is None else marks[row].astype("u8")
-                for low in (lows[band], lows[band + 1]):
-                    entries = index_entries(elements, int(low))
-                    held.append((entries, ids[row], mark))
-                    count += len(entries)
+                if size >= lows[-1]:
+                    lows = bands(2 * size)
+                band = int(np.searchsorted(lows, size, "right")) - 1
+                entries = np.concatenate([index_entries(elements, int(low)) for low in lows[band:band + 2]])
+                marks = np.r_[np.array([groups[row], size], "i8").view("u8"), sketch(elements)] if late else mix(elements).sum(dtype="u8", keepdims=True)
+                held.append((entries, np.r_[ids[row:row + 1].astype("i8").view("u8"), marks]))
+                count += len(entries)
                 if count > ENTRIES:
                     yield flush(held)
                     held, count = [], 0
-            if with_sizes:  # rows without an id carry their size as a negative number
+            if not late:  # rows without an id carry their size as a negative number
                 for at in range(0, len(batch), _ROWS):
                     part = slice(at, at + _ROWS)
-                    yield pack([-1 - int(ids[at]) % buckets], [[np.where(missing[part], -1 - sizes[part], sizes[part]).tobytes()],
-                                                             [ids[part].tobytes()], [b""]])
+                    yield _pack([-1 - int(ids[at]) % buckets], [np.where(missing[part], -1 - sizes[part], sizes[part]).tobytes()], [ids[part].tobytes()])
         if held:
             yield flush(held)
 
     return run
 
 
-def _group(rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """Entries, ids and marks of a bucket."""
-    return tuple(np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in (("entries", "u8"), ("ids", "i8"), ("marks", "u8")))
+def _unpack(rows: pa.Table, marks: int) -> tuple[np.ndarray, ...]:
+    """Entries of a bucket and, for each, the id and marks of its set."""
+    entries = np.frombuffer(b"".join(rows.column("entries").to_pylist()), "u8")
+    sets = np.frombuffer(b"".join(rows.column("sets").to_pylist()), "u8").reshape(-1, marks + 2)
+    owner = np.repeat(np.arange(len(sets)), sets[:, 0].astype("i8"))
+    return entries, sets[:, 1].astype("i8")[owner], sets[:, 2:][owner]
 
 
 _FOUND = "kind string, a long, b long"
@@ -156,11 +176,11 @@ def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _first_candidates(rows: pa.Table) -> pa.Table:
     """Equal sets, candidates with the smallest id of their entry, and members of entries of three or more."""
     if rows.column("bucket")[0].as_py() < 0:
-        sizes, ids, _ = _group(rows)
-        sizes = sizes.astype("i8")
+        sizes, ids = (np.frombuffer(b"".join(rows.column(c).to_pylist()), "i8") for c in ("entries", "sets"))
         ids = pa.array(ids, mask=sizes < 0)
         return pa.table({"kind": pa.array(["size"] * len(ids)), "a": ids, "b": pa.array(np.where(sizes < 0, -1 - sizes, sizes))})
-    entries, ids, marks = _group(rows)
+    entries, ids, marks = _unpack(rows, 1)
+    marks = marks[:, 0]
     order = np.lexsort((ids, marks, entries))
     entries, ids, marks = entries[order], ids[order], marks[order]
     fresh = np.r_[True, (entries[1:] != entries[:-1]) | (marks[1:] != marks[:-1])]
@@ -179,25 +199,29 @@ def _first_candidates(rows: pa.Table) -> pa.Table:
 
 
 def _later_candidates(rows: pa.Table) -> pa.Table:
-    """Pairs of an entry that lie in different groups, but for those with its smallest id."""
-    entries, ids, marks = _group(rows)
+    """Pairs of an entry that lie in different groups and whose sketches allow a link."""
+    entries, ids, marks = _unpack(rows, 2 + SKETCH)
     order = np.lexsort((ids, entries))
     entries, ids, marks = entries[order], ids[order], marks[order]
+    group, size, bits = marks[:, 0], marks[:, 1].astype("i8"), marks[:, 2:]
     fresh = np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]])
-    mixed = np.maximum.reduceat(marks, fresh) != np.minimum.reduceat(marks, fresh)
-    seen, a, b = set(), [np.zeros(0, "i8")], [np.zeros(0, "i8")]
+    mixed = np.maximum.reduceat(group, fresh) != np.minimum.reduceat(group, fresh)
+    seen, a, b, held = set(), [np.zeros(0, "i8")], [np.zeros(0, "i8")], 0
     for lo, hi in zip(fresh[mixed], np.r_[fresh[1:], len(ids)][mixed]):
-        members = ids[lo + 1:hi]
-        if (key := members.tobytes()) in seen:
+        if (members := hash(ids[lo:hi].tobytes())) in seen:
             continue
-        seen.add(key)
-        for i in range(len(members) - 1):
-            across = members[i + 1:][marks[lo + 2 + i:hi] != marks[lo + 1 + i]]
-            a.append(np.full(len(across), members[i]))
-            b.append(across)
-        if sum(map(len, a)) > 4 * ENTRIES:
+        seen.add(members)
+        for at in range(lo, hi, 256):
+            left = slice(at, min(at + 256, hi))
+            flipped = np.bitwise_count(bits[left, None, :] ^ bits[None, at:hi, :]).sum(axis=2, dtype="i8")
+            x, y = np.nonzero((7 * flipped <= size[left, None] + size[None, at:hi]) & (group[left, None] != group[None, at:hi]))
+            x, y = x[x < y] + at, y[x < y] + at
+            a.append(ids[x])
+            b.append(ids[y])
+            held += len(x)
+        if held > ENTRIES:
             x, y = _distinct(np.concatenate(a), np.concatenate(b))
-            a, b = [x], [y]
+            a, b, held = [x], [y], 0
     return _found(candidate=_distinct(np.concatenate(a), np.concatenate(b)))
 
 
@@ -237,8 +261,7 @@ def similar_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // 8 // ENTRIES  # a text has about one entry for eight bytes
-    layout = "bucket int, entries binary, ids binary, marks binary"
-    found = materialize(rows.mapInArrow(_index(buckets, True), layout).groupBy("bucket").applyInArrow(_first_candidates, _FOUND))
+    found = materialize(rows.mapInArrow(_index(buckets, False), _LAYOUT).groupBy("bucket").applyInArrow(_first_candidates, _FOUND))
     pairs = found.where("kind = 'candidate'").select("a", "b").distinct()
     equal = found.where("kind = 'equal'").select("a", "b")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -250,8 +273,8 @@ def similar_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     crowded = found.where("kind = 'crowded'").select(F.col("a").alias("id")).distinct()
     rest = texts.join(crowded, "id").join(groups, F.col("id") == F.col("node"), "left").select(
         "id", "text", F.coalesce("component", "id").alias("mark"))
-    more = materialize(rest.mapInArrow(_index(buckets, False), layout).groupBy("bucket").applyInArrow(_later_candidates, _FOUND)
-                       .select("a", "b").distinct())
+    more = materialize(rest.mapInArrow(_index(buckets, True), _LAYOUT).groupBy("bucket").applyInArrow(_later_candidates, _FOUND)
+                       .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
     late = materialize(_verified(more, texts, percent))
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))

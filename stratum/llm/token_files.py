@@ -38,7 +38,7 @@ class WordEncoder:
     (up to ``MEMORY`` words per worker).
     """
 
-    MEMORY = 600_000
+    MEMORY = 1_200_000
 
     def __init__(self, definition: str, end_id: int | None):
         self.definition, self.end_id = definition, end_id
