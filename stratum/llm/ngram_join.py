@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from stratum._shipping import ship_with_tasks
 from stratum.llm.components import connected_components
+from stratum.llm.rows import pick
 from stratum.llm.shingles import mix, shingle_sets
 from stratum.session import materialize, read_table
 
@@ -39,8 +40,6 @@ ship_with_tasks(__name__)
 
 #: Index entries a reducer holds at a time, about.
 ENTRIES = 1_000_000
-#: Ids broadcast to pick their texts, at most (8 bytes each); beyond that the texts are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 #: Words of 64 bits in the sketch of a set.
 SKETCH = 4
 #: Rows whose sizes travel together.
@@ -264,9 +263,7 @@ def similar_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     found = materialize(rows.mapInArrow(_index(buckets, False), _LAYOUT).groupBy("bucket").applyInArrow(_first_candidates, _FOUND))
     pairs = found.where("kind = 'candidate'").select("a", "b").distinct()
     equal = found.where("kind = 'equal'").select("a", "b")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    few = involved.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    texts = materialize(rows.join(F.broadcast(involved) if few else involved, "id", "left_semi"))
+    texts = materialize(pick(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id"))
     links = materialize(equal.unionByName(_verified(pairs, texts, percent)).distinct())
     groups = connected_components(links)
 

@@ -21,7 +21,7 @@ only hashes travel, packed, and single bits come back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -229,14 +229,22 @@ def _cut(length: int, buckets: int):
                 out.append(pa.table({
                     "id": batch.column("id").slice(lo, len(ends)), "n_bytes": pa.array(ends - opens),
                     "n_removed": pa.array(removed[ends] - removed[opens]), "n_spans": pa.array(spans[ends] - spans[opens]),
-                    "kept": pa.array([data[a:b][~gone[a:b]].tobytes() for a, b in zip(opens, ends)], pa.binary())}))
+                    "kept": pa.array([data[a:b][~gone[a:b]].tobytes() for a, b in zip(opens, ends)], pa.binary()),
+                    "carried": batch.column("carried").slice(lo, len(ends))}))
         return pa.concat_tables(out)
 
     return run
 
 
-def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50) -> DataFrame:
-    """``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every row.
+@F.udf(returnType="string", useArrow=True)
+def readable(kept: bytes) -> str:
+    """Remaining bytes as text, without characters that were cut in two."""
+    return kept.decode("utf-8", "ignore")
+
+
+def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50, carry: Sequence[str] = ()) -> DataFrame:
+    """``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (the remaining bytes) and
+    ``carried`` (the columns named by ``carry``, as a struct) of every row.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts in
     a row with a smaller key.  Strings are judged on the whole input, may
@@ -248,7 +256,9 @@ def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50) ->
     if length <= SHORT:
         raise ValueError(f"strings must be longer than {SHORT} bytes")
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"),
+                       F.struct(*(F.col(c) for c in carry), F.lit(None).cast("int").alias("_")).alias("carried"))
+    carried = rows.schema["carried"].dataType.simpleString()
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // 12 // HASHES  # the second pass sends about a hash for twelve bytes
     known = materialize(rows.mapInArrow(_write_blocks(shared_path(spark, "texts")), _BITS))
@@ -257,7 +267,8 @@ def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50) ->
             _ask(length, turn, buckets), "bucket int, block string, hashes binary, owners binary")
         known = known.unionByName(materialize(asked.groupBy("bucket").applyInArrow(_answer(turn), _BITS)))
     left = known.groupBy("block").applyInArrow(
-        _cut(length, buckets), "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        _cut(length, buckets), "id long, n_bytes long, n_removed long, n_spans long, kept binary, "
+        f"carried {carried}")
     return left.withColumnRenamed("id", key)
 
 

@@ -65,9 +65,14 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 
 
-def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word (A-Z lower-cased, cut at ASCII white space) and the number of words before each row's end."""
-    inside = ~_SPACE[data]
+#: The same with all ASCII signs counted as white space.
+SIGNS = _SPACE.copy()
+SIGNS[[c for c in range(33, 128) if not chr(c).isalnum()]] = True
+
+
+def words(data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word (A-Z lower-cased, cut at the bytes in ``gaps``) and the number of words before each row's end."""
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)  # rows end words too
     edge[ends] = True
     before = np.r_[False, inside[:-1]] if len(data) else inside
@@ -77,6 +82,14 @@ def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return span_hash(prefix_hash(_LOWER[data]), start, end), np.searchsorted(start, ends)
 
 
+def sequences(word: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` words in a row."""
+    joined = np.zeros(max(0, len(word) - size + 1), "u8")
+    for k in range(size):
+        joined = joined * np.uint64(_BASE) + word[k:k + len(joined)]
+    return mix(joined)
+
+
 def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and sorted distinct hashes of its word sequences of length ``size``.
 
@@ -84,10 +97,7 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[tuple[int, np.ndarr
     """
     for lo, hi, data, ends in text_chunks(texts):
         word, upto = words(data, ends)
-        joined = np.zeros(max(0, len(word) - size + 1), "u8")
-        for k in range(size):
-            joined = joined * np.uint64(_BASE) + word[k:k + len(joined)]
-        joined = mix(joined)
+        joined = sequences(word, size)
         first = 0
         for row, last in zip(range(lo, hi), upto):
             if last - first >= size:

@@ -203,6 +203,18 @@ def score_toxicity(docs: DataFrame, key: str, text: str, lexicon: Lexicon) -> Da
     return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", key)
 
 
+def drop_toxic(docs: DataFrame, text: str, lexicon: Lexicon, bar: float) -> DataFrame:
+    """``docs`` without the rows whose text scores ``bar`` or more; all columns stay."""
+    shared = Shared(docs.sparkSession, lexicon)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            densities = np.array([shared.value.density(t) for t in batch.column(text).to_pylist()], "f8")
+            yield batch.filter(pa.array(shared.value.score(densities) < bar))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 #: Labelled rows the lexicon is learned from, at most.
 TRAINING_ROWS = 20_000
 #: Scores from here on count as toxic.
