@@ -227,16 +227,20 @@ def _later_candidates(rows: pa.Table) -> pa.Table:
 def _compare(percent: int):
     """Keep the pairs whose sets are similar enough."""
 
+    def sets(texts: pa.Array) -> list[np.ndarray]:
+        """The set of each row; a text that many pairs share is read once."""
+        coded = texts.dictionary_encode()
+        known = [elements for _, elements in shingle_sets(coded.dictionary)]
+        return [known[i] for i in coded.indices.to_pylist()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                left = [s for _, s in shingle_sets(part.column("text_a"))]
-                keep = np.zeros(len(part), bool)
-                for i, right in shingle_sets(part.column("text_b")):
-                    both = len(np.intersect1d(left[i], right, assume_unique=True))
-                    keep[i] = both > 0 and 100 * both >= percent * (len(left[i]) + len(right) - both)
-                yield part.select(["a", "b"]).filter(pa.array(keep))
+                part, keep = batch.slice(at, 512), []
+                for left, right in zip(sets(part.column("text_a")), sets(part.column("text_b"))):
+                    both = len(np.intersect1d(left, right, assume_unique=True))
+                    keep.append(both > 0 and 100 * both >= percent * (len(left) + len(right) - both))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stratum._shipping import ship_with_tasks
 from stratum.llm.files import new_file, open_store, shared_path
@@ -236,7 +237,7 @@ def _cut(length: int, buckets: int):
     return run
 
 
-@F.udf(returnType="string", useArrow=True)
+@F.udf(returnType=StringType(), useArrow=True)
 def readable(kept: bytes) -> str:
     """Remaining bytes as text, without characters that were cut in two."""
     return kept.decode("utf-8", "ignore")
@@ -262,11 +263,14 @@ def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50, ca
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // 12 // HASHES  # the second pass sends about a hash for twelve bytes
     known = materialize(rows.mapInArrow(_write_blocks(shared_path(spark, "texts")), _BITS))
+    # A block's rows are a few bits, its work is megabytes of text: a fixed number of
+    # partitions keeps adaptive execution from merging them into a handful of tasks.
+    spread = 2 * max(1, known.count())
     for turn in (1, 2, 3):
-        asked = known.groupBy("block").applyInArrow(
+        asked = known.repartition(spread, "block").groupBy("block").applyInArrow(
             _ask(length, turn, buckets), "bucket int, block string, hashes binary, owners binary")
         known = known.unionByName(materialize(asked.groupBy("bucket").applyInArrow(_answer(turn), _BITS)))
-    left = known.groupBy("block").applyInArrow(
+    left = known.repartition(spread, "block").groupBy("block").applyInArrow(
         _cut(length, buckets), "id long, n_bytes long, n_removed long, n_spans long, kept binary, "
         f"carried {carried}")
     return left.withColumnRenamed("id", key)
