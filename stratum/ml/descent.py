@@ -113,7 +113,8 @@ def _wide(df: DataFrame, x: Column, y: Column, by: str | None, d: int) -> dict:
     schema = "_key string, cell bigint, v double"
     parts = src.mapInPandas(_partial_moments(d), schema)
     # (d + 1) * (d + 2) + 1 cells per group: bounded by width and group count.
-    rows = parts.groupBy("_key", "cell").agg(F.sum("v").alias("v")).collect()
+    # Arrow turns a NaN from pandas into a null, which a sum would skip.
+    rows = parts.groupBy("_key", "cell").agg(F.sum(F.coalesce("v", F.lit(float("nan")))).alias("v")).collect()
     cells: dict = {}
     for r in rows:
         cells.setdefault(r["_key"], np.zeros((d + 1) * (d + 2) + 1))[r["cell"] + 1] = r["v"]
@@ -216,7 +217,8 @@ def residual_sums(df: DataFrame, x: Column, y: Column, weights: list[np.ndarray]
     src = df.select(x.cast("array<double>").alias("_x"), y.cast("double").alias("_y"),
                     (group if group is not None else F.lit(0)).cast("int").alias("_g"))
     parts = src.mapInPandas(_residual_partials(w, rules), "j bigint, sse double")
-    sums = {r["j"]: r["sse"] for r in parts.groupBy("j").agg(F.sum("sse").alias("sse")).collect()}
+    sums = {r["j"]: r["sse"] for r in parts.groupBy("j").agg(
+        F.sum(F.coalesce("sse", F.lit(float("nan")))).alias("sse")).collect()}
     return [float(sums.get(j, 0.0)) for j in range(len(rules))]
 
 

@@ -1,90 +1,37 @@
-"""Approximate heavy hitters with mergeable, error-budgeted frequent-item summaries.
+"""Approximate most frequent items in bounded memory.
 
-Input rows are *units* (a tag occurrence, a document), each carrying a list
-of items (the tag, the document's distinct terms).  A summary keeps counters
-and, when it holds more than ``cap`` of them, subtracts a common amount
-``c`` from all counters and drops those that reach zero (the Misra-Gries
-step).  Every subtraction lowers each item's estimate by at most ``c``, so
-the summary under-counts any item by at most the total subtracted, ``D``.
-Each partition only subtracts while ``D <= eps * units seen``; the counters
-that survive once the budget is spent each exceed it, so their number stays
-bounded by ``items per unit / eps``.
-
-Partition summaries merge exactly by adding counters (a grouped sum), and
-their budgets add up to ``eps * U`` for ``U`` units in all.  Reporting
-``estimate = counter + floor(sum of D)`` gives
-
-    true <= estimate <= true + eps * U
-
-and an item missing from the merged summary has a true count of at most
-``eps * U``.  Memory per task is one Arrow batch plus the counters; the
-final top-k is a distributed ``ORDER BY ... LIMIT``.
+Spark's ``approx_top_k`` sketch names the items worth counting; those few are
+then counted exactly in a second scan.  Where nothing is frequent enough for
+the sketch to name ``k`` items, others fill the list: then every item's count is
+within the allowed error of the k-th greatest, so any will do.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from stratum._shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-DEFAULT_CAP = 100_000
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("spent", T.LongType()),
-    T.StructField("units", T.LongType()),
-])
-
-
-def _summarize(eps: float, cap: int):
-    def build(batches):
-        counters = pd.Series(dtype="int64")
-        units = 0
-        spent = 0
-        for pdf in batches:
-            units += len(pdf)
-            items = pdf["items"].explode().dropna()
-            counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > cap:
-                cut = int(counters.nlargest(cap // 2 + 1).iloc[-1])
-                step = min(cut, math.floor(eps * units) - spent)
-                if step > 0:
-                    counters = counters[counters > step] - step
-                    spent += step
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
-        out["spent"] = 0
-        out["units"] = 0
-        total = pd.DataFrame({"item": [None], "count": [0], "spent": [spent], "units": [units]})
-        yield pd.concat([out, total], ignore_index=True)
 
-    return build
+#: Items the sketch tracks for every 1/eps: its error stays below ``eps`` of all occurrences.
+TRACKED = 3
+MOST_TRACKED = 1_000_000
 
 
-def approx_top_k(df: DataFrame, items: Column, k: int, eps: float, name: str = "item",
-                 cap: int = DEFAULT_CAP) -> DataFrame:
-    """``(name, count)``: the ``k`` items of greatest estimated count.
+def approx_top_k(df: DataFrame, items: Column, k: int, eps: float = 0.001, name: str = "item") -> DataFrame:
+    """``(name, count)`` of ``k`` frequent items of the array column ``items``.
 
-    ``items`` is an array column: each row is one unit, contributing each
-    listed item once.  Estimates satisfy ``true <= count <= true + eps * units``.
+    Counts are exact.  An item is left out only if its count is at most
+    ``2 * eps * rows`` above the k-th greatest.  The sketch tracks a million
+    items at most; an ``eps`` too small for that is refused.
     """
-    if not 0 < eps < 1:
-        raise ValueError("eps must lie in (0, 1)")
-    units = df.select(items.cast("array<string>").alias("items"))
-    parts = units.mapInPandas(_summarize(eps, cap), SUMMARY_SCHEMA)
-    merged = parts.groupBy("item").agg(
-        F.sum("count").alias("count"), F.sum("spent").alias("spent"), F.sum("units").alias("units")
-    )
-    # One bounded top-N: the row carrying the spent budget sorts first.
-    rows = merged.orderBy(F.col("item").isNotNull(), F.desc("count"), F.asc("item")).limit(k + 1).collect()
-    spent = sum(int(r["spent"] or 0) for r in rows if r["item"] is None)
-    top = [(r["item"], int(r["count"]) + spent) for r in rows if r["item"] is not None][:k]
-    schema = T.StructType([T.StructField(name, T.StringType()), T.StructField("count", T.LongType())])
-    return df.sparkSession.createDataFrame(top, schema)
+    per_row = df.agg(F.sum(F.size(items)) / F.count("*")).first()[0] or 1.0
+    tracked = max(k, math.ceil(TRACKED * max(1.0, per_row) / eps))
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"eps {eps} would need {tracked} tracked items; the sketch has {MOST_TRACKED} at most")
+    occurrences = df.select(F.explode(items).alias("item"))
+    frequent = occurrences.agg(F.expr(f"approx_top_k(item, {k}, {tracked})").alias("top")).select(F.explode("top.item").alias("item"))
+    fill = occurrences.where("item is not null").distinct().limit(k)
+    chosen = frequent.unionByName(fill).distinct()
+    counts = occurrences.join(chosen, "item", "left_semi").groupBy("item").agg(F.count("*").alias("count"))
+    return counts.orderBy(F.desc("count"), "item").limit(k).withColumnRenamed("item", name)

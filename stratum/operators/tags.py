@@ -67,17 +67,20 @@ def exploded_tags(df: DataFrame) -> DataFrame:
     )
 
 
-# SQL over a catalog table.  ``{t}`` is the table (or view) of artist records.
-# The same tag rules as above: split on every ';', exact '' dropped, then
-# trim(spaces) and lower.
+def tagged_records(df: DataFrame) -> DataFrame:
+    """Every piece of every record's tag list: the record's name and play count,
+    the ``raw`` piece and its ``tag`` (null for an empty piece, which is no tag)."""
+    pieces = df.select("artist_lastfm", "scrobbles_lastfm", F.explode(tag_pieces(F.col("tags_lastfm"))).alias("raw"))
+    return pieces.withColumn("tag", F.when(F.col("raw") != "", normalize_tag(F.col("raw"))))
 
+
+# SQL over catalog tables.  ``{t}`` is the table (or view) of artist records, or
+# of :func:`tagged_records` where the text says so.
+
+# Over tagged records.
 TOP_TAG_SQL = """
-SELECT tag, cnt FROM (
-    SELECT lower(trim(piece)) AS tag, count(1) AS cnt
-    FROM {t} LATERAL VIEW explode(split(tags_lastfm, ';', -1)) p AS piece
-    WHERE piece <> ''
-    GROUP BY lower(trim(piece))
-) ORDER BY cnt DESC, tag ASC LIMIT {k}
+SELECT tag, count(tag) AS cnt FROM {t}
+GROUP BY tag HAVING cnt > 0 ORDER BY cnt DESC, tag LIMIT {k}
 """
 
 TOP_ARTIST_SQL = """
@@ -90,29 +93,14 @@ SELECT best.name AS artist, best.score AS scrobbles FROM (
 )
 """
 
-# Raw pieces (not trimmed or lower-cased) must equal a normalised top tag,
-# so ' pop' or 'Rock' never match.  The top side holds {n_tags} rows and is
-# broadcast; the semi join adds no columns.
+# Over tagged records; ``{top}`` is a table of top tags.  A raw piece (not trimmed
+# or lower-cased) must equal a top tag, so ' pop' or 'Rock' never match.
 TOP_IN_TOP_TAGS_SQL = """
-WITH top_tags AS (
-    SELECT tag FROM (
-        SELECT lower(trim(piece)) AS tag, count(1) AS cnt
-        FROM {t} LATERAL VIEW explode(split(tags_lastfm, ';', -1)) p AS piece
-        WHERE piece <> ''
-        GROUP BY lower(trim(piece))
-    ) ORDER BY cnt DESC, tag ASC LIMIT {n_tags}
-), matched AS (
-    SELECT /*+ BROADCAST(top_tags) */ a.artist_lastfm, a.scrobbles_lastfm
-    FROM (SELECT artist_lastfm, scrobbles_lastfm, raw
-          FROM {t} LATERAL VIEW explode(split(tags_lastfm, ';', -1)) p AS raw) a
-    LEFT SEMI JOIN top_tags ON a.raw = top_tags.tag
-), per_artist AS (
-    SELECT artist_lastfm AS artist, max(scrobbles_lastfm) AS scrobbles
-    FROM matched GROUP BY artist_lastfm
-)
-SELECT artist, scrobbles FROM per_artist
+SELECT artist_lastfm AS artist, max(scrobbles_lastfm) AS scrobbles
+FROM {t} WHERE raw IN (SELECT tag FROM {top})
+GROUP BY artist_lastfm
 ORDER BY CASE WHEN scrobbles RLIKE '^[0-9]+$' THEN try_cast(scrobbles AS BIGINT) END DESC NULLS LAST,
-         artist ASC NULLS FIRST
+         artist NULLS FIRST
 LIMIT {k}
 """
 
@@ -121,7 +109,7 @@ LIMIT {k}
 MOST_TAGGED_SQL = """
 SELECT artist_lastfm, scrobbles_lastfm, tag_cnt FROM (
     SELECT artist_lastfm, scrobbles_lastfm,
-           CAST(sum(coalesce(size(filter(split(tags_lastfm, ';', -1), x -> x <> '')), 0)) AS BIGINT)
+           CAST(sum(size(filter(coalesce(split(tags_lastfm, ';', -1), array()), x -> x <> ''))) AS BIGINT)
                AS tag_cnt
     FROM {t}
     GROUP BY artist_lastfm, scrobbles_lastfm

@@ -25,6 +25,12 @@ def register_artists(spark: SparkSession, tables_dir: str) -> str:
     return ARTISTS
 
 
+def register_tagged_artists(spark: SparkSession, tables_dir: str) -> str:
+    """Expose every artist record's tags, one row each, as the catalog table ``artist_tags``."""
+    G.tagged_records(read_table(spark, tables_dir, ARTISTS)).createOrReplaceTempView("artist_tags")
+    return "artist_tags"
+
+
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every normalised listening-site tag."""
     return G.tag_counts(read_table(spark, tables_dir, ARTISTS), "tags_lastfm")
@@ -32,7 +38,7 @@ def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single most frequent tag (ties to the smallest tag), as SQL."""
-    return G.run_sql(spark, G.TOP_TAG_SQL, register_artists(spark, tables_dir), k=1)
+    return G.run_sql(spark, G.TOP_TAG_SQL, register_tagged_artists(spark, tables_dir), k=1)
 
 
 def top_tags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -47,7 +53,8 @@ def top_artist_by_scrobbles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_artists_in_top_tags(spark: SparkSession, tables_dir: str, n_tags: int = 10, k: int = 10) -> DataFrame:
     """Most-played artists among records carrying a top tag verbatim, as SQL."""
-    return G.run_sql(spark, G.TOP_IN_TOP_TAGS_SQL, register_artists(spark, tables_dir), n_tags=n_tags, k=k)
+    top_tags(spark, tables_dir, n_tags).createOrReplaceTempView("top_artist_tags")
+    return G.run_sql(spark, G.TOP_IN_TOP_TAGS_SQL, register_tagged_artists(spark, tables_dir), top="top_artist_tags", k=k)
 
 
 def most_tagged_artists(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -74,10 +81,7 @@ def approx_distinct_tags(spark: SparkSession, tables_dir: str, rsd: float = 0.01
 
 
 def approx_top_tags(spark: SparkSession, tables_dir: str, k: int = 10, eps: float = 0.001) -> DataFrame:
-    """Approximate top-``k`` tags from mergeable frequent-item summaries.
-
-    Each estimate ``cnt`` satisfies ``true <= cnt <= true + eps * N``.
-    """
+    """``k`` of the most frequent tags, found with a sketch and counted exactly."""
     occ = G.tag_occurrences(read_table(spark, tables_dir, ARTISTS), "tags_lastfm")
     return sketches.approx_top_k(occ, F.array("tag"), k, eps, name="tag").withColumnRenamed("count", "cnt")
 

@@ -85,12 +85,9 @@ def documents_tf_idf_long(spark: SparkSession, tables_dir: str, n_top: int = VOC
 
 def approx_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE,
                       eps: float = 0.001) -> DataFrame:
-    """Approximate vocabulary from mergeable frequent-item summaries of review terms.
+    """``n_top`` of the terms that most reviews contain, found with a sketch and counted exactly.
 
-    Each distinct review is one unit contributing each of its distinct terms
-    once, so the summary counts document frequencies; estimates lie in
-    ``[true, true + eps * R]`` for ``R`` distinct reviews, and memory per
-    task stays bounded however many distinct terms the corpus holds.
+    Memory per task stays bounded however many distinct terms the corpus holds.
     """
     docs = review_documents(spark, tables_dir)
     top = sketches.approx_top_k(docs, distinct_tokens(F.col("review")), n_top, eps, name="term")

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.session import materialize
+
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
 
 
@@ -113,32 +115,30 @@ def record_starts(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
 
 
 def _field_pattern(n_fields: int) -> str:
-    field = '(?:"(?:[^"]|"")*"|[^,"]*)'
+    # Possessive, so that a long field is matched in a loop and not by recursion.
+    field = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
     return f"^{field}(?:,{field}){{{n_fields - 1}}}\\z"
 
 
-def csv_records(lines: DataFrame, schema: T.StructType, max_record_lines: int = 1000,
-                block_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
+def csv_records(lines: DataFrame, schema: T.StructType, block_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
     """Parse lines into typed records: ``(valid, quarantined)``.
 
     ``valid`` has ``line_id`` (of the record's first line) and the schema's
     fields; records equal to their chunk's header are dropped.  A record is
     valid if it has exactly ``len(schema)`` fields and every non-empty field
     parses as its declared type; empty fields are null.  ``quarantined``
-    holds ``(line_id, chunk_id, record, reason)`` for the rest.  Records
-    longer than ``max_record_lines`` lines (an unclosed quote, say) are
-    quarantined without being assembled.
+    holds ``(line_id, chunk_id, record, reason)`` for the rest.  Only a file's
+    last record can have an unclosed quote; it may hold the rest of the file,
+    so it is quarantined without being assembled.  Lines are parsed once: the
+    checked records are checkpointed before they are told apart.
     """
-    starts = record_starts(lines, block_lines).where(F.col("record_id").isNotNull())
+    starts = record_starts(lines, block_lines).where(F.col("record_id").isNotNull()).withColumn("_q", _quote_parity(F.col("text")))
     keys = ["chunk_id", "record_id"]
-    # Record sizes are partial-aggregated counts joined back on the record key:
-    # a record holding a large share of a file (an unclosed quote) is counted
-    # map-side, and adaptive execution splits its skewed join partition.
-    sizes = starts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
-    sized = starts.join(sizes, keys, "inner")
-    small = sized.where(F.col("_lines") <= max_record_lines)
-    too_long = sized.where(F.col("_lines") > max_record_lines).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    records = small.groupBy(*keys).agg(
+    # Partial counts joined back on the record key: a record that holds a large
+    # share of a file is counted map-side, and adaptive execution splits its join partition.
+    ends = starts.groupBy(*keys).agg((F.sum("_q") % 2 == 1).alias("_open"))
+    unclosed = ends.where("_open")
+    records = starts.join(ends.where(~F.col("_open")), keys).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("line_id", "text"))).alias("_parts")
     ).select(*keys, F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("record"))
 
@@ -159,16 +159,18 @@ def csv_records(lines: DataFrame, schema: T.StructType, max_record_lines: int =
             typed = raw.try_cast(f.dataType)
             ok = ok & (raw.isNull() | typed.isNotNull())
             cols.append(typed.alias(f.name))
-    checked = records.select("chunk_id", F.col("record_id").alias("line_id"), "record", parsed.alias("_p")) \
-        .withColumn("_ok", ok)
-    valid = checked.where("_ok").select("line_id", *cols)
+    checked = materialize(
+        records.select("chunk_id", F.col("record_id").alias("line_id"), "record", parsed.alias("_p"))
+        .select("chunk_id", "line_id", F.struct(*cols).alias("_typed"), F.when(~ok, F.col("record")).alias("record"),
+                shaped.alias("_shaped"), ok.alias("_ok")))
+    valid = checked.where("_ok").select("line_id", "_typed.*")
     bad = checked.where(~F.col("_ok")).select(
         "line_id", "chunk_id", "record",
-        F.when(~shaped, F.lit(f"not {n} well-formed fields")).otherwise(F.lit("a field does not parse as its type"))
+        F.when(~F.col("_shaped"), F.lit(f"not {n} well-formed fields")).otherwise(F.lit("a field does not parse as its type"))
         .alias("reason"),
     )
-    long_bad = too_long.select(
+    open_bad = unclosed.select(
         F.col("record_id").alias("line_id"), "chunk_id", F.lit(None).cast("string").alias("record"),
-        F.lit(f"record spans more than {max_record_lines} lines").alias("reason"),
+        F.lit("a quote is never closed").alias("reason"),
     )
-    return valid, bad.unionByName(long_bad)
+    return valid, bad.unionByName(open_bad)

@@ -71,6 +71,9 @@ REVIEWS_SCHEMA = T.StructType([
     T.StructField("review", T.StringType()),
 ])
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 TERM_FREQUENCY_SCHEMA = "review_id bigint, term string, term_freq bigint"
 
 
@@ -116,26 +119,31 @@ def tag_counts(spark: SparkSession, source: str, checkpoint: str, output_root: s
 
 
 def review_term_frequencies(spark: SparkSession, source: str, checkpoint: str, output_root: str,
-                            files_per_batch: int = 4, dedupe_delay: str = "1 day") -> DataFrame:
-    """Process every review file not yet seen; return all term frequencies appended so far."""
+                            files_per_batch: int = 4) -> DataFrame:
+    """Process every review file not yet seen; return all term frequencies appended so far.
+
+    A review counts once however often and however late it is delivered, so
+    the ids of all reviews stay in the state, on disk (RocksDB).
+    """
     reviews = _source(spark, source, REVIEWS_SCHEMA, files_per_batch)
-    fresh = (
-        reviews.select("review_id", "ingested_at", "review")
-        .withWatermark("ingested_at", dedupe_delay)
-        .dropDuplicates(["review_id", "ingested_at"])
-    )
+    fresh = reviews.select("review_id", "review").dropDuplicates(["review_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
         tf = X.term_frequencies(X.documents(batch, "review_id", "review"), "review_id", "review")
         write_version(tf, output_root, version=batch_id)
 
-    query = (
-        fresh.writeStream.outputMode("append")
-        .foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-        .queryName("review_term_frequencies")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        query = (
+            fresh.writeStream.outputMode("append")
+            .foreachBatch(append)
+            .option("checkpointLocation", checkpoint)
+            .queryName("review_term_frequencies")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.unset(_STATE_STORE) if before is None else spark.conf.set(_STATE_STORE, before)
     return read_all_versions(spark, output_root, TERM_FREQUENCY_SCHEMA)

@@ -130,9 +130,31 @@ def test_predictions_keep_file_order(spark, tmp_path):
     assert back == [(1, 2.0, 0.2), (2, 3.0, 1 / 3), (3, 1.0, 0.1)]
 
 
-@pytest.mark.parametrize("cap", [50, 100_000])
-def test_frequent_items_bounds(spark, cap):
-    # A skewed stream of units with two items each; a small cap forces many reductions.
+def test_long_fields_and_records_parse_and_an_unclosed_quote_is_quarantined(spark):
+    # Made-up export lines for the test.
+    header = ",".join(f.name for f in C.LISTING_EXPORT_SCHEMA.fields)
+    rest = ',7,host,north,mid,1.5,2.5,room,90,1,0,,,5'
+    many = ['5,"line 0', *(f'more ""{i}"", text' for i in range(1, 1200)), 'end"' + rest]
+    wide = 'x ""y"", ' * 12_000
+    lines = [header, f'4,"{wide}"{rest}', *many, f'6,plain{rest}', f'8,"never closed{rest}', "9,swallowed" + rest]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").withColumn("chunk_id", F.lit(1).cast("long"))
+    valid, bad = L.csv_records(df, C.LISTING_EXPORT_SCHEMA, block_lines=100)
+    got = {r["id"]: r for r in valid.collect()}
+    expected = {int(r[0]): r for r in csv.reader(io.StringIO("\n".join(lines[1:-2]), newline=""))}
+    assert set(got) == set(expected) == {4, 5, 6}
+    for i, row in expected.items():
+        assert [None if v == "" else v for v in row] == [None if v is None else str(v) for v in list(got[i])[1:]]
+    assert [(r["line_id"], r["reason"]) for r in bad.collect()] == [(len(lines) - 2, "a quote is never closed")]
+
+
+def test_a_flat_list_still_gives_k_items(spark):
+    flat = spark.range(0, 1_100_000, 1, 8).select(F.array(F.col("id").cast("string")).alias("items"))
+    top = sketches.approx_top_k(flat, F.col("items"), 10).collect()
+    assert len(top) == 10 and {r["count"] for r in top} == {1}
+
+
+def test_frequent_items_bounds(spark):
+    # A skewed stream of units with two items each.
     df = spark.range(0, 200000, 1, 8).select(
         F.array(F.floor(F.lit(1000) / (F.col("id") % 997 + 1)).cast("string"),
                 (F.col("id") % 13).cast("string")).alias("items")
@@ -140,7 +162,7 @@ def test_frequent_items_bounds(spark, cap):
     exact = {r["item"]: r["count"] for r in df.select(F.explode("items").alias("item")).groupBy("item")
              .count().collect()}
     eps, units = 0.001, 200000
-    top = sketches.approx_top_k(df, F.col("items"), 40, eps, cap=cap).collect()
+    top = sketches.approx_top_k(df, F.col("items"), 40, eps).collect()
     assert len(top) == 40
     tenth = sorted(exact.values(), reverse=True)[39]
     for r in top:

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.operators import moments as M
@@ -38,12 +39,30 @@ def test_top_artist_tie_goes_to_greater_name(spark):
 
 
 def test_top_in_top_tags_matches_raw_pieces(spark):
-    _artists(spark).createOrReplaceTempView("edge_artists")
-    got = [tuple(r) for r in G.run_sql(spark, G.TOP_IN_TOP_TAGS_SQL, "edge_artists", n_tags=2, k=10).collect()]
+    G.tagged_records(_artists(spark)).createOrReplaceTempView("edge_tagged")
+    G.top_tags(_artists(spark), "tags_lastfm", 2).createOrReplaceTempView("edge_top")
+    got = [tuple(r) for r in G.run_sql(spark, G.TOP_IN_TOP_TAGS_SQL, "edge_tagged", top="edge_top", k=10).collect()]
     # 'bob' has only ' pop' and 'Rock'; '900' beats '1000' as text for ann.
     assert got == [("ann", "900"), ("dee", "95")]
 
 
+def test_top_tag_counts_normalised_tags(spark):
+    G.tagged_records(_artists(spark)).createOrReplaceTempView("edge_tagged")
+    assert [tuple(r) for r in G.run_sql(spark, G.TOP_TAG_SQL, "edge_tagged", k=9).collect()] == [("pop", 4), ("rock", 3), ("jazz", 2), ("", 1)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_most_tagged_ignores_missing_lists(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = [("ann", "1", "rock;pop"), ("ann", "1", None)]
+        spark.createDataFrame(rows, "artist_lastfm string, scrobbles_lastfm string, tags_lastfm string").createOrReplaceTempView("edge_missing")
+        assert [tuple(r) for r in G.run_sql(spark, G.MOST_TAGGED_SQL, "edge_missing", k=3).collect()] == [("ann", "1", 2)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_most_tagged_counts_space_pieces(spark):
     _artists(spark).createOrReplaceTempView("edge_artists")
     got = [tuple(r) for r in G.run_sql(spark, G.MOST_TAGGED_SQL, "edge_artists", k=3).collect()]

@@ -133,9 +133,9 @@ def test_positions_are_dense_in_key_order(spark):
 
 def test_estimator_recovers_planted_weights(spark):
     df = synthetic_regression(spark, 100_000, [1.5, 0.3, -0.7])
-    model = GDRegression(iters=300, learningRate=1.0).fit(df)
-    assert abs(model.intercept) < 1e-2
-    assert np.allclose(model.coefficients, [1.5, 0.3, -0.7], atol=2e-2)
+    model = GDRegression(iters=3000, learningRate=1.0).fit(df)
+    assert abs(model.intercept) < 1e-4
+    assert np.allclose(model.coefficients, [1.5, 0.3, -0.7], atol=1e-4)
 
 
 def test_estimator_in_a_pipeline(spark):
@@ -167,6 +167,20 @@ def test_estimator_refuses_bad_rows(spark):
         GDRegression(iters=200, learningRate=1.0).fit(big)
 
 
+@pytest.mark.parametrize("width", [3, 13, 64])
+def test_one_nan_row_fails_the_fit(spark, width):
+    rows = [([float((i * j) % 7) for j in range(1, width + 1)], float(i % 5)) for i in range(40)]
+    rows[17] = ([float("nan")] + rows[17][0][1:], 1.0)
+    with pytest.raises(FloatingPointError):
+        GDRegression(iters=5, learningRate=1e-4).fit(spark.createDataFrame(rows, "features array<double>, label double").repartition(5))
+
+
+def test_a_nan_residual_is_not_skipped(spark):
+    rows = [([1.0], 2.0), ([float("nan")], 1.0), ([2.0], 9.0)]
+    df = spark.createDataFrame(rows, "x array<double>, y double").repartition(3)
+    assert math.isnan(descent.residual_sums(df, F.col("x"), F.col("y"), [np.zeros(2)])[0])
+
+
 def test_transform_schema_checks_columns(spark):
     schema = spark.createDataFrame([([1.0], 1.0)], "features array<double>, label double").schema
     out = GDRegression().transformSchema(schema, fitting=True)

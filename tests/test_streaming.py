@@ -59,3 +59,13 @@ def test_review_stream_drops_redeliveries_across_batches(spark):
     key = F.struct("review_id", "term", "term_freq")
     assert sorted(r[0] for r in got.select(key).collect()) == sorted(r[0] for r in expected.select(key).collect())
     assert got.where("review_id = 3").count() == 3
+
+
+def test_review_stream_counts_reviews_that_arrive_days_out_of_order(spark):
+    src, ckpt, out = (new_work_path(spark, n) for n in ("dsrc", "dckpt", "dout"))
+    t0 = dt.datetime(2020, 1, 9, tzinfo=dt.timezone.utc)
+    # Made-up reviews for the test; the second file was held up for three days.
+    for i, at in ((1, t0), (2, t0 - dt.timedelta(days=3)), (1, t0)):
+        spark.createDataFrame([(i, 10, 7, at, at, 5, "fine")], jobs.REVIEWS_SCHEMA).write.mode("append").parquet(src)
+        got = jobs.review_term_frequencies(spark, src, ckpt, out)
+    assert sorted(r["review_id"] for r in got.collect()) == [1, 2]
