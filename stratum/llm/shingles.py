@@ -17,7 +17,21 @@ _RANDOM = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype="u8")
 #: Bytes hashed at a time (a longer text is still taken whole).
 CHUNK = 2 << 20
 
-_powers: list[np.ndarray] = []
+
+class _Powers:
+    """Powers of the hash base and of its inverse, grown on demand; they never travel with a task."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, "u8")
+
+    def __reduce__(self):
+        return type(self), ()
+
+    def grow(self, size: int) -> None:
+        self.up, self.down = (np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base, "u8")]) for base in (_BASE, _INVERSE))
+
+
+_POWERS = _Powers()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -29,10 +43,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64, from the zeroth on."""
-    if not _powers or len(_powers[0]) <= n:
-        size = max(n + 1, CHUNK + 1)
-        _powers[:] = [np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base, "u8")]) for base in (_BASE, _INVERSE)]
-    return _powers[0], _powers[1]
+    if len(_POWERS.up) <= n:
+        _POWERS.grow(max(n, CHUNK) + 1)
+    return _POWERS.up, _POWERS.down
 
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:
