@@ -15,7 +15,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _RANDOM = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype="u8")
 #: Bytes hashed at a time (a longer text is still taken whole).
-CHUNK = 2 << 20
+CHUNK = 1 << 19
 
 
 class _Powers:

@@ -147,7 +147,7 @@ class ByteLevelCodec:
     """Text to token ids and back for a byte-level BPE definition in ``tokenizers`` JSON form."""
 
     #: Words and pieces remembered per worker.
-    MEMORY = 1_000_000
+    MEMORY = 600_000
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
