@@ -1,16 +1,16 @@
 """Find test items in training text, copied or edited.
 
-Every three words in a row of a test item are counted over the whole corpus.
-The rarer half of each item's sequences are its seeds: a text that has none of
-them cannot hold much of the item, and few other texts have one.  Around each
-seed a text shares with an item, a Smith-Waterman alignment of the words scores
-the passage, so that changed, missing and added words only lower the score.
+Every three words in a row of a test item are a seed, counted over the whole
+corpus.  Around each seed a text shares with an item, a Smith-Waterman alignment
+of the words scores the passage, so that changed, missing and added words only
+lower the score.  The rarest seeds are aligned first: they most likely stand in a
+copy, and passages that cannot score higher are then left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,14 @@ BLOCK = 16 << 20
 
 @dataclass
 class Items:
-    """Test items as word hashes, and their seeds sorted by hash."""
+    """Test items as word hashes, and their seeds sorted by hash, with the number of texts that have each."""
 
     ids: np.ndarray
     words: list[np.ndarray]
     hashes: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    texts: np.ndarray
 
     @classmethod
     def build(cls, ids: list[int], texts: list[str]) -> Items:
@@ -51,17 +52,11 @@ class Items:
         owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         place = np.concatenate([np.zeros(0, "i8"), *(np.arange(len(s)) for s in seeds)])
         order = np.argsort(hashes, kind="stable")
-        return cls(np.array(ids, "i8"), found, hashes[order], owner[order], place[order])
+        return cls(np.array(ids, "i8"), found, hashes[order], owner[order], place[order], np.zeros(len(order), "i8"))
 
-    def rarest(self, texts: dict[int, int]) -> Items:
-        """Keep of each item the half of its sequences that fewest texts have, and all that are as rare."""
-        counts = np.array([texts.get(int(h), 0) for h in self.hashes.view("i8")], "i8")
-        keep = np.zeros(len(counts), bool)
-        for item in range(len(self.ids)):
-            own = np.flatnonzero(self.owner == item)
-            if len(own):
-                keep[own] = counts[own] <= np.sort(counts[own])[(len(own) - 1) // 2]
-        return Items(self.ids, self.words, self.hashes[keep], self.owner[keep], self.place[keep])
+    def counted(self, texts: dict[int, int]) -> Items:
+        """The same items with the number of texts that have each seed."""
+        return replace(self, texts=np.array([texts.get(int(h), 0) for h in self.hashes.view("i8")], "i8"))
 
 
 def _text_words(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -113,30 +108,49 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / len(item)
 
 
+def _passages(items: Items, word: np.ndarray, upto: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int]]:
+    """Row, item, first word and end of all passages around a shared seed, those of the rarest seeds first.
+
+    An alignment that reaches ``least`` has room for so many added words only,
+    thus lies within the passage of each of its seeds.  Seeds that put the item
+    at nearly the same place share a passage.
+    """
+    place, row = _hits(items, word, upto)
+    hashes = sequences(word, SEED)[place]
+    first, last = np.searchsorted(items.hashes, hashes), np.searchsorted(items.hashes, hashes, "right")
+    count = last - first
+    seed = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+    row, item = np.repeat(row, count), items.owner[seed]
+    size = np.array([len(w) for w in items.words], "i8")[item]
+    step = size // 4 + 1
+    near = (np.repeat(place, count) - items.place[seed]) // step
+    order = np.lexsort((items.texts[seed], near, item, row))
+    row, item, near, size, step, rarity = (x[order] for x in (row, item, near, size, step, items.texts[seed]))
+    fresh = np.r_[True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (near[1:] != near[:-1])][:len(row)]
+    row, item, near, size, step, rarity = (x[fresh] for x in (row, item, near, size, step, rarity))
+    added = np.ceil(2 * size * (1 - least)).astype("i8")
+    from_ = np.maximum(np.r_[0, upto][row], near * step - added)
+    to = np.minimum(upto[row], (near + 1) * step + size + added)
+    order = np.argsort(rarity, kind="stable")
+    yield from zip(*(x[order].tolist() for x in (row, item, from_, to)))
+
+
 def _find_passages(shared: Shared, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
             ids, found = batch.column("id"), []
             for lo, word, upto in _text_words(batch):
-                place, row = _hits(items, word, upto)
-                hashes = sequences(word, SEED)[place]
-                first, last = np.searchsorted(items.hashes, hashes), np.searchsorted(items.hashes, hashes, "right")
-                done: dict[tuple[int, int], int] = {}  # (row, item) -> end of the last passage aligned
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for p, r, a, b in zip(place, row, first, last):
-                    begin, end = (upto[r - 1] if r else 0), upto[r]
-                    for k in range(a, b):
-                        item = int(items.owner[k])
-                        size = len(items.words[item])
-                        if p < done.get((r, item), -1):
-                            continue
-                        from_, to = max(begin, p - items.place[k] - size // 4 - 2), min(end, p - items.place[k] + size + size // 4 + 2)
-                        score = align(items.words[item], word[from_:to])
-                        done[r, item] = p + SEED if score < least else to
-                        if score >= least and score > best.get((r, item), (0.0,))[0]:
-                            best[r, item] = (score, int(from_ - begin), int(to - begin))
-                found += [(lo + int(r), int(items.ids[item]), *value) for (r, item), value in best.items()]
+                for r, item, from_, to in _passages(items, word, upto, least):
+                    passage, known = word[from_:to], best.get((r, item), (0.0,))[0]
+                    if np.isin(items.words[item], passage).mean() < max(least, known):
+                        continue  # too few of the item's words
+                    score = align(items.words[item], passage)
+                    if score >= least and score > known:
+                        begin = int(upto[r - 1]) if r else 0
+                        best[r, item] = (score, from_ - begin, to - begin)
+                found += [(lo + r, int(items.ids[item]), *value) for (r, item), value in best.items()]
             rows, item, score, start, end = zip(*found) if found else ((),) * 5
             yield pa.record_batch({
                 "id": ids.take(pa.array(rows, pa.int64())), "item": pa.array(item, pa.int64()), "score": pa.array(score, pa.float64()),
@@ -166,7 +180,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str, text: str, item
         part = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         known = Items.build([r.item for r in part], [r.text for r in part])
         counts = rows.mapInArrow(_count_texts(Shared(spark, known)), "hash long, texts long").groupBy("hash").agg(F.sum("texts").alias("texts"))
-        seeds = known.rarest({r.hash: r.texts for r in counts.collect()})
+        seeds = known.counted({r.hash: r.texts for r in counts.collect()})
         found = found.unionByName(rows.mapInArrow(
             _find_passages(Shared(spark, seeds), least), f"id {kind}, item long, score double, first_word long, last_word long"))
     return materialize(found).withColumnsRenamed({"id": key, "item": item_key})

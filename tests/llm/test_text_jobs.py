@@ -112,6 +112,18 @@ def test_test_items_are_found_copied_or_edited(spark):
     assert find_test_items(docs, items.limit(0), "doc_id", "text", "item_id", "text").count() == 0
 
 
+def test_test_items_are_found_when_most_sequences_are_edited(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    items = [[word() for _ in range(n)] for n in (17, 38, 56)]
+    sixth = [" ".join(w if k % 6 else word() for k, w in enumerate(item, 1)) for item in items]
+    widened = " ".join(w if (k + 1) % 3 else f"{w} {word()} {word()} {word()}" for k, w in enumerate(items[2]))
+    docs = [*enumerate(sixth), (3, " ".join(items[1])), (4, widened)]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_test_items(docs, items, "doc_id", "text", "item_id", "text").collect()}
+    assert got == {(0, 0), (1, 1), (2, 2), (3, 1), (4, 2)}
+
+
 def test_lexicon_folds_disguises_and_spares_harmless_phrases(spark):
     lexicon = Lexicon({" idiot ": 4.0, " trash ": 4.0}, offset=-1.0)
     hit = lexicon.density("what an idiot")
