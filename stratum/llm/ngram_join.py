@@ -12,7 +12,9 @@ first: they are the ones unrelated texts share.  (All sets leave segments out
 in one and the same order, so two sets never lose more than the larger of
 their surpluses.)  Small sets have only
 such segments; they are indexed whole, together with their one-deletion
-neighbourhood (the set without one element), which finds up to two differences.
+neighbourhood (the set without one element).  That finds one difference, and two
+if each set has one of them; two elements more in one set are similar from 6 of 8
+on, so sets of 8 are also indexed without any two elements.
 
 Sets that share an index entry are candidates; only an exact comparison of
 the word sequences links them.  Within an entry all sets are first compared
@@ -67,7 +69,11 @@ def index_entries(elements: np.ndarray, low: int) -> np.ndarray:
     spread = mix(elements + np.uint64(low))
     if segments == 1:
         whole = spread.sum(dtype="u8")
-        return mix(np.r_[whole, whole - spread] ^ np.uint64(low))
+        less = whole - spread
+        if len(elements) == 8:  # larger sets meet those of two elements less under the next band's cut
+            one, other = np.triu_indices(8, 1)
+            less = np.r_[less, less[one] - spread[other]]
+        return mix(np.r_[whole, less] ^ np.uint64(low))
     place = (spread % np.uint64(segments)).astype("i8")
     order = np.argsort(place)
     place = place[order]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stratum.llm.components import connected_components
-from stratum.llm.ngram_join import bands, similar_texts
+from stratum.llm.ngram_join import bands, index_entries, similar_texts
 from stratum.llm.repeated_text import cut_repeated_text
 from stratum.llm.vectors import near_duplicate_vectors
 
@@ -60,6 +60,29 @@ def test_bands_hold_all_similar_sizes():
         assert np.searchsorted(lows, -(-3 * size // 4), "right") >= band - 1
 
 
+def test_similar_sets_share_an_index_entry():
+    draw = np.random.default_rng(4)
+
+    def entries(elements):
+        band = int(np.searchsorted(bands(100), len(elements), "right")) - 1
+        return np.concatenate([index_entries(elements, int(low)) for low in bands(100)[band:band + 2]])
+
+    for small in range(1, 25):
+        for large in range(small, small * 4 // 3 + 1):
+            least = -(-3 * (small + large) // 7)  # elements in both at a similarity of 3/4
+            for both in range(least, small + 1):
+                for _ in range(20):
+                    elements = draw.integers(0, 2**64, small + large - both, dtype="u8")
+                    assert np.intersect1d(entries(elements[:small]), entries(elements[small - both:])).size, (small, large, both)
+
+
+def test_a_short_text_with_two_words_added_is_similar(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text), (2, f"{text} eleven twelve"), (3, "other words " + text[8:])]
+    got = {r.doc_id: r.component_id for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_similar_texts(spark, seed):
     rows = made_up_documents(seed)
