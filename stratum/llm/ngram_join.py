@@ -69,7 +69,7 @@ def index_entries(elements: np.ndarray, low: int) -> np.ndarray:
     spread = mix(elements + np.uint64(low))
     if segments == 1:
         whole = spread.sum(dtype="u8")
-        less = whole - spread
+        less = whole - spread if len(elements) > 3 else spread[:0]  # up to three elements, only equal sets and larger ones are similar
         if len(elements) == 8:  # larger sets meet those of two elements less under the next band's cut
             one, other = np.triu_indices(8, 1)
             less = np.r_[less, less[one] - spread[other]]

@@ -76,6 +76,13 @@ def test_similar_sets_share_an_index_entry():
                     assert np.intersect1d(entries(elements[:small]), entries(elements[small - both:])).size, (small, large, both)
 
 
+def test_short_texts_spread_over_index_entries():
+    for size in (1, 2, 3):
+        sets = np.random.default_rng(size).integers(0, 2**64, (200, size), dtype="u8")
+        entries = np.concatenate([index_entries(elements, int(low)) for elements in sets for low in bands(9)[:2]])
+        assert np.unique(entries, return_counts=True)[1].max() == 1
+
+
 def test_a_short_text_with_two_words_added_is_similar(spark):
     text = "one two three four five six seven eight nine ten"
     rows = [(1, text), (2, f"{text} eleven twelve"), (3, "other words " + text[8:])]
