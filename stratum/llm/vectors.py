@@ -3,13 +3,15 @@
 Each pass hashes every vector to a string of signs (which side of random
 hyperplanes it lies on), sorts the vectors by that string within their label,
 and compares each with a bounded number of neighbours.  Close vectors share
-long prefixes in most passes, so a few passes bring nearly every close pair
-together; every pair is verified by its cosine before it counts, and the
-pairs of all passes are united into groups.
+long prefixes in some passes.  How many passes bring nearly every close pair
+together depends on how many vectors a label has and how much they point one way,
+so both are measured first.  Every pair is verified by its cosine before it
+counts, and the pairs of all passes are united into groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,19 +42,63 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def passes_needed(count: int, common: float, threshold: float, window: int, recall: float) -> int:
+    """Passes after which a pair at ``threshold`` has met with a probability of about ``recall``.
+
+    ``count`` vectors have a mean cosine of ``common`` with each other.  A pair
+    meets if it shares the signs that leave about ``window`` vectors together.
+    What all vectors have in common tells none apart, so the pair's angle counts
+    without it.  A mean cosine above 1/2 counts as 1/2: beyond, passes would
+    grow without bound, also where nearly all vectors are linked anyway.
+    """
+    if count <= window:
+        return 1
+    cosine = 1 - (1 - threshold) / (1 - min(max(common, 0.0), 0.5))
+    agree = 1 - math.acos(max(-1.0, min(1.0, cosine))) / math.pi
+    meet = agree ** math.log2(count / window)
+    return math.ceil(math.log(1 - recall) / math.log1p(-meet)) if 0 < meet < 1 else 1
+
+
+def _sum_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and sum of the unit vectors of each label and length."""
+    sums: dict[tuple[int, int], list] = {}
+    for batch in batches:
+        width = np.diff(batch.column("vec").offsets.to_numpy())
+        for size in np.unique(width):
+            part = batch.filter(pa.array(width == size))
+            unit, label = _matrix(part.column("vec")), part.column("label").to_numpy()
+            order = np.argsort(label, kind="stable")
+            names, first, count = np.unique(label[order], return_index=True, return_counts=True)
+            for name, n, total in zip(names.tolist(), count.tolist(), np.add.reduceat(unit[order], first)):
+                known = sums.setdefault((name, int(size)), [0, 0.0])
+                known[0] += n
+                known[1] = known[1] + total
+    for (label, size), (n, total) in sums.items():
+        yield pa.record_batch({"label": pa.array([label], pa.int32()), "width": pa.array([size], pa.int32()),
+                               "n": pa.array([n], pa.int64()), "total": pa.array([total.tolist()], pa.list_(pa.float64()))})
+
+
+def _count_passes(threshold: float, window: int, recall: float):
+    def run(rows: pa.Table) -> pa.Table:
+        n = sum(rows.column("n").to_pylist())
+        mean = np.sum(rows.column("total").to_pylist(), axis=0) / n
+        return pa.table({"passes": pa.array([passes_needed(n, float(mean @ mean), threshold, window, recall)], pa.int64())})
+
+    return run
+
+
 def _sort_keys(passes: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             width = np.diff(batch.column("vec").offsets.to_numpy())
             for size in np.unique(width):  # vectors of different lengths never meet
                 part = batch.filter(pa.array(width == size))
-                planes = np.random.default_rng([seed, size]).standard_normal((size, passes * BITS))
-                signs = (_matrix(part.column("vec")) @ planes > 0).reshape(-1, passes, BITS)
-                keys = signs @ (1 << np.arange(BITS - 1, -1, -1, dtype="i8"))
+                unit, draw = _matrix(part.column("vec")), np.random.default_rng([seed, size])
                 for p in range(passes):
+                    signs = unit @ draw.standard_normal((size, BITS)) > 0
                     yield pa.record_batch({
                         "pass": pa.array(np.full(len(part), p, "i4")), "label": part.column("label"),
-                        "width": pa.array(np.full(len(part), size, "i4")), "key": pa.array(keys[:, p]),
+                        "width": pa.array(np.full(len(part), size, "i4")), "key": pa.array(signs @ (1 << np.arange(BITS - 1, -1, -1, dtype="i8"))),
                         "rep": part.column("rep"), "vec": part.column("vec")})
 
     return run
@@ -150,7 +196,7 @@ def _count_tile(threshold: float):
 
 def near_duplicate_vectors(
     vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    threshold: float = 0.93, passes: int = 20, window: int = 32, seed: int = 7,
+    threshold: float = 0.93, passes: int = 20, window: int = 32, seed: int = 7, recall: float = 0.9999,
 ) -> DataFrame:
     """One row per input row: key, ``n_links``, ``component_id`` and ``kept``.
 
@@ -161,7 +207,9 @@ def near_duplicate_vectors(
     vectors are compared once, so any number of copies costs no more than
     one.  ``n_links`` counts all linked rows of the group: the groups come
     from the sorted passes, and inside a group every vector is compared with
-    the others block by block.
+    the others block by block.  There are at least ``passes`` passes, and as
+    many more as the largest labels need for a pair at ``threshold`` that no
+    other vector joins to be found with a probability of about ``recall``.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"),
                           F.col(vector).cast("array<float>").alias("vec"))
@@ -170,6 +218,9 @@ def near_duplicate_vectors(
               & finite & F.exists("vec", lambda x: x != 0))
     good = rows.where(usable)
     distinct = materialize(good.groupBy("label", "vec").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
+    needed = distinct.select("label", "vec").mapInArrow(_sum_labels, "label int, width int, n long, total array<double>").groupBy(
+        "label", "width").applyInArrow(_count_passes(threshold, window, recall), "passes long").agg(F.max("passes")).first()[0]
+    passes = max(passes, needed or 0)
     ordered = (
         distinct.select("label", "rep", "vec").mapInArrow(_sort_keys(passes, seed), _SORTED)
         .repartitionByRange("pass", "label", "width", "key", "rep")

@@ -10,7 +10,7 @@ import pytest
 from stratum.llm.components import connected_components
 from stratum.llm.ngram_join import bands, index_entries, similar_texts
 from stratum.llm.repeated_text import cut_repeated_text
-from stratum.llm.vectors import near_duplicate_vectors
+from stratum.llm.vectors import near_duplicate_vectors, passes_needed
 
 DOCS = "doc_id long, text string, component_id string, n_bytes int"
 
@@ -148,6 +148,24 @@ def test_near_duplicate_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (links.get(i, 0), c, i == c) for i, c in want.items()}
 
 
+def test_lone_pairs_are_found_among_many_vectors_that_point_one_way(spark):
+    draw = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    one = unit(unit(draw.standard_normal((20000, 64))) + unit(draw.standard_normal(64)))
+    side = draw.standard_normal((300, 64))
+    side = unit(side - (side * one[:300]).sum(axis=1, keepdims=True) * one[:300])
+    rows = np.r_[one, 0.935 * one[:300] + np.sqrt(1 - 0.935**2) * side].astype("f4")
+    table = spark.createDataFrame([(k, v, 1) for k, v in enumerate(rows.tolist())], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r.component_id for r in near_duplicate_vectors(table).where("vec_id < 300 or vec_id >= 20000").collect()}
+    assert [k for k in range(300) if got[k] != got[20000 + k]] == []
+
+
+def test_passes_grow_with_the_label():
+    counts = [passes_needed(n, 0.0, 0.93, 32, 0.9999) for n in (10, 1000, 100_000, 1_000_000)]
+    assert counts == sorted(counts) and counts[0] == 1 and counts[-1] > 50
+    assert passes_needed(1_000_000, 0.5, 0.93, 32, 0.9999) > 2 * counts[-1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert similar_texts(docs, "doc_id", "text").count() == 0
