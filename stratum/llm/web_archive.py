@@ -208,17 +208,29 @@ def read_archives(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
 
 def _sha1_hex(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.set_column(2, "digest", pa.array([base64.b32decode(d).hex() for d in batch.column("digest").to_pylist()], pa.string()))
+        digests = [read or base64.b32decode(said).hex() for read, said in zip(batch.column("read").to_pylist(), batch.column("digest").to_pylist())]
+        yield batch.set_column(2, "digest", pa.array(digests, pa.string())).select(["page_id", "payload_bytes", "digest", "record_type", "refers_to"])
 
 
-def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back, and list what each record says of its page."""
-    archives = write_archives(read_table(spark, sf_dir, "pages"), "page_id", "url", "html", shared_path(spark, "archives"))
-    records = read_archives(archives).select(
+def page_records(records: DataFrame) -> DataFrame:
+    """Page, payload size and SHA-1, type and target of every record.
+
+    Size and digest are those of the payload that was read; a revisit has none,
+    so its headers tell them.
+    """
+    stored = F.col("headers")["warc-type"] == "response"
+    return records.select(
         F.expr(f"try_cast(regexp_extract(headers['warc-record-id'], '{_URN}(-?[0-9]+)>', 1) as bigint)").alias("page_id"),
-        F.expr("cast(headers['x-payload-length'] as bigint)").alias("payload_bytes"),
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.expr("cast(headers['x-payload-length'] as bigint)")).alias("payload_bytes"),
         F.expr("substring(headers['warc-payload-digest'], 6)").alias("digest"),
         F.expr("headers['warc-type']").alias("record_type"),
-        F.expr(f"try_cast(regexp_extract(headers['warc-refers-to'], '{_URN}(-?[0-9]+)>', 1) as bigint)").alias("refers_to"))
-    return records.mapInArrow(_sha1_hex, "page_id long, payload_bytes long, digest string, record_type string, refers_to long").select(
-        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+        F.expr(f"try_cast(regexp_extract(headers['warc-refers-to'], '{_URN}(-?[0-9]+)>', 1) as bigint)").alias("refers_to"),
+        F.when(stored, F.sha1("payload")).alias("read"),
+    ).mapInArrow(_sha1_hex, "page_id long, payload_bytes long, digest string, record_type string, refers_to long").withColumnRenamed(
+        "digest", "payload_digest")
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and list what was read of each page."""
+    archives = write_archives(read_table(spark, sf_dir, "pages"), "page_id", "url", "html", shared_path(spark, "archives"))
+    return page_records(read_archives(archives))

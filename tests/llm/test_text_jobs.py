@@ -1,6 +1,8 @@
 """Encoding, scoring, archives, sharding and the pipeline on small made-up rows, odd ones included."""
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 
@@ -17,7 +19,7 @@ from stratum.llm.sharding import EIGHT_SHARDS, NINE_SHARDS, assign_shards
 from stratum.llm.subwords import encode_decode, load_codec
 from stratum.llm.token_files import WordEncoder, read_token_files, write_token_files
 from stratum.llm.toxicity import Lexicon, document_toxicity, learn_lexicon
-from stratum.llm.web_archive import read_archives, read_range, write_archives
+from stratum.llm.web_archive import page_records, read_archives, read_range, write_archives
 
 ODD_TEXTS = [
     None, "", " ", "   x", "a  b   c\n\n d\t e\n", "aaaaaaaaaaaaaaa", "foo<|endoftext|>bar <|endoftext|>", "\x1cab\x85 c", "it's we'll DON'T",
@@ -88,6 +90,16 @@ def test_archives(spark):
     assert by_id["<urn:page:4>"].headers["warc-type"] == "response" and by_id["<urn:page:6>"].payload == ("ü" * 50000).encode()
 
 
+def test_page_records_tell_what_was_read(spark):
+    digest = "sha1:" + base64.b32encode(hashlib.sha1(b"whole body").digest()).decode()
+    said = {"warc-record-id": "<urn:page:1>", "x-payload-length": "10", "warc-payload-digest": digest}
+    # The cut body is made up for the test.
+    records = [(said | {"warc-type": "response"}, b"whole"), (said | {"warc-type": "revisit", "warc-refers-to": "<urn:page:2>"}, b"")]
+    cut, revisit = page_records(spark.createDataFrame(records, "headers map<string,string>, payload binary")).orderBy("record_type").collect()
+    assert tuple(cut) == (1, 5, hashlib.sha1(b"whole").hexdigest(), "response", None)
+    assert tuple(revisit) == (1, 10, hashlib.sha1(b"whole body").hexdigest(), "revisit", 2)
+
+
 def test_every_record_belongs_to_one_range():
     record = lambda body: gzip.compress(b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body))
     stored = gzip.compress(b"WARC/1.0\r\nContent-Length: 9\r\n\r\n\x1f\x8b\x08magic!\r\n\r\n", compresslevel=0)  # the magic inside a record
