@@ -59,6 +59,34 @@ def top_tags_per_group(df: DataFrame, tags: str, by: str, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(by, "rank", "tag", "cnt")
 
 
+def tag_pairs(df: DataFrame, tags: str) -> DataFrame:
+    """``(a, b, cnt)``: on how many records tags ``a < b`` stand together, repeats within a record not counting.
+
+    Pairs are formed inside each record, one tag after the other, so even a
+    list of hundreds of tags is never held as all its pairs.  They are counted
+    where they arise before anything is shuffled, and dealt out by both tags,
+    so a tag that most records carry is spread over its partners.
+    """
+    sets = df.select(F.array_sort(F.array_distinct(F.transform(kept_pieces(F.col(tags)), normalize_tag))).alias("_tags"))
+    first = sets.select("_tags", F.posexplode("_tags").alias("_at", "a"))
+    later = F.slice("_tags", F.col("_at") + 2, F.size("_tags") - F.col("_at") - 1)
+    return first.select("a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def related_tags(df: DataFrame, tags: str, k: int) -> DataFrame:
+    """``(tag, rank, related, cnt)``: the ``k`` other tags that stand on most records with each tag.
+
+    Ties rank by the related tag.  The ``rank <= k`` filter is applied before
+    the shuffle on the tag, so however many partners a tag has, each task
+    sends ``k`` of them.
+    """
+    both = F.array(F.struct(F.col("a").alias("tag"), F.col("b").alias("related")), F.struct(F.col("b").alias("tag"), F.col("a").alias("related")))
+    pairs = tag_pairs(df, tags).select(F.explode(both).alias("pair"), "cnt").select("pair.tag", "pair.related", "cnt")
+    w = Window.partitionBy("tag").orderBy(F.desc("cnt"), F.asc("related"))
+    ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("tag", "rank", "related", "cnt")
+
+
 def exploded_tags(df: DataFrame) -> DataFrame:
     """Long table of artist records and their tags, for later joins."""
     return tag_occurrences(df, "tags_lastfm", ["mbid", "artist_lastfm", "scrobbles_lastfm"]).select(

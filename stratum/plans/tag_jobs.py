@@ -67,6 +67,11 @@ def top_tags_per_country(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
     return G.top_tags_per_group(read_table(spark, tables_dir, ARTISTS), "tags_lastfm", "country_mb", k)
 
 
+def related_tags(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every listening-site tag, the ``k`` others found on most of the same records."""
+    return G.related_tags(read_table(spark, tables_dir, ARTISTS), "tags_lastfm", k)
+
+
 def artist_tags_exploded(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Write the long ``(record, tag)`` table as a new table version and read it back."""
     root = table_root or os.path.join(shared_dir(spark), "tables", "artist_tags_exploded")
@@ -157,6 +162,22 @@ WITH pieces AS (
 SELECT country_mb, rank, tag, cnt FROM ranked WHERE rank <= 5
 """
 
+RELATED_TAGS_SQL = """
+WITH records AS (
+    SELECT row_number() OVER () AS record, string_split(tags_lastfm, ';') AS pieces FROM artists WHERE tags_lastfm IS NOT NULL
+), pieces AS (
+    SELECT record, unnest(pieces) AS piece FROM records
+), carried AS (
+    SELECT DISTINCT record, lower(trim(piece, ' ')) AS tag FROM pieces WHERE piece <> ''
+), pairs AS (
+    SELECT a.tag, b.tag AS related, CAST(count(*) AS BIGINT) AS cnt
+    FROM carried a JOIN carried b ON a.record = b.record AND a.tag <> b.tag GROUP BY ALL
+), ranked AS (
+    SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, related ASC) AS INTEGER) AS rank, related, cnt FROM pairs
+)
+SELECT tag, rank, related, cnt FROM ranked WHERE rank <= 5
+"""
+
 ARTIST_TAGS_EXPLODED_SQL = """
 WITH p AS (
     SELECT mbid, artist_lastfm, scrobbles_lastfm, string_split(tags_lastfm, ';') AS parts
