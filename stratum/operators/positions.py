@@ -1,87 +1,63 @@
-"""Global row positions in key order, and contiguous k-fold assignment.
-
-``row_number()`` over an unpartitioned window would put every row in one
-task.  Instead the rows are range-partitioned on the key (Spark samples the
-key to pick balanced bounds), sorted within each partition, and numbered
-locally with ``monotonically_increasing_id`` (whose low 33 bits are the
-index within the partition).  A small job counts the rows of each partition;
-the running totals of those counts -- one number per partition -- are
-broadcast and added to the local index.  The same ordered pass checks that
-the key is unique and non-null (equal keys would land side by side).  The numbered rows are
-checkpointed to the shared folder, so the counting job and the final job
-read the very same rows and a lost executor cannot renumber them (the key
-must be unique, so the order is total).
+"""Contiguous k-fold assignment in key order, without sorting or storing rows.
+
+Which fold a row belongs to depends on ``k`` boundary keys only.  They are
+found by repeated counting: the keys are counted by their leading bits, which
+tells in which narrow range each boundary lies; only the keys in those ranges
+are counted by their next bits, and so on.  Each pass reads the key column and
+sends at most a few thousand counts per boundary to the Spark driver, whatever
+the number of rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stratum._shipping import ship_with_tasks
-from stratum.session import materialize
+#: Bits of the keys that one pass tells apart.
+_BITS = 12
 
-ship_with_tasks(__name__)
 
-_LOCAL_BITS = 33
+def _ordinal(df: DataFrame, key: str) -> Column:
+    """The key as a 64-bit integer of the same order."""
+    kind = df.schema[key].dataType
+    if isinstance(kind, T.IntegralType):
+        return F.col(key).cast("bigint")
+    if isinstance(kind, T.DateType):
+        return F.unix_date(key).cast("bigint")
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(key).cast("timestamp"))
+    raise TypeError(f"{key!r} must be an integer, a date or a timestamp to cut rows in its order, not {kind.simpleString()}")
 
 
-def _partition_stats(batches):
-    """``(part, rows, adjacent equal keys, null keys)`` of one sorted partition."""
-    rows = dups = nulls = 0
-    part, last = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        part = int(pdf["_part"].iloc[0])
-        keys = pdf["_key"]
-        nulls += int(keys.isna().sum())
-        values = keys.to_numpy()
-        rows += len(values)
-        dups += int((values[1:] == values[:-1]).sum())
-        if last is not None and values[0] == last:
-            dups += 1
-        last = values[-1]
-    if part is not None:
-        yield pd.DataFrame({"_part": [part], "_rows": [rows], "_dups": [dups], "_nulls": [nulls]})
+def keys_at(keys: DataFrame, positions: list[int], low: int, high: int) -> dict[int, tuple[int, int]]:
+    """The values at 0-based ``positions`` of a single sorted integer column, and how many values are smaller.
 
-
-def with_positions(df: DataFrame, order_by: str, position: str = "position",
-                   partitions: int | None = None) -> tuple[DataFrame, int]:
-    """``df`` plus a 0-based ``position`` in ascending ``order_by`` order; also the row count.
-
-    ``order_by`` must be unique and non-null.
+    All values lie between ``low`` and ``high``.  Nothing is sorted.
     """
-    spark = df.sparkSession
-    # Without an explicit count the range shuffle uses the session's
-    # partition count and adaptive execution may merge small partitions.
-    ranged = (df.repartitionByRange(partitions, F.col(order_by).asc()) if partitions
-              else df.repartitionByRange(F.col(order_by).asc()))
-    numbered = (
-        ranged
-        .sortWithinPartitions(order_by)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS))
-    )
-    numbered = materialize(numbered)
-    # One ordered pass per partition counts its rows and checks the key:
-    # equal keys share a partition and sit next to each other after the sort.
-    stats = numbered.select("_part", F.col(order_by).alias("_key")).mapInPandas(
-        _partition_stats, "_part int, _rows bigint, _dups bigint, _nulls bigint"
-    ).collect()
-    if any(r["_dups"] or r["_nulls"] for r in stats):
-        raise ValueError(f"{order_by!r} must be unique and non-null to number rows in its order")
-    # One row per partition: bounded by the partition count, not the data.
-    offsets, total = [], 0
-    for r in sorted(stats, key=lambda r: r["_part"]):
-        offsets.append((r["_part"], total))
-        total += r["_rows"]
-    table = spark.createDataFrame(offsets, "_part int, _offset bigint")
-    positioned = numbered.join(F.broadcast(table), "_part", "inner").withColumn(
-        position, F.col("_offset") + F.col("_local")
-    )
-    return positioned.drop("_part", "_local", "_offset"), total
+    value = F.col(keys.columns[0])
+    shift = 0
+    while (high >> shift) - (low >> shift) >= 1 << _BITS:
+        shift += 1
+    ranges: dict[int, int | None] = dict.fromkeys(positions)  # leading bits of the value wanted, once known
+    smaller = dict.fromkeys(positions, 0)
+    inside, step = keys, None
+    while positions:
+        counts: dict[int | None, list[tuple[int, int]]] = {}
+        for part, n in sorted(map(tuple, inside.groupBy(F.shiftright(value, shift)).count().collect())):
+            counts.setdefault(None if step is None else part >> step, []).append((part, n))
+        for position in positions:
+            for part, n in counts[ranges[position]]:
+                if position < smaller[position] + n:
+                    ranges[position] = part
+                    break
+                smaller[position] += n
+        if shift == 0:
+            break
+        inside = keys.where(F.shiftright(value, shift).isin(sorted(set(ranges.values()))))
+        step = min(shift, _BITS)
+        shift -= step
+    return {position: (ranges[position], smaller[position]) for position in positions}
 
 
 def fold_size(n: int, k: int) -> int:
@@ -94,12 +70,22 @@ def assign_folds(df: DataFrame, order_by: str, k: int, fold: str = "fold") -> tu
     """Cut rows, in ``order_by`` order, into ``k`` contiguous folds of ``floor(n / k)``.
 
     Returns ``(rows with fold, n, fold size)``; the last ``n mod k`` rows are
-    in no fold and are dropped.  Nothing is shuffled at random.
+    in no fold and are dropped.  Nothing is shuffled at random.  Rows with
+    equal keys share a fold; if a boundary falls between them, or a key is
+    null, the cut is not defined and a ``ValueError`` is raised.
     """
-    positioned, n = with_positions(df, order_by, "_position")
+    key = _ordinal(df, order_by)
+    n, known, low, high = df.agg(F.count(F.lit(1)), F.count(key), F.min(key), F.max(key)).first()
+    if known < n:
+        raise ValueError(f"{order_by!r} must not be null to cut rows in its order")
     size = fold_size(n, k)
-    folded = positioned.withColumn(fold, F.floor(F.col("_position") / F.lit(size)).cast("int"))
-    return folded.where(F.col(fold) < k).drop("_position"), n, size
+    starts = keys_at(df.select(key.alias("_key")), [p for p in range(size, size * k + 1, size) if p < n], low, high)
+    if any(smaller != position for position, (_, smaller) in starts.items()):
+        raise ValueError(f"rows with equal {order_by!r} lie on both sides of a fold boundary")
+    number = F.lit(0)
+    for start, _ in starts.values():
+        number = number + (key >= F.lit(start)).cast("int")
+    return df.withColumn(fold, number).where(F.col(fold) < k), n, size
 
 
 def fold_split(folded: DataFrame, f: int, fold: str = "fold") -> tuple[DataFrame, DataFrame]:

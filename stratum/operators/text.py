@@ -8,7 +8,9 @@ Spark sees the data as hash-partitioned on the key and adds no exchange for
 ``groupBy(key, term)``.  Document frequencies shuffle on the term after a
 map-side partial count, so a very common term costs one row per partition.
 The vocabulary is a distributed top-N (``TakeOrderedAndProject``), and as it
-holds at most ``n_top`` rows it is broadcast into the weighting join.
+holds at most ``n_top`` rows it is broadcast.  Weights are a second look at
+the texts that drops all other terms before it counts, so the table of every
+document's every term is never stored or shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.text import DELETE_PATTERN, tokens as token_array
+from stratum.functions.text import DELETE_PATTERN, distinct_tokens, tokens as token_array
+from stratum.session import new_work_path
 
 
 def documents(df: DataFrame, key: str, text: str, dedupe: bool = True) -> DataFrame:
@@ -28,17 +31,20 @@ def documents(df: DataFrame, key: str, text: str, dedupe: bool = True) -> DataFr
     many copies of one document arrive, each task ships it once.
     """
     docs = df.select(key, text)
-    return docs.dropDuplicates([key]) if dedupe else docs.repartition(key)
+    return docs.dropDuplicates([key]) if dedupe else docs
 
 
 def with_document_ids(df: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Give rows without a key a 64-bit id.
+    """Rows without a key, stored once with a 64-bit id each.
 
-    ``monotonically_increasing_id`` depends on the partitioning, so the ids
-    are only stable once written; write the result (or checkpoint it) before
-    using the ids in more than one job.
+    Ids depend on how the rows were read, so they are fixed by writing them:
+    every later job, and every task that runs again after a failure, sees the
+    same ones.  Equal rows get different ids.
     """
-    return df.withColumn(key, F.monotonically_increasing_id())
+    path = new_work_path(df.sparkSession, "documents")
+    numbered = df.withColumn(key, F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
 def tokenize(docs: DataFrame, key: str, text: str, term: str = "term",
@@ -61,6 +67,24 @@ def document_frequencies(tf: DataFrame, key: str) -> DataFrame:
     return tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
+def text_frequencies(docs: DataFrame, text: str) -> DataFrame:
+    """``(term, doc_freq)`` straight from the texts, one row of ``docs`` being one document."""
+    return docs.select(F.explode(distinct_tokens(F.col(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+
+
+def vocabulary_frequencies(docs: DataFrame, key: str, text: str, vocab: DataFrame) -> DataFrame:
+    """:func:`term_frequencies` of the vocabulary's terms; all others are dropped before anything is counted."""
+    terms = docs.select(key, F.explode(token_array(F.col(text))).alias("term"))
+    return terms.join(F.broadcast(vocab.select("term")), "term", "left_semi").groupBy(key, "term").agg(
+        F.count(F.lit(1)).alias("term_freq"))
+
+
+def keep_terms(df: DataFrame, text: str, terms: list[str]) -> DataFrame:
+    """``df`` with each text cut down to its occurrences of a few known terms, so that little is left to shuffle."""
+    kept = F.filter(token_array(F.col(text)), lambda t: t.isin(terms))
+    return df.withColumn(text, F.array_join(kept, " "))
+
+
 def vocabulary(doc_freq: DataFrame, n_top: int) -> DataFrame:
     """The ``n_top`` terms of greatest document frequency, ties by term, with 1-based rank."""
     if n_top < 1:

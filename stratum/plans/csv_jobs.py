@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.operators import moments as M
-from stratum.session import materialize, new_work_path, read_table, shared_dir
+from stratum.operators import text as X
+from stratum.plans.regression_jobs import STUDENT_KEY, cv_ensemble, student_features, student_rows
+from stratum.plans.text_jobs import MATRIX_SIZE, term_named_matrix
+from stratum.session import new_work_path, read_table, shared_dir
 from stratum.sources import csv as C
+from stratum.sources import exports
 from stratum.sources import lines as L
 from stratum.sources.tables import write_version
 
@@ -78,6 +82,11 @@ def listing_price_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_variance(_lines(spark, tables_dir))
 
 
+def price_moments_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(mean, var, count)`` of the price over a folder of CSV listing exports."""
+    return M.moments(exports.ragged_file_values(spark, folder, "price"), "value")
+
+
 # ------------------------------------------------------------ typed listing export
 
 def parse_listing_exports(lines: DataFrame, table_root: str) -> tuple[str, str]:
@@ -111,29 +120,54 @@ def review_csv_scan(spark: SparkSession, tables_dir: str, folder: str | None = N
     )
 
 
-def write_predictions(preds: DataFrame, path: str, key: str = "student_id") -> str:
-    """One CSV file with header ``true,pred``, rows in ``key`` order."""
-    return C.write_csv(preds.orderBy(key).select("true", "pred"), path, single_file=True)
+def write_predictions(preds: DataFrame, path: str, key: str = "student_id", single_file: bool = True) -> str:
+    """CSV with header ``true,pred``, rows in ``key`` order.
+
+    A single file is sorted by the one task that writes it.  Otherwise the
+    sort is spread over the cluster and the part files, taken in the order of
+    their numbers, hold the rows in order.
+    """
+    if single_file:
+        ordered = preds.select(key, "true", "pred").repartition(1).sortWithinPartitions(key)
+    else:
+        ordered = preds.orderBy(key)
+    return C.write_csv(ordered.select("true", "pred"), path)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """``(line, true, pred)``, ``line`` the 1-based data line number."""
     back = C.read_csv(spark, path, "true double, pred double", multi_line=False, mode="FAILFAST")
-    return C.with_line_numbers(back).select("line", "true", "pred")
+    return C.with_line_numbers(back, ["true", "pred"]).withColumn("line", F.col("line").cast("int"))
 
 
 def cv_job(train: DataFrame, test: DataFrame, k: int, epochs: int, lr: float, out_csv: str) -> DataFrame:
     """The whole regression job on two student tables: folds, one model per
     fold with logged losses, the fold ensemble scored on the test table, and
     its predictions written as a ``true,pred`` CSV in student order."""
-    from stratum.plans.regression_jobs import STUDENT_KEY, cv_ensemble, student_features, student_rows
-
     preds, _ = cv_ensemble(student_rows(train), student_rows(test), STUDENT_KEY, k, epochs, lr,
                            width=len(student_features(train)))
     write_predictions(preds, out_csv)
     return preds
 
 
+def cv_job_from_files(spark: SparkSession, train_csv: str, test_csv: str, k: int, epochs: int, lr: float, out_csv: str) -> DataFrame:
+    """The whole regression job on two CSV files without a key: ``(line, true, pred)`` for the test file.
+
+    The last column is the label.  Folds are cut in file order; the losses of
+    every fold are logged while it is fitted and on the rows held out, and the
+    predictions are written as a ``true,pred`` CSV in the order of the test
+    file.  A missing or non-numeric value fails the job.
+    """
+    train, test = (
+        C.read_labelled_csv(spark, path, "line").withColumnsRenamed({"features": "x", "label": "y"}) for path in (train_csv, test_csv))
+    width = len(C.header_of(spark, train_csv)) - 1
+    if len(C.header_of(spark, test_csv)) - 1 != width:
+        raise ValueError("the training and the test file must have the same number of columns")
+    preds, _ = cv_ensemble(train, test, "line", k, epochs, lr, width=width)
+    write_predictions(preds, out_csv, "line", single_file=False)
+    return preds
+
+
 def run_cv_job(spark: SparkSession, tables_dir: str, k: int = 3, epochs: int = 100, lr: float = 1e-4,
                out_csv: str | None = None, train: str = "student_train", test: str = "student_test") -> DataFrame:
     """:func:`cv_job` on the student tables of ``tables_dir``."""
@@ -148,23 +182,26 @@ def predictions_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_predictions(spark, path)
 
 
-def csv_tf_idf_matrix(spark: SparkSession, csv_path: str, n_top: int = 20,
+def csv_tf_idf_matrix(spark: SparkSession, csv_path: str, n_top: int = MATRIX_SIZE,
                       key: str = "review_id", text: str = "review") -> DataFrame:
     """Dense document-by-term matrix from a CSV of documents.
 
     Columns are ``key`` then ``t_<term>`` for the ``n_top`` terms of greatest
     document frequency (most frequent first); rows are documents having a
-    vocabulary term, in key order; absent terms are 0.0.  Only the bounded
-    vocabulary is collected, to name the columns.
+    vocabulary term, in key order; absent terms are 0.0.
+    """
+    return term_named_matrix(C.read_csv_typed(spark, csv_path, {key: T.LongType(), text: T.StringType()}), key, text, n_top)
+
+
+def keyless_csv_tf_idf_matrix(spark: SparkSession, csv_path: str, n_top: int = MATRIX_SIZE, text: str = "Review") -> DataFrame:
+    """The matrix of a CSV whose records have no key: every record is a document of its own.
+
+    Columns are ``w01``, ``w02``, ... for the terms by rank.
     """
-    from stratum.operators import text as X
-
-    typed = C.read_csv_typed(spark, csv_path, {key: T.LongType(), text: T.StringType()})
-    docs = X.documents(typed, key, text)
-    tf = materialize(X.term_frequencies(docs, key, text))
-    vocab = X.vocabulary(X.document_frequencies(tf, key), n_top)
-    terms = [r["term"] for r in vocab.orderBy("rank").collect()]
-    return X.term_matrix(X.tf_idf(tf, vocab, key), terms, key).orderBy(key)
+    docs = X.with_document_ids(C.read_csv_typed(spark, csv_path, {}).select(text))
+    vocab = X.vocabulary(X.text_frequencies(docs, text), n_top)
+    weights = X.tf_idf(X.vocabulary_frequencies(docs, "doc_id", text, vocab), vocab, "doc_id")
+    return X.rank_matrix(weights, "doc_id", n_top).drop("doc_id")
 
 
 # Reference SQL (DuckDB).

@@ -555,7 +555,7 @@ WHERE f.fold < 3
 """
 
 
-def _descent_sql(rows: str, d: int, steps: int, factor: float, select: str, lr: str,
+def descent_sql(rows: str, d: int, steps: int, factor: float, select: str, lr: str,
                  group: str = "0") -> str:
     """Reference SQL for descent, written as the method is stated: every step
     scans all rows of its group and moves ``w`` by ``lr * factor / n`` times
@@ -594,17 +594,17 @@ def _answers(alias: str = "") -> str:
 
 _STUDENT_ROWS = f"SELECT {_answers()} AS v, CAST(dalc AS DOUBLE) AS y, student_id FROM student_train"
 
-STUDENT_GD_FIT_SQL = _descent_sql(_STUDENT_ROWS, 17, 100, 2.0, """
+STUDENT_GD_FIT_SQL = descent_sql(_STUDENT_ROWS, 17, 100, 2.0, """
 SELECT unnest(['intercept', """ + ", ".join(f"'{c}'" for c in ANSWER_COLUMNS) + """]) AS term, unnest(w) AS weight
 FROM steps WHERE k = 100
 """, "1e-4")
 
-STUDENT_PREDICT_SQL = _descent_sql(_STUDENT_ROWS, 17, 100, 2.0, f"""
+STUDENT_PREDICT_SQL = descent_sql(_STUDENT_ROWS, 17, 100, 2.0, f"""
 SELECT t.student_id, list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), {_answers("t")}), s.w) AS prediction
 FROM student_test t, steps s WHERE s.k = 100
 """, "1e-4")
 
-STUDENT_LOSS_CURVE_SQL = _descent_sql(_STUDENT_ROWS, 17, 100, 2.0, """
+STUDENT_LOSS_CURVE_SQL = descent_sql(_STUDENT_ROWS, 17, 100, 2.0, """
 SELECT CAST(s.k - 1 AS INTEGER) AS epoch,
        pow(sum(pow(x.y - list_dot_product(x.v, s.w), 2)), 0.25) AS root_l2,
        sqrt(sum(pow(x.y - list_dot_product(x.v, s.w), 2)) / count(*)) AS rmse
@@ -630,7 +630,7 @@ _VALID = f"""
     FROM student_train
 )"""
 
-STUDENT_CV_LOSSES_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, _VALID + """
+STUDENT_CV_LOSSES_SQL = descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, _VALID + """
 SELECT CAST(s.grp AS INTEGER) AS fold,
        (SELECT CAST(count(*) AS BIGINT) FROM xr WHERE xr.grp = s.grp) AS n_train,
        CAST(count(*) AS BIGINT) AS n_valid,
@@ -645,7 +645,7 @@ _STUDENT_GRID = f"""
 SELECT v, y, student_id, fold, f * 10 + r AS g FROM ({_STUDENT_FOLDED}), (SELECT unnest(range(1, 6)) AS r)
 """
 
-CV_LEARNING_RATE_GRID_SQL = _descent_sql(_STUDENT_GRID, 17, 100, 2.0, _VALID + f"""
+CV_LEARNING_RATE_GRID_SQL = descent_sql(_STUDENT_GRID, 17, 100, 2.0, _VALID + f"""
 SELECT CAST({_GRID}[CAST(s.grp % 10 AS INTEGER)] AS DOUBLE) AS lr, CAST(s.grp // 10 AS INTEGER) AS fold,
        sqrt(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)) / count(*)) AS rmse,
        pow(sum(pow(a.y - list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), a.v), s.w), 2)), 0.25) AS root_l2
@@ -653,14 +653,14 @@ FROM steps s JOIN valid a ON a.fold = s.grp // 10 WHERE s.k = 100
 GROUP BY s.grp
 """, f"{_GRID}[CAST(grp % 10 AS INTEGER)]", group="g")
 
-STUDENT_CV_ENSEMBLE_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
+STUDENT_CV_ENSEMBLE_SQL = descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
 SELECT t.student_id, CAST(t.dalc AS DOUBLE) AS true,
        avg(list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), {_answers("t")}), s.w)) AS pred
 FROM student_test t, steps s WHERE s.k = 100
 GROUP BY t.student_id, t.dalc
 """, "1e-4", group="f")
 
-ENSEMBLE_TEST_METRICS_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
+ENSEMBLE_TEST_METRICS_SQL = descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
 SELECT CAST(count(*) AS BIGINT) AS n, pow(sum(pow("true" - pred, 2)), 0.25) AS root_l2,
        sqrt(sum(pow("true" - pred, 2)) / count(*)) AS rmse
 FROM (
@@ -671,7 +671,7 @@ FROM (
 )
 """, "1e-4", group="f")
 
-PREDICTIONS_CSV_ROUNDTRIP_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
+PREDICTIONS_CSV_ROUNDTRIP_SQL = descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, f"""
 SELECT CAST(row_number() OVER (ORDER BY student_id) AS INTEGER) AS line, "true", pred FROM (
     SELECT t.student_id, CAST(t.dalc AS DOUBLE) AS true,
            avg(list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), {_answers("t")}), s.w)) AS pred
@@ -680,14 +680,14 @@ SELECT CAST(row_number() OVER (ORDER BY student_id) AS INTEGER) AS line, "true",
 )
 """, "1e-4", group="f")
 
-ESTIMATOR_FIT_POINTS_SQL = _descent_sql(
+ESTIMATOR_FIT_POINTS_SQL = descent_sql(
     "SELECT features AS v, label AS y FROM labelled_points", 3, 301, 1.0,
     "SELECT w[1] AS intercept, w[2:] AS coefficients FROM steps WHERE k = 301", "1.0")
 
-ESTIMATOR_FIT_STUDENTS_SQL = _descent_sql(
+ESTIMATOR_FIT_STUDENTS_SQL = descent_sql(
     _STUDENT_ROWS, 17, 101, 1.0, "SELECT w[1] AS intercept, w[2:] AS coefficients FROM steps WHERE k = 101", "1e-3")
 
-EMBEDDING_LABEL_REGRESSION_SQL = _descent_sql(
+EMBEDDING_LABEL_REGRESSION_SQL = descent_sql(
     """SELECT CAST(embedding AS DOUBLE[]) AS v, CAST(label AS DOUBLE) AS y FROM embeddings
        WHERE label IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = 64
          AND len(list_filter(embedding, lambda e: e IS NULL)) = 0""",
@@ -707,7 +707,7 @@ SELECT v, y, CAST(floor((row_number() OVER (ORDER BY row_id) - 1) / (count(*) OV
 FROM ({_ORDERS_SAMPLES})
 """
 
-ORDERS_SAMPLES_CV_LOSSES_SQL = _descent_sql(
+ORDERS_SAMPLES_CV_LOSSES_SQL = descent_sql(
     f"SELECT v, y, fold, f FROM ({_ORDERS_POSITIONED}), (SELECT unnest(range(0, 7)) AS f) "
     "WHERE fold < 7 AND fold <> f",
     3, 100, 2.0, f"""
@@ -721,13 +721,13 @@ FROM steps s JOIN valid a ON a.fold = s.grp WHERE s.k = 100
 GROUP BY s.grp
 """, "0.25", group="f")
 
-MODEL_SAVE_LOAD_SQL = _descent_sql(
+MODEL_SAVE_LOAD_SQL = descent_sql(
     "SELECT features AS v, label AS y FROM labelled_points", 3, 301, 1.0, """
 SELECT p.point_id, list_dot_product(list_prepend(CAST(1.0 AS DOUBLE), p.features), s.w) AS prediction
 FROM labelled_points p, steps s WHERE s.k = 301
 """, "1.0")
 
-STUDENT_CV_LOSS_LOG_SQL = _descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, _VALID + """
+STUDENT_CV_LOSS_LOG_SQL = descent_sql(_STUDENT_FOLDED, 17, 100, 2.0, _VALID + """
 SELECT CAST(s.grp AS INTEGER) AS fold, CAST(s.k - 1 AS INTEGER) AS epoch, 'train' AS kind,
        pow(sum(pow(x.y - list_dot_product(x.v, s.w), 2)), 0.25) AS root_l2,
        sqrt(sum(pow(x.y - list_dot_product(x.v, s.w), 2)) / count(*)) AS rmse

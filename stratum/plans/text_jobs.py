@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions.text import distinct_tokens
 from stratum.operators import sketches
 from stratum.operators import text as T
-from stratum.session import materialize, read_table
+from stratum.session import read_table
 
 VOCABULARY_SIZE = 100
 MATRIX_SIZE = 20
@@ -47,11 +47,22 @@ def review_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABUL
 
 
 def _weights(docs: DataFrame, key: str, text: str, n_top: int) -> DataFrame:
-    # The term-frequency table feeds both the vocabulary and the weighting
-    # join; materialising it tokenises the text once.
-    tf = materialize(T.term_frequencies(docs, key, text))
-    vocab = T.vocabulary(T.document_frequencies(tf, key), n_top)
-    return T.tf_idf(tf, vocab, key)
+    # Both looks at the texts read the same shuffled documents.
+    vocab = T.vocabulary(T.text_frequencies(docs, text), n_top)
+    return T.tf_idf(T.vocabulary_frequencies(docs, key, text, vocab), vocab, key)
+
+
+def term_named_matrix(rows: DataFrame, key: str, text: str, n_top: int, dedupe: bool = True) -> DataFrame:
+    """Dense document-by-term matrix with one column ``t_<term>`` per top term, most
+    frequent first, zeros filled in, rows in key order.
+
+    The bounded vocabulary is collected to name the columns.
+    """
+    top = T.vocabulary(T.text_frequencies(T.documents(rows, key, text, dedupe), text), n_top).orderBy("rank").collect()
+    terms = [r["term"] for r in top]
+    vocab = rows.sparkSession.createDataFrame(top, "term string, doc_freq bigint, rank int")
+    docs = T.documents(T.keep_terms(rows.select(key, text), text, terms), key, text, dedupe)
+    return T.term_matrix(T.tf_idf(T.vocabulary_frequencies(docs, key, text, vocab), vocab, key), terms, key).orderBy(key)
 
 
 def review_tf_idf_long(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE) -> DataFrame:
@@ -70,11 +81,7 @@ def review_tf_idf_rank_matrix(spark: SparkSession, tables_dir: str, n_top: int =
 def review_tf_idf_term_matrix(spark: SparkSession, tables_dir: str, n_top: int = MATRIX_SIZE) -> DataFrame:
     """Dense review-by-term matrix with one column ``t_<term>`` per top term,
     most frequent term first, zeros filled in, rows in review order."""
-    docs = review_documents(spark, tables_dir)
-    tf = materialize(T.term_frequencies(docs, "review_id", "review"))
-    vocab = T.vocabulary(T.document_frequencies(tf, "review_id"), n_top)
-    terms = [r["term"] for r in vocab.orderBy("rank").collect()]
-    return T.term_matrix(T.tf_idf(tf, vocab, "review_id"), terms, "review_id").orderBy("review_id")
+    return term_named_matrix(read_table(spark, tables_dir, "reviews"), "review_id", "review", n_top)
 
 
 def documents_tf_idf_long(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE) -> DataFrame:

@@ -8,15 +8,19 @@ read in parallel, one file per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.session import materialize, new_work_path
+
 RFC4180 = {"quote": '"', "escape": '"'}
+#: Blocks of files joined by broadcast at most (about 200 bytes each).
+BROADCAST_BLOCKS = 100_000
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, quote_all: bool = False) -> str:
-    """Write ``df`` with a header line; ``single_file`` keeps the row order in one file.
+def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> str:
+    """Write ``df`` with a header line, one file per task.
 
     Fields holding a comma, quote or line break are always quoted.  Spark's
     writer does not quote a value only because of leading or trailing
@@ -24,9 +28,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, quote_all: bo
     that trim unquoted values; empty strings and nulls then both read back
     as null.
     """
-    out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("errorifexists")
+        df.write.mode("errorifexists")
         .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                  quoteAll=quote_all, **RFC4180)
         .csv(path)
@@ -61,8 +64,8 @@ def read_csv_typed(spark: SparkSession, path: str, types: dict[str, T.DataType])
     return read_csv(spark, path, schema)
 
 
-def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All-numeric CSV into ``(features array<double>, label double)``.
+def read_labelled_csv(spark: SparkSession, path: str, line: str | None = None) -> DataFrame:
+    """All-numeric CSV into ``(features array<double>, label double)``, after the row number ``line`` if named.
 
     The header names the columns; every value is read as a double with an
     explicit schema, the last column is the label.  A non-numeric value
@@ -75,18 +78,39 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     df = read_csv(spark, path, schema, multi_line=False, mode="FAILFAST")
     missing = F.lit(False)
     for n in names:
-        missing = missing | F.col(n).isNull()
+        missing = missing | F.col(f"`{n}`").isNull()
     guard = F.when(missing, F.raise_error(F.lit("missing value in labelled CSV")))
-    return df.select(
-        F.coalesce(guard.cast("array<double>"), F.array(*[F.col(n) for n in names[:-1]])).alias("features"),
-        F.coalesce(guard.cast("double"), F.col(names[-1])).alias("label"),
-    )
-
-
-def with_line_numbers(df: DataFrame, column: str = "line") -> DataFrame:
-    """Number rows 1, 2, ... in the order a single-file read returns them."""
-    from stratum.operators.positions import with_positions
-
-    ordered = df.withColumn("_order", F.monotonically_increasing_id())
-    numbered, _ = with_positions(ordered, "_order", "_pos")
-    return numbered.withColumn(column, (F.col("_pos") + 1).cast("int")).drop("_order", "_pos")
+    row = [
+        F.coalesce(guard.cast("array<double>"), F.array(*[F.col(f"`{n}`") for n in names[:-1]])).alias("features"),
+        F.coalesce(guard.cast("double"), F.col(f"`{names[-1]}`")).alias("label"),
+    ]
+    return with_line_numbers(df, row, line) if line else df.select(*row)
+
+
+def with_line_numbers(scan: DataFrame, values: list[Column | str], column: str = "line") -> DataFrame:
+    """``values`` of a file scan, after the rows' numbers 1, 2, ... in the order of the file.
+
+    ``scan`` is what :func:`read_csv` returns for values without line breaks.
+    Large files are read in blocks by many tasks, in no particular order, so a
+    row is numbered by its place within its block plus the rows of all blocks
+    before it.  Several files count on in the order of their part numbers, else
+    of their names.  The rows are stored once, so that a block read again after
+    a failure cannot change numbers already given.
+    """
+    spark = scan.sparkSession
+    marked = scan.select(
+        *values, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"))
+    path = new_work_path(spark, "numbered-rows")
+    marked.write.parquet(path)
+    rows = spark.read.schema(marked.schema).parquet(path)
+    # One row per block of a file.
+    part = F.regexp_extract("_file", r"/part-(\d+)[^/]*$", 1).try_cast("int")
+    before = Window.orderBy(part, "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first"))
+    blocks = materialize(blocks.select(
+        "_file", "_block", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    few = blocks.count() <= BROADCAST_BLOCKS
+    numbered = rows.join(F.broadcast(blocks) if few else blocks, ["_file", "_block"])
+    return numbered.withColumn("_id", F.col("_id") + F.col("_shift")).select(
+        F.col("_id").alias(column), *(f"`{c}`" for c in marked.columns[:len(values)]))

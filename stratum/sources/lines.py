@@ -46,6 +46,19 @@ def field_offset_from_right(header: Column, field: str) -> Column:
     return (F.size(parts) - F.array_position(parts, F.lit(field)) + 1).cast("int")
 
 
+def field_from_right(text: Column, k: Column, field: str) -> Column:
+    """The integer in the ``k``-th field from the right of a comma split that ignores quotes.
+
+    Null if there are ``k`` fields or fewer, or the field is empty; a field
+    that is not a base-10 integer fails the job.
+    """
+    parts = F.split(text, ",", -1)
+    raw = F.when((k > 0) & (F.size(parts) > k), F.element_at(parts, -k))
+    return F.when(raw.isNull() | (raw == ""), F.lit(None).cast("bigint")).when(
+        raw.rlike(INTEGER_PATTERN), raw.cast("bigint")
+    ).otherwise(F.raise_error(F.concat(F.lit(f"{field} is not an integer: "), raw)).cast("bigint"))
+
+
 def ragged_values(lines: DataFrame, field: str = "price") -> DataFrame:
     """``(line_id, chunk_id, value)`` for every line; ``value`` is set where the line contributes.
 
@@ -59,16 +72,7 @@ def ragged_values(lines: DataFrame, field: str = "price") -> DataFrame:
     headers = chunk_headers(lines).withColumn("_k", field_offset_from_right(F.col("header"), field))
     text = strip_cr(F.col("line"))
     joined = lines.join(headers, "chunk_id", "inner")
-    parts = F.split(text, ",", -1)
-    k = F.col("_k")
-    raw = F.when(
-        (text != F.col("header")) & k.isNotNull() & (k > 0) & (F.size(parts) > k),
-        F.element_at(parts, -k),
-    )
-    raw = F.when(raw != "", raw)
-    value = F.when(raw.isNull(), F.lit(None).cast("bigint")).when(
-        raw.rlike(INTEGER_PATTERN), raw.cast("bigint")
-    ).otherwise(F.raise_error(F.concat(F.lit(f"{field} is not an integer: "), raw)).cast("bigint"))
+    value = field_from_right(F.when(text != F.col("header"), text), F.col("_k"), field)
     return joined.select("line_id", "chunk_id", value.alias("value"))
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from stratum.plans import csv_jobs as C
+from stratum.plans import rating_jobs as P
 from stratum.plans import regression_jobs as R
 from stratum.plans import stats_jobs as S
 from stratum.plans import tag_jobs as G
@@ -33,6 +34,7 @@ CASES = [
     (G.top_artists_in_top_tags, G.TOP_ARTISTS_IN_TOP_TAGS_SQL, True),
     (G.most_tagged_artists, G.MOST_TAGGED_ARTISTS_SQL, True),
     (G.top_tags_per_country, G.TOP_TAGS_PER_COUNTRY_SQL, False),
+    (G.related_tags, G.RELATED_TAGS_SQL, False),
     (G.artist_tags_exploded, G.ARTIST_TAGS_EXPLODED_SQL, False),
     (C.ragged_price_values, C.RAGGED_PRICE_VALUES_SQL, False),
     (C.price_partials_by_chunk, C.PRICE_PARTIALS_BY_CHUNK_SQL, False),
@@ -59,6 +61,7 @@ CASES = [
     (R.estimator_fit_students, R.ESTIMATOR_FIT_STUDENTS_SQL, False),
     (R.embedding_label_regression, R.EMBEDDING_LABEL_REGRESSION_SQL, False),
     (R.model_save_load, R.MODEL_SAVE_LOAD_SQL, False),
+    (P.review_rating_prediction, P.REVIEW_RATING_PREDICTION_SQL, False),
     (C.review_csv_scan, C.REVIEW_CSV_SCAN_SQL, False),
     (R.student_cv_loss_log, R.STUDENT_CV_LOSS_LOG_SQL, False),
 ]

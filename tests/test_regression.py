@@ -115,20 +115,38 @@ def test_folds_drop_remainder_and_survive_repartitioning(spark):
         positions.assign_folds(spark.range(0, 1).withColumnRenamed("id", "key"), "key", 2)
 
 
-def test_positions_refuse_repeated_or_null_keys(spark):
-    dup = spark.range(0, 100).select((F.col("id") % 99).alias("key"))  # key 0 appears twice
+def test_folds_refuse_null_keys_and_equal_keys_at_a_boundary(spark):
+    keys = spark.range(0, 100).select((F.col("id") % 99).alias("key"))  # key 0 appears twice
+    folded, _, _ = positions.assign_folds(keys, "key", 2)
+    assert sorted((r["fold"], r["n"]) for r in folded.groupBy("fold").agg(F.count("*").alias("n")).collect()) == [(0, 50), (1, 50)]
     with pytest.raises(ValueError):
-        positions.with_positions(dup, "key")
-    nulls = spark.createDataFrame([(1,), (None,), (3,)], "key bigint")
+        positions.assign_folds(keys, "key", 100)
     with pytest.raises(ValueError):
-        positions.with_positions(nulls, "key")
+        positions.assign_folds(spark.createDataFrame([(1,), (None,), (3,)], "key bigint"), "key", 2)
+    with pytest.raises(TypeError):
+        positions.assign_folds(spark.createDataFrame([("a",), ("b",)], "key string"), "key", 2)
+
+
+@pytest.mark.parametrize("spread", [1, 7919, 2**44])
+def test_folds_follow_key_order_whatever_the_range_of_keys(spark, spread):
+    keys = spark.range(0, 5003).select(((F.col("id") * 7919 % 5003 - 2500) * F.lit(spread)).alias("key")).repartition(7)
+    folded, n, size = positions.assign_folds(keys, "key", 7)
+    got = sorted((r["key"], r["fold"]) for r in folded.collect())
+    assert (n, size) == (5003, 714)
+    assert got == [((i - 2500) * spread, i // 714) for i in range(714 * 7)]
+
+
+def test_folds_by_time(spark):
+    days = spark.range(0, 10).select(F.date_add(F.lit("2024-02-25").cast("date"), F.col("id").cast("int")).alias("day"))
+    for kind in ("date", "timestamp"):
+        folded, _, _ = positions.assign_folds(days.select(F.col("day").cast(kind)), "day", 3)
+        assert [r["fold"] for r in folded.orderBy("day").collect()] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
 
 
-def test_positions_are_dense_in_key_order(spark):
-    keys = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("key")).repartition(7)
-    positioned, n = positions.with_positions(keys, "key", "p", partitions=6)
-    got = sorted((r["key"], r["p"]) for r in positioned.collect())
-    assert n == 5000 and [p for _, p in got] == list(range(5000))
+def test_folds_neither_sort_nor_shuffle_rows(spark, sf001):
+    folded, _, _ = positions.assign_folds(R.students(spark, sf001, "student_train"), "student_id", 3)
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan and "FileScan parquet" in plan
 
 
 def test_estimator_recovers_planted_weights(spark):
