@@ -20,10 +20,14 @@ def clean_text(text: Column, delete_pattern: str = DELETE_PATTERN) -> Column:
     return F.regexp_replace(F.lower(text), delete_pattern, "")
 
 
+def words(cleaned: Column) -> Column:
+    """Array of terms of a text that :func:`clean_text` has cleaned already."""
+    return F.filter(F.split(cleaned, " ", -1), lambda t: t != F.lit(""))
+
+
 def tokens(text: Column, delete_pattern: str = DELETE_PATTERN) -> Column:
     """Array of terms in text order; null text gives null (no rows once exploded)."""
-    pieces = F.split(clean_text(text, delete_pattern), " ", -1)
-    return F.filter(pieces, lambda t: t != F.lit(""))
+    return words(clean_text(text, delete_pattern))
 
 
 def distinct_tokens(text: Column, delete_pattern: str = DELETE_PATTERN) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.text import DELETE_PATTERN, distinct_tokens, tokens as token_array
+from stratum.functions.text import DELETE_PATTERN, clean_text, tokens as token_array, words
 from stratum.session import new_work_path
 
 
@@ -31,7 +31,12 @@ def documents(df: DataFrame, key: str, text: str, dedupe: bool = True) -> DataFr
     many copies of one document arrive, each task ships it once.
     """
     docs = df.select(key, text)
-    return docs.dropDuplicates([key]) if dedupe else docs
+    return docs.dropDuplicates([key]) if dedupe else docs.repartition(key)
+
+
+def clean_documents(df: DataFrame, key: str, text: str, dedupe: bool = True) -> DataFrame:
+    """:func:`documents` with texts cleaned before the shuffle, for work that looks at them more than once."""
+    return documents(df.select(key, clean_text(F.col(text)).alias(text)), key, text, dedupe)
 
 
 def with_document_ids(df: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -67,22 +72,17 @@ def document_frequencies(tf: DataFrame, key: str) -> DataFrame:
     return tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
-def text_frequencies(docs: DataFrame, text: str) -> DataFrame:
-    """``(term, doc_freq)`` straight from the texts, one row of ``docs`` being one document."""
-    return docs.select(F.explode(distinct_tokens(F.col(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
-
-
-def vocabulary_frequencies(docs: DataFrame, key: str, text: str, vocab: DataFrame) -> DataFrame:
-    """:func:`term_frequencies` of the vocabulary's terms; all others are dropped before anything is counted."""
-    terms = docs.select(key, F.explode(token_array(F.col(text))).alias("term"))
-    return terms.join(F.broadcast(vocab.select("term")), "term", "left_semi").groupBy(key, "term").agg(
-        F.count(F.lit(1)).alias("term_freq"))
+def text_frequencies(cleaned: DataFrame, text: str) -> DataFrame:
+    """``(term, doc_freq)`` straight from cleaned texts, one row being one document."""
+    terms = cleaned.select(F.explode(F.array_distinct(words(F.col(text)))).alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
-def keep_terms(df: DataFrame, text: str, terms: list[str]) -> DataFrame:
-    """``df`` with each text cut down to its occurrences of a few known terms, so that little is left to shuffle."""
-    kept = F.filter(token_array(F.col(text)), lambda t: t.isin(terms))
-    return df.withColumn(text, F.array_join(kept, " "))
+def vocabulary_weights(cleaned: DataFrame, key: str, text: str, vocab: DataFrame, digits: int = 7) -> DataFrame:
+    """:func:`tf_idf` straight from cleaned texts: terms outside the vocabulary are dropped before anything is counted."""
+    terms = cleaned.select(key, F.explode(F.split(F.col(text), " ", -1)).alias("term"))
+    counts = terms.join(F.broadcast(vocab), "term").groupBy(key, "term", "doc_freq", "rank").agg(F.count(F.lit(1)).alias("_tf"))
+    return counts.select(key, "term", F.round(F.col("_tf") / F.col("doc_freq"), digits).alias("tf_idf"), "rank")
 
 
 def vocabulary(doc_freq: DataFrame, n_top: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.functions.text import clean_text
 from stratum.operators import moments as M
 from stratum.operators import text as X
 from stratum.plans.regression_jobs import STUDENT_KEY, cv_ensemble, student_features, student_rows
@@ -198,10 +199,9 @@ def keyless_csv_tf_idf_matrix(spark: SparkSession, csv_path: str, n_top: int = M
 
     Columns are ``w01``, ``w02``, ... for the terms by rank.
     """
-    docs = X.with_document_ids(C.read_csv_typed(spark, csv_path, {}).select(text))
+    docs = X.with_document_ids(C.read_csv_typed(spark, csv_path, {}).select(clean_text(F.col(text)).alias(text)))
     vocab = X.vocabulary(X.text_frequencies(docs, text), n_top)
-    weights = X.tf_idf(X.vocabulary_frequencies(docs, "doc_id", text, vocab), vocab, "doc_id")
-    return X.rank_matrix(weights, "doc_id", n_top).drop("doc_id")
+    return X.rank_matrix(X.vocabulary_weights(docs, "doc_id", text, vocab), "doc_id", n_top).drop("doc_id")
 
 
 # Reference SQL (DuckDB).

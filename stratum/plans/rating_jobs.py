@@ -9,36 +9,36 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions.text import clean_text
 from stratum.ml.estimator import GDRegression, GDRegressionModel
 from stratum.operators import text as T
 from stratum.plans.regression_jobs import descent_sql
 from stratum.plans.text_jobs import MATRIX_SIZE
-from stratum.session import new_work_path, read_table
+from stratum.session import materialize, new_work_path, read_table
 
 NEW_SINCE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
-def _with_features(reviews: DataFrame, terms: list[str], keep: list[str]) -> DataFrame:
-    """Distinct reviews with ``features``: per term 1 if the review has it, else 0.
+def _with_features(reviews: DataFrame, terms: list[str]) -> DataFrame:
+    """``(review_id, rating, features)`` of distinct reviews: per term 1 if the review has it, else 0.
 
     Texts are reduced to their features before copies of a review are dropped,
     so no text is shuffled.
     """
-    words = F.split(F.coalesce("review", F.lit("")), " ")
-    has: list[Column] = [F.array_contains("_words", t).cast("tinyint") for t in terms]
-    marked = T.keep_terms(reviews.select("review_id", *keep, "review"), "review", terms).withColumn("_words", words)
-    rows = marked.select("review_id", *keep, F.array(*has).alias("features")).dropDuplicates(["review_id"])
-    return rows.withColumn("features", F.col("features").cast("array<double>"))
+    found = F.array_intersect(F.split(clean_text(F.coalesce("review", F.lit(""))), " "), F.lit(terms))
+    has = F.array(*[F.array_contains("_found", t).cast("double") for t in terms])
+    return reviews.select("review_id", "rating", found.alias("_found")).dropDuplicates(["review_id"]).select(
+        "review_id", "rating", has.alias("features"))
 
 
 def learn_ratings(reviews: DataFrame, folder: str, n_terms: int = MATRIX_SIZE, iters: int = 1000, rate: float = 0.1) -> None:
     """Fit ratings to the terms found in most ``reviews``; store vocabulary and model below ``folder``."""
-    vocab = T.vocabulary(T.text_frequencies(T.documents(reviews, "review_id", "review"), "review"), n_terms)
+    vocab = T.vocabulary(T.text_frequencies(T.clean_documents(reviews, "review_id", "review"), "review"), n_terms)
     vocab.write.parquet(f"{folder}/vocabulary")
-    rated = _with_features(reviews.where("rating is not null"), stored_terms(reviews.sparkSession, folder), ["rating"])
+    rated = materialize(_with_features(reviews.where("rating is not null"), stored_terms(reviews.sparkSession, folder)))
     model = GDRegression(labelCol="rating", iters=iters, learningRate=rate).fit(rated)
     model.write().save(f"{folder}/model")
 
@@ -51,7 +51,7 @@ def stored_terms(spark: SparkSession, folder: str) -> list[str]:
 def predict_ratings(reviews: DataFrame, folder: str) -> DataFrame:
     """``(review_id, rating, prediction)`` of every distinct review, from the stored vocabulary and model."""
     model = GDRegressionModel.load(f"{folder}/model")
-    rows = _with_features(reviews, stored_terms(reviews.sparkSession, folder), ["rating"])
+    rows = _with_features(reviews, stored_terms(reviews.sparkSession, folder))
     return model.transform(rows).select("review_id", "rating", "prediction")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions.text import distinct_tokens
 from stratum.operators import sketches
 from stratum.operators import text as T
-from stratum.session import read_table
+from stratum.session import materialize, read_table
 
 VOCABULARY_SIZE = 100
 MATRIX_SIZE = 20
@@ -47,34 +47,39 @@ def review_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABUL
 
 
 def _weights(docs: DataFrame, key: str, text: str, n_top: int) -> DataFrame:
-    # Both looks at the texts read the same shuffled documents.
+    # Both looks at the texts read the same shuffled, cleaned documents.
     vocab = T.vocabulary(T.text_frequencies(docs, text), n_top)
-    return T.tf_idf(T.vocabulary_frequencies(docs, key, text, vocab), vocab, key)
+    return T.vocabulary_weights(docs, key, text, vocab)
 
 
-def term_named_matrix(rows: DataFrame, key: str, text: str, n_top: int, dedupe: bool = True) -> DataFrame:
+def _clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.clean_documents(read_table(spark, tables_dir, "reviews"), "review_id", "review")
+
+
+def term_named_matrix(rows: DataFrame, key: str, text: str, n_top: int) -> DataFrame:
     """Dense document-by-term matrix with one column ``t_<term>`` per top term, most
     frequent first, zeros filled in, rows in key order.
 
-    The bounded vocabulary is collected to name the columns.
+    The bounded vocabulary is collected to name the columns; the cleaned texts
+    are kept for the second job.
     """
-    top = T.vocabulary(T.text_frequencies(T.documents(rows, key, text, dedupe), text), n_top).orderBy("rank").collect()
-    terms = [r["term"] for r in top]
+    docs = materialize(T.clean_documents(rows, key, text))
+    top = T.vocabulary(T.text_frequencies(docs, text), n_top).orderBy("rank").collect()
     vocab = rows.sparkSession.createDataFrame(top, "term string, doc_freq bigint, rank int")
-    docs = T.documents(T.keep_terms(rows.select(key, text), text, terms), key, text, dedupe)
-    return T.term_matrix(T.tf_idf(T.vocabulary_frequencies(docs, key, text, vocab), vocab, key), terms, key).orderBy(key)
+    weights = T.vocabulary_weights(docs, key, text, vocab)
+    return T.term_matrix(weights, [r["term"] for r in top], key).orderBy(key)
 
 
 def review_tf_idf_long(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE) -> DataFrame:
     """``term_freq / doc_freq`` (7 places) per review and vocabulary term."""
-    return _weights(review_documents(spark, tables_dir), "review_id", "review", n_top).select(
+    return _weights(_clean_reviews(spark, tables_dir), "review_id", "review", n_top).select(
         "review_id", "term", "tf_idf"
     )
 
 
 def review_tf_idf_rank_matrix(spark: SparkSession, tables_dir: str, n_top: int = MATRIX_SIZE) -> DataFrame:
     """Dense review-by-term matrix; column ``wNN`` is the term of rank NN."""
-    weights = _weights(review_documents(spark, tables_dir), "review_id", "review", n_top)
+    weights = _weights(_clean_reviews(spark, tables_dir), "review_id", "review", n_top)
     return T.rank_matrix(weights, "review_id", n_top).orderBy("review_id")
 
 
@@ -86,7 +91,7 @@ def review_tf_idf_term_matrix(spark: SparkSession, tables_dir: str, n_top: int =
 
 def documents_tf_idf_long(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE) -> DataFrame:
     """The same weighting over the shared multilingual document corpus."""
-    docs = T.documents(read_table(spark, tables_dir, "documents"), "doc_id", "text", dedupe=False)
+    docs = T.clean_documents(read_table(spark, tables_dir, "documents"), "doc_id", "text", dedupe=False)
     return _weights(docs, "doc_id", "text", n_top).select("doc_id", "term", "tf_idf")
 
 
