@@ -12,10 +12,11 @@ Partials merge with
     var   = sum(n * (var + (mean - m)^2)) / count
 
 over partials with ``n > 0``.  The merge output has the input's shape, so
-merges nest in any order.  The (already condensed) partials are
-repartitioned on the group key once; the grand mean is a window over that
-partitioning and the final sums a grouping on the same key, so the merge
-costs one shuffle of the partials.
+merges nest in any order, and :func:`merge_moments` makes use of that: the
+partials of a group are first merged in many shares, then the shares, so no
+task holds all partials of a group.  Within a merge the partials are
+repartitioned on the key once; the grand mean is a window over that
+partitioning and the final sums a grouping on the same key.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ALL = "__all__"
+_SHARE = "__share__"
+#: Shares in which the partials of a group are merged first.
+SHARES = 1024
 
 
 def moment_aggs(value: Column) -> list[Column]:
@@ -76,11 +80,8 @@ def merge_means(partials: DataFrame, by: list[str] | None = None,
     return out.select(*by, "mean", "count")
 
 
-def merge_moments(partials: DataFrame, by: list[str] | None = None,
-                  mean: str = "mean", var: str = "var", count: str = "count") -> DataFrame:
-    """Centred merge of ``(mean, var, count)`` partials into one row per group."""
-    by = by or []
-    p, keys = _keyed(partials.select(*by, mean, var, count), by)
+def _merge_once(p: DataFrame, keys: list[str], mean: str, var: str, count: str) -> DataFrame:
+    """One row per distinct ``keys``; all partials with the same keys meet in one task."""
     p = p.repartition(*keys)
     live = F.col(count) > 0
     # The group's total count and weighted sum ride along as window columns
@@ -92,11 +93,23 @@ def merge_moments(partials: DataFrame, by: list[str] | None = None,
     m = F.try_divide(F.sum(F.when(live, F.col(count) * F.col(mean))).over(w), n)
     p = p.withColumn("_n", n).withColumn("_m", m)
     spread = F.when(live, F.col(count) * (F.col(var) + F.pow(F.col(mean) - F.col("_m"), 2)))
-    merged = p.groupBy(*keys).agg(
+    return p.groupBy(*keys).agg(
         F.first("_m").alias("mean"),
         F.try_divide(F.sum(spread), F.first("_n")).alias("var"),
         F.coalesce(F.first("_n"), F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def merge_moments(partials: DataFrame, by: list[str] | None = None,
+                  mean: str = "mean", var: str = "var", count: str = "count") -> DataFrame:
+    """Centred merge of ``(mean, var, count)`` partials into one row per group.
+
+    Shares of a group are dealt by a hash of the whole rows of ``partials``.
+    """
+    by = by or []
+    share = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in partials.columns)), F.lit(SHARES))
+    p, keys = _keyed(partials.select(*by, mean, var, count, share.alias(_SHARE)), by)
+    merged = _merge_once(_merge_once(p, [*keys, _SHARE], mean, var, count), keys, "mean", "var", "count")
     if not by:
         # An empty input still gives one row: null, null, 0.
         one = partials.sparkSession.range(1).select(F.lit(0).alias(_ALL))

@@ -9,6 +9,7 @@ residuals.  Only weight vectors and per-fold sums reach the driver.
 from __future__ import annotations
 
 import logging
+from itertools import islice
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from stratum.ml import descent
 from stratum.ml.estimator import GDRegression, GDRegressionModel, model_from_weights
 from stratum.operators import positions
-from stratum.session import read_table
+from stratum.session import new_work_path, read_table
 
 log = logging.getLogger("stratum.regression")
 
 STUDENT_KEY = "student_id"
 STUDENT_LABEL = "dalc"
-MAX_STORED_MODELS = 10_000
+#: Stored models joined by broadcast at most (a few hundred bytes each).
+BROADCAST_MODELS = 100_000
+#: SQL functions called by one statement.
+FUNCTIONS_AT_ONCE = 200
 
 
 # ----------------------------------------------------------------- inputs
@@ -73,18 +77,10 @@ def student_width(spark: SparkSession, tables_dir: str, table: str = "student_tr
     return len(student_features(read_table(spark, tables_dir, table)))
 
 
-def stored_models(spark: SparkSession, tables_dir: str, width: int) -> list[GDRegressionModel]:
-    """Stored models with exactly ``width`` coefficients (a small, bounded table)."""
-    rows = (
-        read_table(spark, tables_dir, "saved_models")
-        .where(F.size("coefficients") == width)
-        .select("model_uid", "intercept", "coefficients")
-        .limit(MAX_STORED_MODELS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_STORED_MODELS:
-        raise ValueError(f"more than {MAX_STORED_MODELS} stored models; score them in slices")
-    return [model_from_weights(r["model_uid"], r["intercept"], list(r["coefficients"])) for r in rows]
+def stored_models(spark: SparkSession, tables_dir: str, width: int) -> DataFrame:
+    """``(model_uid, w)`` of the stored models with exactly ``width`` coefficients, the intercept first (0 if missing)."""
+    return read_table(spark, tables_dir, "saved_models").where(F.size("coefficients") == width).select(
+        "model_uid", F.concat(F.array(F.coalesce("intercept", F.lit(0.0))), "coefficients").alias("w"))
 
 
 # ----------------------------------------------------------------- helpers
@@ -335,58 +331,62 @@ def embedding_label_regression(spark: SparkSession, tables_dir: str, width: int
     return _weights_row(spark, model)
 
 
-def score_with_models(df: DataFrame, x: Column, models: list[GDRegressionModel], keep: list[str]) -> DataFrame:
+def score_with_models(df: DataFrame, x: Column, width: int, models: DataFrame, keep: list[str]) -> DataFrame:
     """One row per (model, input row): ``model_uid, *keep, prediction``.
 
-    The (bounded) model list becomes an array of per-model predictions that
-    is exploded, so the input is scanned once whatever the number of models.
+    Both sides are tables: the input is scanned once, and neither the plan nor
+    the Spark driver's memory grows with the number of models.
     """
-    per_model = F.array(*[
-        F.struct(F.lit(m.uid).alias("model_uid"), m.predict_column(x).alias("prediction")) for m in models
-    ])
-    out = df.select(*keep, F.explode(per_model).alias("_m"))
-    return out.select("_m.model_uid", *keep, "_m.prediction")
+    few = models.limit(BROADCAST_MODELS + 1).count() <= BROADCAST_MODELS
+    pairs = df.select(*keep, x.alias("_x")).crossJoin(F.broadcast(models) if few else models)
+    prediction = sum((F.col("w")[i + 1] * F.col("_x")[i] for i in range(width)), F.col("w")[0])
+    return pairs.select("model_uid", *keep, prediction.alias("prediction"))
 
 
 def model_transform(spark: SparkSession, tables_dir: str, width: int = 17) -> DataFrame:
     """Test students scored by every stored model of the right width."""
-    models = stored_models(spark, tables_dir, width)
     test = students(spark, tables_dir, "student_test")
-    if not models:
-        return spark.createDataFrame([], "model_uid string, student_id bigint, prediction double")
-    return score_with_models(test, F.col("x"), models, [STUDENT_KEY])
+    return score_with_models(test, F.col("x"), width, stored_models(spark, tables_dir, width), [STUDENT_KEY])
 
 
-def model_sql_scoring(spark: SparkSession, tables_dir: str, width: int = 17) -> DataFrame:
-    """Each stored model registered as a SQL function; students scored by SQL text.
-
-    The SQL calls every model's function in one pass over the students and
-    explodes the per-model results, so the table is read once.
-    """
-    models = stored_models(spark, tables_dir, width)
-    if not models:
-        return spark.createDataFrame([], "model_uid string, student_id bigint, prediction double")
-    test = read_table(spark, tables_dir, "student_test")
-    test.createOrReplaceTempView("student_test")
-    answers = "array(" + ", ".join(f"CAST({c} AS DOUBLE)" for c in student_features(test)) + ")"
+def _score_by_functions(spark: SparkSession, models: list[GDRegressionModel], table: str, answers: str) -> DataFrame:
+    """Students scored by SQL text that calls every model's function in one pass over them."""
     calls, structs = [], []
     for j, m in enumerate(models):
-        fn = m.register_sql_function(spark)
+        calls.append(f"{m.register_sql_function(spark)}(x) AS p{j}")
         uid = m.uid.replace("\\", "\\\\").replace("'", "\\'")
-        calls.append(f"{fn}(x) AS p{j}")
         structs.append(f"named_struct('model_uid', '{uid}', 'prediction', p{j})")
     return spark.sql(f"""
         SELECT s.m.model_uid AS model_uid, s.student_id, s.m.prediction AS prediction
         FROM (SELECT student_id, explode(array({", ".join(structs)})) AS m
               FROM (SELECT student_id, {", ".join(calls)}
-                    FROM (SELECT student_id, {answers} AS x FROM student_test))) s
+                    FROM (SELECT student_id, {answers} AS x FROM {table}))) s
     """)
 
 
+def model_sql_scoring(spark: SparkSession, tables_dir: str, width: int = 17, at_once: int = FUNCTIONS_AT_ONCE) -> DataFrame:
+    """Each stored model registered as a SQL function; students scored by SQL text.
+
+    A statement calls a bounded number of functions.  If there are more models,
+    the scores of each such slice are added to a stored table.
+    """
+    test = read_table(spark, tables_dir, "student_test")
+    test.createOrReplaceTempView("student_test")
+    answers = "array(" + ", ".join(f"CAST({c} AS DOUBLE)" for c in student_features(test)) + ")"
+    models = (model_from_weights(r["model_uid"], r["w"][0], list(r["w"][1:])) for r in stored_models(spark, tables_dir, width).toLocalIterator())
+    part, path = list(islice(models, at_once)), None
+    while following := list(islice(models, at_once)):
+        path = path or new_work_path(spark, "scores")
+        _score_by_functions(spark, part, "student_test", answers).write.mode("append").parquet(path)
+        part = following
+    if not part:
+        return spark.createDataFrame([], "model_uid string, student_id bigint, prediction double")
+    last = _score_by_functions(spark, part, "student_test", answers)
+    return spark.read.parquet(path).unionByName(last) if path else last
+
+
 def model_save_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Save the estimator and fitted model, load both, score the points with the loaded model."""
-    from stratum.session import new_work_path
-
     points = labelled_points(spark, tables_dir)
     est = GDRegression(iters=300, learningRate=1.0)
     model = est.fit(points)
@@ -441,28 +441,40 @@ def estimator_params_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- stored models on points
 
+def _dot(weights: np.ndarray, w: Column) -> Column:
+    return sum((F.lit(float(v)) * w[i] for i, v in enumerate(weights)), F.lit(0.0))
+
+
 def mean_gradient(spark: SparkSession, tables_dir: str, width: int = 3) -> DataFrame:
-    """Mean squared-error gradient ``(1/n) sum (b + c.x - y)(1, x)`` at each stored model."""
-    models = stored_models(spark, tables_dir, width)
-    points = labelled_points(spark, tables_dir)
-    x, y = F.col("features"), F.col("label")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for j, m in enumerate(models):
-        aggs += [s.alias(f"g{j}_{i}") for i, s in enumerate(descent.gradient_sums(x, y, m.weights()))]
-    row = points.agg(*aggs).first()
-    n = row["n"]
-    out = [(m.uid, [row[f"g{j}_{i}"] / n for i in range(width + 1)]) for j, m in enumerate(models)]
-    return spark.createDataFrame(out, "model_uid string, gradient array<double>")
+    """Mean squared-error gradient ``(1/n) sum (b + c.x - y)(1, x)`` at each stored model.
+
+    The points are scanned once for their moments, from which every model's
+    gradient follows in the table of models.
+    """
+    m = descent.moments(labelled_points(spark, tables_dir), F.col("features"), F.col("label"), width)[None]
+    gradient = F.array(*[_dot(m.gram[i] / m.n, F.col("w")) - F.lit(float(m.xty[i] / m.n)) for i in range(width + 1)])
+    return stored_models(spark, tables_dir, width).select("model_uid", gradient.alias("gradient"))
 
 
 def residual_loss(spark: SparkSession, tables_dir: str, width: int = 3) -> DataFrame:
-    """Root L2 loss and RMSE of every stored model on the regression points."""
-    models = stored_models(spark, tables_dir, width)
-    points = labelled_points(spark, tables_dir).select(F.col("features").alias("x"), F.col("label").alias("y"))
-    n = points.count()
-    sse = _sse(points, {m.uid: m.weights() for m in models})
-    rows = [(m.uid, n, *descent.losses(sse[m.uid], n)) for m in models]
-    return spark.createDataFrame(rows, "model_uid string, n bigint, root_l2 double, rmse double")
+    """Root L2 loss and RMSE of every stored model on the regression points.
+
+    Two scans serve any number of models: one for the moments, which give the
+    best fit, one for the real residuals of that fit.  A model's squared
+    residuals are those of the best fit plus what its distance from it adds;
+    as nothing large cancels, this is exact for good models too.
+    """
+    points = labelled_points(spark, tables_dir)
+    x, y = F.col("features"), F.col("label")
+    m = descent.moments(points, x, y, width)[None]
+    best = np.linalg.lstsq(m.gram, m.xty, rcond=None)[0]
+    error = descent.prediction(x, best) - y.cast("double")
+    least, *slope = points.agg(F.sum(error * error), *descent.gradient_sums(x, y, best)).first()
+    off = F.transform(F.arrays_zip(F.col("w").alias("w"), F.lit(best.tolist()).alias("b")), lambda p: p["w"] - p["b"])
+    rows = stored_models(spark, tables_dir, width).select("model_uid", off.alias("off"))
+    added = sum((F.col("off")[i] * (_dot(m.gram[i], F.col("off")) + F.lit(2 * float(slope[i]))) for i in range(width + 1)), F.lit(0.0))
+    sse = F.greatest(F.lit(float(least)) + added, F.lit(0.0))
+    return rows.select("model_uid", F.lit(m.n).cast("bigint").alias("n"), F.pow(sse, 0.25).alias("root_l2"), F.sqrt(sse / m.n).alias("rmse"))
 
 
 # ----------------------------------------------------------------- vector means

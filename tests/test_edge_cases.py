@@ -1,6 +1,7 @@
 """Hand-checked cases for tags, text and moments on small rows built here."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,18 @@ def test_merge_of_partials(spark):
     assert got["b"] == (None, None, 0)
 
 
+def test_partials_of_one_group_are_merged_in_shares(spark):
+    # A million partials of two values each, 1e9 + i and 1e9 + i + 2.
+    n = 1_000_000
+    partials = spark.range(n).select((F.col("id") % 100 + 1e9 + 1).alias("mean"), F.lit(1.0).alias("var"), F.lit(2).cast("long").alias("count"), "id")
+    merged = M.merge_moments(partials)
+    row = merged.first()
+    assert row["count"] == 2 * n and math.isclose(row["mean"], 1e9 + 50.5)
+    assert math.isclose(row["var"], 1 + (100**2 - 1) / 12, rel_tol=1e-9)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\([^)]*__share__#", plan)
+
+
 def test_variance_of_large_values(spark):
     df = spark.createDataFrame([(1e9 + 1,), (1e9 + 2,), (1e9 + 3,)], "x double")
     r = M.moments(df, "x").collect()[0]

@@ -136,6 +136,30 @@ def test_folds_follow_key_order_whatever_the_range_of_keys(spark, spread):
     assert got == [((i - 2500) * spread, i // 714) for i in range(714 * 7)]
 
 
+def test_losses_of_near_perfect_models_do_not_cancel(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    x = draw.random((400, 3)) + 1e4
+    w = np.array([2.0, 0.5, -1.0, 3.0])
+    y = w[0] + x @ w[1:] + draw.standard_normal(400) * 1e-3
+    spark.createDataFrame([(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))], "point_id long, features array<double>, label double"
+                          ).write.parquet(str(tmp_path / "labelled_points.parquet"))
+    models = [("true", 2.0, w[1:].tolist()), ("near", 2.0, [0.5, -1.0, 3.0 + 1e-6]), ("none", None, [0.0, 0.0, 0.0]), ("wide", 1.0, [1.0] * 4)]
+    spark.createDataFrame(models, "model_uid string, intercept double, coefficients array<double>").write.parquet(str(tmp_path / "saved_models.parquet"))
+    got = {r["model_uid"]: r for r in R.residual_loss(spark, str(tmp_path)).collect()}
+    assert set(got) == {"true", "near", "none"}
+    for uid, b, c in models[:3]:
+        sse = ((y - (b or 0.0) - x @ np.array(c)) ** 2).sum()
+        assert math.isclose(got[uid]["rmse"], math.sqrt(sse / 400), rel_tol=1e-5) and got[uid]["n"] == 400
+        assert math.isclose(got[uid]["root_l2"], sse**0.25, rel_tol=1e-5)
+
+
+def test_scoring_by_functions_in_slices_gives_the_same_scores(spark, sf001):
+    whole = {(r["model_uid"], r["student_id"]): r["prediction"] for r in R.model_transform(spark, sf001).collect()}
+    sliced = {(r["model_uid"], r["student_id"]): r["prediction"] for r in R.model_sql_scoring(spark, sf001, at_once=2).collect()}
+    assert len({uid for uid, _ in whole}) > 2 and set(sliced) == set(whole)
+    assert all(math.isclose(sliced[k], whole[k], rel_tol=1e-12) for k in whole)
+
+
 def test_folds_by_time(spark):
     days = spark.range(0, 10).select(F.date_add(F.lit("2024-02-25").cast("date"), F.col("id").cast("int")).alias("day"))
     for kind in ("date", "timestamp"):
