@@ -64,7 +64,8 @@ class WordEncoder:
 
     def _known_by_parts(self, word: str) -> tuple[str, ...]:
         """Smaller words with the same ids in a row: a final mark splits off, case folds."""
-        if len(word) > 1 and word[-1] in ".,!?;:" and word[-2].isalpha():
+        # The last letter decides as the tokenizer sees it: "İ" ends in a combining mark once lower-cased.
+        if len(word) > 1 and word[-1] in ".,!?;:" and unicodedata.normalize("NFC", word[-2]).lower()[-1].isalpha():
             return word[:-1], word[-1]
         if word.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word) and word.lower() != word:
             return (word.lower(),)
@@ -168,7 +169,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: ``id``, ``start`` (tokens before it), ``n_tokens`` and
     ``tokens`` (ids as packed little-endian 32-bit unsigned integers)."""
     parts = spark.read.parquet(f"{folder}/manifest")
-    return parts.repartition("file").mapInArrow(_read_parts, "id long, start long, n_tokens long, tokens binary")
+    # A fixed number of tasks: by the size of the manifest, Spark would read all files in one.
+    return parts.repartition(max(1, parts.count())).mapInArrow(_read_parts, "id long, start long, n_tokens long, tokens binary")
 
 
 def document_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

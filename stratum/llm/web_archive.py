@@ -202,7 +202,9 @@ def read_archives(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
     steps = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))
     ranges = archives.where("size > 0").select("path", "size", F.explode(steps).alias("start")).select(
         "path", "start", F.least("size", F.col("start") + range_bytes).alias("end"))
-    return ranges.repartition("path", "start").mapInArrow(
+    # A fixed number of tasks: by the size of this list, Spark would read all archives in one.
+    tasks = ranges.count()
+    return ranges.repartition(max(1, tasks), "path", "start").mapInArrow(
         _read_ranges, "path string, offset long, headers map<string,string>, payload binary")
 
 

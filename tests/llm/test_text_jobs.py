@@ -62,6 +62,18 @@ def test_token_files_round_trip(spark):
         start += r.n_tokens
 
 
+def test_words_are_encoded_as_the_library_encodes_whole_texts():
+    """Made-up texts of characters that change when composed or lower-cased, before signs above all."""
+    path, draw = tokenizer_path("word_bpe_49k.json"), random.Random(8)
+    library = Tokenizer.from_file(path)
+    signs = [chr(c) for c in range(32, 0x3000)] + list("İıſßΣςσ\u212b\u0308\u0307\u0f52'stre.,!?;: \n\t") * 60
+    texts = ["ANKARA BELEDİYESİ.", *("".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(20_000))]
+    with open(path, encoding="utf-8") as source:
+        encoder = WordEncoder(source.read(), None)
+    for text, packed in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(packed, encoder.dtype()).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_shards_only_lose_rows_to_the_new_one(spark):
     rows = spark.range(4000).selectExpr("id as doc_id", "'x' as shard").unionByName(spark.sql("select cast(null as bigint) doc_id, 'x' shard"))
     got = assign_shards(rows, "doc_id", EIGHT_SHARDS, NINE_SHARDS).toPandas()
