@@ -17,10 +17,12 @@ if each set has one of them; two elements more in one set are similar from 6 of
 on, so sets of 8 are also indexed without any two elements.
 
 Sets that share an index entry are candidates; only an exact comparison of
-the word sequences links them.  Within an entry all sets are first compared
-with the one of the smallest id, so that a large group of copies costs one
-comparison each.  Where that leaves an entry with several groups, all its pairs
-across groups follow, but for those that a bit sketch of both sets rules out.
+the word sequences links them.  Before any text is fetched, candidates are
+ruled out by bit sketches as long as the sets.  Within an entry all sets are
+first compared with the one of the smallest id, so that a large group of copies
+costs one comparison each.  Where that leaves entries with several groups, their
+sets are indexed again, now leaving out first what proved to be common among
+all texts, and all pairs across groups follow.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from stratum._shipping import ship_with_tasks
 from stratum.llm.components import connected_components
 from stratum.llm.rows import pick
+from stratum.llm.shared import Shared
 from stratum.llm.shingles import mix, shingle_sets
 from stratum.session import materialize, read_table
 
@@ -42,8 +45,10 @@ ship_with_tasks(__name__)
 
 #: Index entries a reducer holds at a time, about.
 ENTRIES = 1_000_000
-#: Words of 64 bits in the sketch of a set.
+#: Words of 64 bits in the short sketch that travels with index entries.
 SKETCH = 4
+#: Entries known as common at most (16 bytes each); the most crowded ones count.
+COMMON = 1_000_000
 #: Rows whose sizes travel together.
 _ROWS = 4096
 
@@ -63,7 +68,21 @@ def _cut(low: int) -> tuple[int, int]:
     return most, 1 if differences <= 2 else differences * 3 // 2 + 2
 
 
-def index_entries(elements: np.ndarray, low: int) -> np.ndarray:
+class Common:
+    """How many sets share an entry, for the most crowded entries."""
+
+    def __init__(self, entries: np.ndarray, sets: np.ndarray):
+        order = np.argsort(entries)
+        self.entries, self.sets = entries[order], sets[order]
+
+    def count(self, entries: np.ndarray) -> np.ndarray:
+        if not len(self.entries):
+            return np.zeros(len(entries), "i8")
+        at = np.minimum(np.searchsorted(self.entries, entries), len(self.entries) - 1)
+        return np.where(self.entries[at] == entries, self.sets[at], 0)
+
+
+def index_entries(elements: np.ndarray, low: int, common: Common | None = None) -> np.ndarray:
     """Index entries of one set under the cut of the band that starts at ``low``."""
     most, segments = _cut(low)
     spread = mix(elements + np.uint64(low))
@@ -86,29 +105,44 @@ def index_entries(elements: np.ndarray, low: int) -> np.ndarray:
     if agreeing < 1:
         empty = np.setdiff1d(np.arange(segments), place[first])
         return np.r_[entries, mix(mix(empty.astype("u8") * np.uint64(most + 1)) + np.uint64(1))]
-    return entries[np.lexsort((entries, count))[agreeing - 1:]]
+    order = (entries, count) if common is None else (entries, count, -common.count(entries))
+    return entries[np.lexsort(order)[agreeing - 1:]]
+
 
+def sketch_words(size: np.ndarray) -> np.ndarray:
+    """Words of 64 bits in the sketch of a set: a power of two, with a bit for each element at least."""
+    return np.where(size > 0, 1 << np.ceil(np.log2(np.maximum(size, 64) / 64)).astype("i8"), 0)
 
-def sketch(elements: np.ndarray) -> np.ndarray:
+
+def sketch(elements: np.ndarray, size: int = SKETCH) -> np.ndarray:
     """Bits that each element of a set flips: two sketches differ in no more bits than the sets in elements."""
-    bits = np.bincount((mix(elements + np.uint64(5)) % np.uint64(64 * SKETCH)).astype("i8"), minlength=64 * SKETCH) % 2
+    bits = np.bincount((mix(elements + np.uint64(5)) % np.uint64(64 * size)).astype("i8"), minlength=64 * size) % 2
     return np.packbits(bits.astype("u1")).view("u8")
 
 
-_LAYOUT = "bucket int, entries binary, sets binary"
+def flipped_bits(left: np.ndarray, right: np.ndarray) -> int:
+    """Bits in which two sketches differ; the longer one is folded to the length of the other."""
+    if len(left) > len(right):
+        left, right = right, left
+    return int(np.bitwise_count(left ^ np.bitwise_xor.reduce(right.reshape(-1, len(left)), axis=0)).sum(dtype="i8"))
+
+
+_LAYOUT = "bucket int, entries binary, sets binary, bits binary"
 
 
-def _pack(bucket: list[int], entries: list[bytes], sets: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"bucket": pa.array(bucket, pa.int32()), "entries": pa.array(entries, pa.binary()), "sets": pa.array(sets, pa.binary())})
+def _pack(bucket: list[int], entries: list[bytes], sets: list[bytes], bits: list[bytes | None] | None = None) -> pa.RecordBatch:
+    return pa.record_batch({"bucket": pa.array(bucket, pa.int32()), "entries": pa.array(entries, pa.binary()),
+                            "sets": pa.array(sets, pa.binary()), "bits": pa.array(bits or [None] * len(bucket), pa.binary())})
 
 
-def _index(buckets: int, late: bool):
+def _index(buckets: int, late: Shared | None = None):
     """Pack every row's index entries by bucket, each set's entries after one another.
 
     ``sets`` says for each set how many entries it has there, its id and its
-    marks: first a fingerprint, so that equal sets are known; late, the row's
-    group, the set's size and its sketch.  First, the sizes of all sets also
-    travel, in buckets with negative numbers.
+    marks: first a fingerprint, so that equal sets are known; late, when common
+    entries are known, the row's group, the set's size and its short sketch.
+    First, the sizes and full sketches of all sets also travel, in buckets with
+    negative numbers.
     """
 
     def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -128,7 +162,7 @@ def _index(buckets: int, late: bool):
         for batch in batches:
             ids, missing = batch.column("id").fill_null(0).to_numpy(), batch.column("id").is_null().to_numpy(zero_copy_only=False)
             groups = batch.column("mark").to_numpy() if late else None
-            sizes = np.zeros(len(batch), "i8")
+            sizes, bits = np.zeros(len(batch), "i8"), [b""] * len(batch)
             for row, elements in shingle_sets(batch.column("text")):
                 sizes[row] = size = len(elements)
                 if not size or missing[row]:
@@ -136,7 +170,9 @@ def _index(buckets: int, late: bool):
                 if size >= lows[-1]:
                     lows = bands(2 * size)
                 band = int(np.searchsorted(lows, size, "right")) - 1
-                entries = np.concatenate([index_entries(elements, int(low)) for low in lows[band:band + 2]])
+                entries = np.concatenate([index_entries(elements, int(low), late and late.value) for low in lows[band:band + 2]])
+                if not late:
+                    bits[row] = sketch(elements, int(sketch_words(size))).tobytes()
                 marks = np.r_[np.array([groups[row], size], "i8").view("u8"), sketch(elements)] if late else mix(elements).sum(dtype="u8", keepdims=True)
                 held.append((entries, np.r_[ids[row:row + 1].astype("i8").view("u8"), marks]))
                 count += len(entries)
@@ -146,7 +182,8 @@ def _index(buckets: int, late: bool):
             if not late:  # rows without an id carry their size as a negative number
                 for at in range(0, len(batch), _ROWS):
                     part = slice(at, at + _ROWS)
-                    yield _pack([-1 - int(ids[at]) % buckets], [np.where(missing[part], -1 - sizes[part], sizes[part]).tobytes()], [ids[part].tobytes()])
+                    yield _pack([-1 - int(ids[at]) % buckets], [np.where(missing[part], -1 - sizes[part], sizes[part]).tobytes()], [ids[part].tobytes()],
+                                [b"".join(bits[part])])
         if held:
             yield flush(held)
 
@@ -161,12 +198,13 @@ def _unpack(rows: pa.Table, marks: int) -> tuple[np.ndarray, ...]:
     return entries, sets[:, 1].astype("i8")[owner], sets[:, 2:][owner]
 
 
-_FOUND = "kind string, a long, b long"
+_FOUND = "kind string, a long, b long, bits binary"
 
 
 def _found(**pairs: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-    return pa.concat_tables([pa.table({"kind": pa.array([kind] * len(a), pa.string()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-                             for kind, (a, b) in pairs.items()])
+    return pa.concat_tables([
+        pa.table({"kind": pa.array([kind] * len(a), pa.string()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
+                  "bits": pa.nulls(len(a), pa.binary())}) for kind, (a, b) in pairs.items()])
 
 
 def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,11 +217,13 @@ def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _first_candidates(rows: pa.Table) -> pa.Table:
-    """Equal sets, candidates with the smallest id of their entry, and members of entries of three or more."""
+    """Equal sets, candidates with the smallest id of their entry, and entries of three or more with their members."""
     if rows.column("bucket")[0].as_py() < 0:
         sizes, ids = (np.frombuffer(b"".join(rows.column(c).to_pylist()), "i8") for c in ("entries", "sets"))
-        ids = pa.array(ids, mask=sizes < 0)
-        return pa.table({"kind": pa.array(["size"] * len(ids)), "a": ids, "b": pa.array(np.where(sizes < 0, -1 - sizes, sizes))})
+        ends = np.r_[0, np.cumsum(8 * sketch_words(sizes))].tolist()
+        data = b"".join(rows.column("bits").to_pylist())
+        return pa.table({"kind": pa.array(["size"] * len(ids)), "a": pa.array(ids, mask=sizes < 0), "b": pa.array(np.where(sizes < 0, -1 - sizes, sizes)),
+                         "bits": pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
     entries, ids, marks = _unpack(rows, 1)
     marks = marks[:, 0]
     order = np.lexsort((ids, marks, entries))
@@ -199,8 +239,10 @@ def _first_candidates(rows: pa.Table) -> pa.Table:
     group = np.cumsum(fresh) - 1
     lead = ids[fresh][group]
     other = ~fresh & (ids != lead)
-    crowded = np.unique(ids[(np.bincount(group) > 2)[group]])
-    return _found(equal=equal, candidate=_distinct(lead[other], ids[other]), crowded=(crowded, crowded))
+    members = np.bincount(group) if len(group) else np.zeros(0, "i8")
+    crowded = np.unique(ids[(members > 2)[group]])
+    return _found(equal=equal, candidate=_distinct(lead[other], ids[other]), crowded=(crowded, crowded),
+                  common=(entries[fresh][members > 2].view("i8"), members[members > 2]))
 
 
 def _later_candidates(rows: pa.Table) -> pa.Table:
@@ -251,10 +293,24 @@ def _compare(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").select(
-        "a", "b", "text_a", "text_b").mapInArrow(_compare(percent), "a long, b long")
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches allow a link."""
+    for batch in batches:
+        sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        keep = [7 * flipped_bits(np.frombuffer(left, "u8"), np.frombuffer(right, "u8")) <= size
+                for left, right, size in zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), sizes)]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar enough.  Sketches travel first; texts follow for the few pairs these leave."""
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+    possible = materialize(pairs.select("a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(_possible, "a long, b long"))
+    texts = materialize(pick(rows, possible.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id"))
+    for end in ("b", "a"):
+        possible = possible.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return possible.select("a", "b", "text_a", "text_b").mapInArrow(_compare(percent), "a long, b long")
 
 
 def similar_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -270,23 +326,28 @@ def similar_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // 8 // ENTRIES  # a text has about one entry for eight bytes
-    found = materialize(rows.mapInArrow(_index(buckets, False), _LAYOUT).groupBy("bucket").applyInArrow(_first_candidates, _FOUND))
+    found = materialize(rows.mapInArrow(_index(buckets), _LAYOUT).groupBy("bucket").applyInArrow(_first_candidates, _FOUND))
+    sets = found.where("kind = 'size'").select(F.col("a").alias("id"), F.col("b").alias("n_shingles"), "bits")
+    # Rows may share an id; any of their sets may make the link.
     pairs = found.where("kind = 'candidate'").select("a", "b").distinct()
-    equal = found.where("kind = 'equal'").select("a", "b")
-    texts = materialize(pick(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id"))
-    links = materialize(equal.unionByName(_verified(pairs, texts, percent)).distinct())
+    equal = found.where("kind = 'equal'").select("a", "b").distinct()
+    links = materialize(equal.unionByName(_verified(pairs, sets, rows, percent)).distinct())
     groups = connected_components(links)
 
-    crowded = found.where("kind = 'crowded'").select(F.col("a").alias("id")).distinct()
-    rest = texts.join(crowded, "id").join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", "text", F.coalesce("component", "id").alias("mark"))
-    more = materialize(rest.mapInArrow(_index(buckets, True), _LAYOUT).groupBy("bucket").applyInArrow(_later_candidates, _FOUND)
-                       .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
-    late = materialize(_verified(more, texts, percent))
-    if not late.isEmpty():
-        groups = connected_components(links.unionByName(late))
-    sizes = found.where("kind = 'size'").select(F.col("a").alias("id"), F.col("b").alias("n_shingles"))
-    return sizes.join(groups, F.col("id") == F.col("node"), "left").select(
+    crowded = materialize(found.where("kind = 'crowded'").select(F.col("a").alias("id")).distinct())
+    if not crowded.isEmpty():
+        top = found.where("kind = 'common'").select("a", "b").orderBy(F.desc("b"), "a").limit(COMMON).toArrow()
+        common = Shared(docs.sparkSession, Common(top["a"].to_numpy().view("u8"), top["b"].to_numpy()))
+        elements = sets.join(crowded, "id").agg(F.sum("n_shingles")).first()[0]
+        buckets = 1 + elements * 3 // 4 // ENTRIES
+        rest = pick(rows, crowded, "id").join(groups, F.col("id") == F.col("node"), "left").select(
+            "id", "text", F.coalesce("component", "id").alias("mark"))
+        more = materialize(rest.mapInArrow(_index(buckets, common), _LAYOUT).groupBy("bucket").applyInArrow(_later_candidates, _FOUND)
+                           .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+        late = materialize(_verified(more, sets, rows, percent))
+        if not late.isEmpty():
+            groups = connected_components(links.unionByName(late))
+    return sets.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 

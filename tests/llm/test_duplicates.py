@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stratum.llm.components import connected_components
-from stratum.llm.ngram_join import bands, index_entries, similar_texts
+from stratum.llm.ngram_join import Common, bands, flipped_bits, index_entries, similar_texts, sketch, sketch_words
 from stratum.llm.repeated_text import cut_repeated_text
 from stratum.llm.vectors import near_duplicate_vectors, passes_needed
 
@@ -76,6 +76,31 @@ def test_similar_sets_share_an_index_entry():
                     assert np.intersect1d(entries(elements[:small]), entries(elements[small - both:])).size, (small, large, both)
 
 
+def test_similar_sets_share_an_entry_that_is_not_common():
+    """Sets of 90 made-up elements with a passage of 15 in common, and a similar set for each."""
+    draw = np.random.default_rng(7)
+    passage = draw.integers(0, 2**64, 15, dtype="u8")
+    sets = [np.r_[passage, draw.integers(0, 2**64, 75, dtype="u8")] for _ in range(300)]
+    alike = [np.r_[s[12:], draw.integers(0, 2**64, 12, dtype="u8")] for s in sets]
+    lows = bands(100)
+    lows = lows[np.searchsorted(lows, 90, "right") - 1:][:1]
+    before = [np.concatenate([index_entries(s, int(low)) for low in lows]) for s in sets]
+    entry, count = np.unique(np.concatenate(before), return_counts=True)
+    common = Common(entry[count > 2], count[count > 2])
+    after, others = ([np.concatenate([index_entries(s, int(low), common) for low in lows]) for s in group] for group in (sets, alike))
+    assert all(np.intersect1d(a, b).size for a, b in zip(after, others))
+    pairs = [sum(n * (n - 1) // 2 for n in np.unique(np.concatenate(x), return_counts=True)[1].tolist()) for x in (before, after)]
+    assert pairs[0] > 1000 and pairs[1] < pairs[0] / 50
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_elements():
+    draw = np.random.default_rng(9)
+    for left, right, both in [(3, 4, 2), (60, 70, 55), (60, 70, 0), (100, 900, 90), (5000, 5000, 4000)]:
+        elements = draw.integers(0, 2**64, left + right - both, dtype="u8")
+        a, b = (sketch(s, int(sketch_words(len(s)))) for s in (elements[:left], elements[left - both:]))
+        assert flipped_bits(a, b) == flipped_bits(b, a) <= left + right - 2 * both
+
+
 def test_short_texts_spread_over_index_entries():
     for size in (1, 2, 3):
         sets = np.random.default_rng(size).integers(0, 2**64, (200, size), dtype="u8")
