@@ -46,7 +46,9 @@ ship_with_tasks(__name__)
 #: Index entries a reducer holds at a time, about.
 ENTRIES = 1_000_000
 #: Words of 64 bits in the short sketch that travels with index entries.
-SKETCH = 4
+SKETCH = 16
+#: Pairs of sketches compared at a time.
+_PAIRS = 1 << 18
 #: Entries known as common at most (16 bytes each); the most crowded ones count.
 COMMON = 1_000_000
 #: Rows whose sizes travel together.
@@ -190,12 +192,11 @@ def _index(buckets: int, late: Shared | None = None):
     return run
 
 
-def _unpack(rows: pa.Table, marks: int) -> tuple[np.ndarray, ...]:
-    """Entries of a bucket and, for each, the id and marks of its set."""
+def _unpack(rows: pa.Table, marks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries of a bucket, the row in the table of sets that each belongs to, and that table: count, id and marks."""
     entries = np.frombuffer(b"".join(rows.column("entries").to_pylist()), "u8")
     sets = np.frombuffer(b"".join(rows.column("sets").to_pylist()), "u8").reshape(-1, marks + 2)
-    owner = np.repeat(np.arange(len(sets)), sets[:, 0].astype("i8"))
-    return entries, sets[:, 1].astype("i8")[owner], sets[:, 2:][owner]
+    return entries, np.repeat(np.arange(len(sets)), sets[:, 0].astype("i8")), sets
 
 
 _FOUND = "kind string, a long, b long, bits binary"
@@ -224,8 +225,8 @@ def _first_candidates(rows: pa.Table) -> pa.Table:
         data = b"".join(rows.column("bits").to_pylist())
         return pa.table({"kind": pa.array(["size"] * len(ids)), "a": pa.array(ids, mask=sizes < 0), "b": pa.array(np.where(sizes < 0, -1 - sizes, sizes)),
                          "bits": pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
-    entries, ids, marks = _unpack(rows, 1)
-    marks = marks[:, 0]
+    entries, owner, sets = _unpack(rows, 1)
+    ids, marks = sets[owner, 1].view("i8"), sets[owner, 2]
     order = np.lexsort((ids, marks, entries))
     entries, ids, marks = entries[order], ids[order], marks[order]
     fresh = np.r_[True, (entries[1:] != entries[:-1]) | (marks[1:] != marks[:-1])]
@@ -247,10 +248,10 @@ def _first_candidates(rows: pa.Table) -> pa.Table:
 
 def _later_candidates(rows: pa.Table) -> pa.Table:
     """Pairs of an entry that lie in different groups and whose sketches allow a link."""
-    entries, ids, marks = _unpack(rows, 2 + SKETCH)
-    order = np.lexsort((ids, entries))
-    entries, ids, marks = entries[order], ids[order], marks[order]
-    group, size, bits = marks[:, 0], marks[:, 1].astype("i8"), marks[:, 2:]
+    entries, owner, sets = _unpack(rows, 2 + SKETCH)
+    order = np.lexsort((sets[owner, 1].view("i8"), entries))
+    entries, owner = entries[order], owner[order]
+    ids, group, size, bits = sets[owner, 1].view("i8"), sets[owner, 2], sets[owner, 3].view("i8"), sets[:, 4:]
     fresh = np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]])
     mixed = np.maximum.reduceat(group, fresh) != np.minimum.reduceat(group, fresh)
     seen, a, b, held = set(), [np.zeros(0, "i8")], [np.zeros(0, "i8")], 0
@@ -258,9 +259,10 @@ def _later_candidates(rows: pa.Table) -> pa.Table:
         if (members := hash(ids[lo:hi].tobytes())) in seen:
             continue
         seen.add(members)
-        for at in range(lo, hi, 256):
-            left = slice(at, min(at + 256, hi))
-            flipped = np.bitwise_count(bits[left, None, :] ^ bits[None, at:hi, :]).sum(axis=2, dtype="i8")
+        step = max(1, _PAIRS // (hi - lo))
+        for at in range(lo, hi, step):
+            left = slice(at, min(at + step, hi))
+            flipped = np.bitwise_count(bits[owner[left], None, :] ^ bits[None, owner[at:hi], :]).sum(axis=2, dtype="i8")
             x, y = np.nonzero((7 * flipped <= size[left, None] + size[None, at:hi]) & (group[left, None] != group[None, at:hi]))
             x, y = x[x < y] + at, y[x < y] + at
             a.append(ids[x])
@@ -339,7 +341,7 @@ def similar_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
         top = found.where("kind = 'common'").select("a", "b").orderBy(F.desc("b"), "a").limit(COMMON).toArrow()
         common = Shared(docs.sparkSession, Common(top["a"].to_numpy().view("u8"), top["b"].to_numpy()))
         elements = sets.join(crowded, "id").agg(F.sum("n_shingles")).first()[0]
-        buckets = 1 + elements * 3 // 4 // ENTRIES
+        buckets = 1 + elements * 3 // 4 // (2 * ENTRIES)  # a set's sketch goes to every bucket with one of its entries
         rest = pick(rows, crowded, "id").join(groups, F.col("id") == F.col("node"), "left").select(
             "id", "text", F.coalesce("component", "id").alias("mark"))
         more = materialize(rest.mapInArrow(_index(buckets, common), _LAYOUT).groupBy("bucket").applyInArrow(_later_candidates, _FOUND)
