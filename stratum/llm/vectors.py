@@ -2,10 +2,10 @@
 
 Each pass hashes every vector to a string of signs (which side of random
 hyperplanes it lies on), sorts the vectors by that string within their label,
-and compares each with a bounded number of neighbours.  Close vectors share
+and compares those of a window of neighbours with each other.  Close vectors share
 long prefixes in some passes.  How many passes bring nearly every close pair
 together depends on how many vectors a label has and how much they point one way,
-so both are measured first.  Every pair is verified by its cosine before it
+so both are measured first, label by label.  Every pair is verified by its cosine before it
 counts, and the pairs of all passes are united into groups.
 """
 
@@ -16,18 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum._shipping import ship_with_tasks
 from stratum.llm.components import connected_components
+from stratum.llm.rows import pick
 from stratum.session import materialize, read_table
 
 ship_with_tasks(__name__)
 
 #: Signs per sort key.
 BITS = 48
+#: All windows of a label are compared with each other if it would need more passes than this times their number.
+DIRECT = 4
 #: Vectors of a group compared with each other in one block.
 TILE = 1024
 
@@ -42,21 +44,21 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def passes_needed(count: int, common: float, threshold: float, window: int, recall: float) -> int:
+def passes_needed(count: int, common: float, threshold: float, window: int, recall: float) -> float:
     """Passes after which a pair at ``threshold`` has met with a probability of about ``recall``.
 
     ``count`` vectors have a mean cosine of ``common`` with each other.  A pair
-    meets if it shares the signs that leave about ``window`` vectors together.
-    What all vectors have in common tells none apart, so the pair's angle counts
-    without it.  A mean cosine above 1/2 counts as 1/2: beyond, passes would
-    grow without bound, also where nearly all vectors are linked anyway.
+    meets if it shares the signs that leave about a quarter of a window
+    together, and no border of windows parts it.  What all vectors have in
+    common tells none apart, so the pair's angle counts without it.  Infinite
+    if the pair is no closer than chance.
     """
     if count <= window:
         return 1
-    cosine = 1 - (1 - threshold) / (1 - min(max(common, 0.0), 0.5))
-    agree = 1 - math.acos(max(-1.0, min(1.0, cosine))) / math.pi
-    meet = agree ** math.log2(count / window)
-    return math.ceil(math.log(1 - recall) / math.log1p(-meet)) if 0 < meet < 1 else 1
+    cosine = 1 - (1 - threshold) / max(1e-9, 1 - max(common, 0.0))
+    agree = 1 - math.acos(max(-1.0, cosine)) / math.pi
+    meet = 7 / 8 * agree ** math.log2(4 * count / window)
+    return math.ceil(math.log(1 - recall) / math.log1p(-meet)) if meet > 1e-12 else math.inf
 
 
 def _sum_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,106 +80,82 @@ def _sum_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "n": pa.array([n], pa.int64()), "total": pa.array([total.tolist()], pa.list_(pa.float64()))})
 
 
-def _count_passes(threshold: float, window: int, recall: float):
+def _plan_label(threshold: float, window: int, recall: float):
+    """Passes of a label, and its number of windows if comparing each with all others costs less than passes."""
+
     def run(rows: pa.Table) -> pa.Table:
         n = sum(rows.column("n").to_pylist())
         mean = np.sum(rows.column("total").to_pylist(), axis=0) / n
-        return pa.table({"passes": pa.array([passes_needed(n, float(mean @ mean), threshold, window, recall)], pa.int64())})
+        passes, windows = passes_needed(n, float(mean @ mean), threshold, window, recall), math.ceil(n / window)
+        direct = passes > DIRECT * windows
+        return pa.table({"label": rows["label"][:1], "width": rows["width"][:1], "passes": pa.array([1 if direct else passes], pa.int32()),
+                         "windows": pa.array([windows if direct else 1], pa.int32())})
 
     return run
 
 
-def _sort_keys(passes: int, seed: int):
+def _sort_keys(seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            width = np.diff(batch.column("vec").offsets.to_numpy())
+            width = batch.column("width").to_numpy()
             for size in np.unique(width):  # vectors of different lengths never meet
                 part = batch.filter(pa.array(width == size))
                 unit, draw = _matrix(part.column("vec")), np.random.default_rng([seed, size])
-                for p in range(passes):
+                passes = part.column("passes").to_numpy()
+                for p in range(passes.max()):
                     signs = unit @ draw.standard_normal((size, BITS)) > 0
-                    yield pa.record_batch({
-                        "pass": pa.array(np.full(len(part), p, "i4")), "label": part.column("label"),
-                        "width": pa.array(np.full(len(part), size, "i4")), "key": pa.array(signs @ (1 << np.arange(BITS - 1, -1, -1, dtype="i8"))),
-                        "rep": part.column("rep"), "vec": part.column("vec")})
+                    keyed = part.select(["label", "width", "windows", "rep"]).append_column(
+                        "key", pa.array(signs @ (1 << np.arange(BITS - 1, -1, -1, dtype="i8")))).append_column(
+                        "pass", pa.array(np.full(len(part), p, "i4")))
+                    yield keyed.filter(pa.array(passes > p))
 
     return run
 
 
-def _links(rows: pa.Table, window: int, threshold: float, split: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Verified links between rows at most ``window`` apart; with ``split``, only across that row."""
-    found_a, found_b = [np.zeros(0, "i8")], [np.zeros(0, "i8")]
-    group = np.stack([rows.column(c).to_numpy() for c in ("pass", "label", "width")], axis=1) if len(rows) else np.zeros((0, 3))
-    rep = rows.column("rep").to_numpy()
-    starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]).any(axis=1)]) if len(rows) else []
-    for lo, hi in zip(starts, [*starts[1:], len(rows)]):
-        unit = _matrix(rows.column("vec").slice(lo, hi - lo))
-        for i in range(0, hi - lo, TILE):
-            left, right = unit[i:i + TILE], unit[i:i + TILE + window]
-            a, b = np.nonzero(left @ right.T >= threshold)
-            keep = (b > a) & (b - a <= window)
-            a, b = a[keep] + i + lo, b[keep] + i + lo
-            if split is not None:
-                keep = (a < split) & (b >= split)
-                a, b = a[keep], b[keep]
-            found_a.append(rep[a])
-            found_b.append(rep[b])
-    return np.concatenate(found_a), np.concatenate(found_b)
-
-
-def _pairs_table(a: np.ndarray, b: np.ndarray) -> pa.Table:
-    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-    return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
-
+def _unite(threshold: float):
+    """Each vector of a window with the first one that links lead to; all links within the window count."""
 
-_SORTED = "pass int, label int, width int, key long, rep long, vec array<float>"
-
-
-def _scan_neighbours(window: int, threshold: float):
-    """Links inside one sorted partition, and its first and last rows for the borders."""
-    empty = pa.array([None], pa.list_(pa.float32()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        tail, head, a_all, b_all = None, None, [], []
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if not len(table):
-                continue
-            rows = table if tail is None else pa.concat_tables([tail, table])
-            a, b = _links(rows, window, threshold)
-            a_all.append(a)
-            b_all.append(b)
-            head = rows.slice(0, window) if head is None or len(head) < window else head
-            tail = rows.slice(max(0, len(rows) - window))
-        if head is None:
-            return
-        pairs = _pairs_table(np.concatenate(a_all), np.concatenate(b_all))
-        nothing = pa.nulls(len(pairs))
-        yield from pa.table({
-            "a": pairs["a"], "b": pairs["b"], "border": nothing.cast("i4"), "order": nothing.cast("i4"),
-            "pass": nothing.cast("i4"), "label": nothing.cast("i4"), "width": nothing.cast("i4"),
-            "rep": nothing.cast("i8"), "vec": pa.array([None] * len(pairs), pa.list_(pa.float32()))}).to_batches()
-        for rows, border, order in ((head, part - 1, window), (tail, part, 0)):
-            n = len(rows)
-            yield from pa.table({
-                "a": pa.nulls(n, pa.int64()), "b": pa.nulls(n, pa.int64()),
-                "border": pa.array(np.full(n, border, "i4")), "order": pa.array(np.arange(order, order + n, dtype="i4")),
-                "pass": rows["pass"], "label": rows["label"], "width": rows["width"],
-                "rep": rows["rep"], "vec": rows["vec"].cast(empty.type)}).to_batches()
+    def run(rows: pa.Table) -> pa.Table:
+        unit, rep = _matrix(rows.column("vec")), rows.column("rep").to_numpy()
+        near = unit @ unit.T >= threshold
+        linked = np.flatnonzero(near.sum(axis=1) > 1)
+        near, rep = near[np.ix_(linked, linked)], rep[linked]
+        first = np.arange(len(rep), dtype="i4")
+        while len(rep):
+            least = np.where(near, first, len(rep)).min(axis=1, initial=len(rep))
+            least = np.minimum(first, least)
+            least = least[least]
+            if (least == first).all():
+                break
+            first = least
+        return pa.table({"a": pa.array(rep, pa.int64()), "b": pa.array(rep[first], pa.int64())})
 
     return run
 
 
-def _scan_border(window: int, threshold: float):
-    """Links between the last rows of one partition and the first of the next."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("order")
-        split = int((rows.column("order").to_numpy() < window).sum())
-        return _pairs_table(*_links(rows, window, threshold, split))
+def _windows(distinct: DataFrame, window: int, seed: int) -> DataFrame:
+    """Distinct vectors in windows of ``window`` neighbours, for each pass over each label.
 
-    return run
+    Only sort keys are sorted and numbered; the vectors join their windows
+    afterwards.  Borders lie elsewhere in every pass.
+    """
+    group = ["pass", "label", "width"]
+    ordered = materialize(
+        distinct.mapInArrow(_sort_keys(seed), "label int, width int, windows int, rep long, key long, pass int")
+        .repartitionByRange(*group, "key", "rep").sortWithinPartitions(*group, "key", "rep")
+        .select(*group, "windows", "rep", F.monotonically_increasing_id().alias("at"))
+    ).withColumn("part", F.shiftright("at", 33))
+    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a partition
+    runs = ordered.groupBy(*group, "part").agg(F.count("*").alias("n"), F.min("at").alias("first")).select(
+        *group, "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("base"))
+    shift = F.pmod(F.col("pass") * int(window * 0.618), F.lit(window))
+    own = F.floor((F.col("at") + F.col("base") + shift) / window).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), lambda w: w != F.col("own"))
+    pairs = F.when(F.col("windows") > 1, F.transform(others, lambda w: F.struct(F.least("own", w).alias("i"), F.greatest("own", w).alias("j")))
+                   ).otherwise(F.array(F.struct(F.col("own").alias("i"), F.col("own").alias("j"))))
+    return ordered.join(runs, [*group, "part"]).withColumn("own", own).join(
+        distinct.select("label", "width", "rep", "vec"), ["label", "width", "rep"]).select(
+        *group, "rep", "vec", F.explode(pairs).alias("at")).select(*group, "rep", "vec", "at.*")
 
 
 def _count_tile(threshold: float):
@@ -196,7 +174,7 @@ def _count_tile(threshold: float):
 
 def near_duplicate_vectors(
     vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    threshold: float = 0.93, passes: int = 20, window: int = 32, seed: int = 7, recall: float = 0.9999,
+    threshold: float = 0.93, window: int = 2048, seed: int = 7, recall: float = 0.9999,
 ) -> DataFrame:
     """One row per input row: key, ``n_links``, ``component_id`` and ``kept``.
 
@@ -207,9 +185,11 @@ def near_duplicate_vectors(
     vectors are compared once, so any number of copies costs no more than
     one.  ``n_links`` counts all linked rows of the group: the groups come
     from the sorted passes, and inside a group every vector is compared with
-    the others block by block.  There are at least ``passes`` passes, and as
-    many more as the largest labels need for a pair at ``threshold`` that no
-    other vector joins to be found with a probability of about ``recall``.
+    the others block by block.  A label gets as many passes as a pair at
+    ``threshold`` that no other vector joins needs to be found with a
+    probability of about ``recall``.  Where its vectors point so much one way
+    that sorting hardly tells them apart, all its windows are compared with
+    each other instead, which finds every pair.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"),
                           F.col(vector).cast("array<float>").alias("vec"))
@@ -218,20 +198,12 @@ def near_duplicate_vectors(
               & finite & F.exists("vec", lambda x: x != 0))
     good = rows.where(usable)
     distinct = materialize(good.groupBy("label", "vec").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
-    needed = distinct.select("label", "vec").mapInArrow(_sum_labels, "label int, width int, n long, total array<double>").groupBy(
-        "label", "width").applyInArrow(_count_passes(threshold, window, recall), "passes long").agg(F.max("passes")).first()[0]
-    passes = max(passes, needed or 0)
-    ordered = (
-        distinct.select("label", "rep", "vec").mapInArrow(_sort_keys(passes, seed), _SORTED)
-        .repartitionByRange("pass", "label", "width", "key", "rep")
-        .sortWithinPartitions("pass", "label", "width", "key", "rep")
-    )
-    scanned = materialize(ordered.mapInArrow(
-        _scan_neighbours(window, threshold),
-        "a long, b long, border int, order int, pass int, label int, width int, rep long, vec array<float>"))
-    borders = scanned.where("border is not null").groupBy("border").applyInArrow(
-        _scan_border(window, threshold), "a long, b long")
-    links = scanned.where("a is not null").select("a", "b").unionByName(borders)
+    plan = materialize(
+        distinct.select("label", "vec").mapInArrow(_sum_labels, "label int, width int, n long, total array<double>")
+        .groupBy("label", "width").applyInArrow(_plan_label(threshold, window, recall), "label int, width int, passes int, windows int"))
+    planned = pick(distinct.withColumn("width", F.size("vec")), plan, ["label", "width"], "inner")
+    links = _windows(planned, window, seed).groupBy("pass", "label", "width", "i", "j").applyInArrow(
+        _unite(threshold), "a long, b long")
     groups = materialize(connected_components(links))
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))

@@ -173,16 +173,17 @@ def test_near_duplicate_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (links.get(i, 0), c, i == c) for i, c in want.items()}
 
 
-def test_lone_pairs_are_found_among_many_vectors_that_point_one_way(spark):
+@pytest.mark.parametrize("common, count, width", [(0.5, 20000, 64), (0.7, 12000, 96), (0.9, 6000, 256)])
+def test_lone_pairs_are_found_among_many_vectors_that_point_one_way(spark, common, count, width):
     draw = np.random.default_rng(6)
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
-    one = unit(unit(draw.standard_normal((20000, 64))) + unit(draw.standard_normal(64)))
-    side = draw.standard_normal((300, 64))
+    one = unit(unit(draw.standard_normal((count, width))) + (common / (1 - common)) ** 0.5 * unit(draw.standard_normal(width)))
+    side = draw.standard_normal((300, width))
     side = unit(side - (side * one[:300]).sum(axis=1, keepdims=True) * one[:300])
     rows = np.r_[one, 0.935 * one[:300] + np.sqrt(1 - 0.935**2) * side].astype("f4")
     table = spark.createDataFrame([(k, v, 1) for k, v in enumerate(rows.tolist())], "vec_id long, embedding array<float>, label int")
-    got = {r.vec_id: r.component_id for r in near_duplicate_vectors(table).where("vec_id < 300 or vec_id >= 20000").collect()}
-    assert [k for k in range(300) if got[k] != got[20000 + k]] == []
+    got = {r.vec_id: r.component_id for r in near_duplicate_vectors(table).where(f"vec_id < 300 or vec_id >= {count}").collect()}
+    assert [k for k in range(300) if got[k] != got[count + k]] == []
 
 
 def test_passes_grow_with_the_label():
