@@ -4,8 +4,10 @@ import pytest
 
 from compare import assert_same, duck
 from stratum.plans import csv_jobs as C
+from stratum.plans import listing_jobs as L
 from stratum.plans import rating_jobs as P
 from stratum.plans import regression_jobs as R
+from stratum.plans import search_jobs as Q
 from stratum.plans import stats_jobs as S
 from stratum.plans import tag_jobs as G
 from stratum.plans import text_jobs as X
@@ -27,6 +29,9 @@ CASES = [
     (S.merge_price_means, S.MERGE_PRICE_MEANS_SQL, False),
     (S.merge_price_moments, S.MERGE_PRICE_MOMENTS_SQL, False),
     (S.price_moments_rollup, S.PRICE_MOMENTS_ROLLUP_SQL, False),
+    (L.host_report, L.HOST_REPORT_SQL, False),
+    (L.listing_price_outliers, L.LISTING_PRICE_OUTLIERS_SQL, False),
+    (Q.review_search, Q.REVIEW_SEARCH_SQL, False),
     (G.tag_counts, G.TAG_COUNTS_SQL, False),
     (G.top_tag, G.TOP_TAG_SQL, True),
     (G.top_tags, G.TOP_TAGS_SQL, True),
