@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType
 
 from stratum._shipping import ship_with_tasks
 from stratum.llm.files import new_file, open_store, shared_path
-from stratum.llm.shingles import mix, powers, prefix_hash, span_hash, text_chunks
+from stratum.llm.shingles import Fingerprints, mix, powers, prefix_hash, text_chunks
 from stratum.session import materialize, read_table
 
 ship_with_tasks(__name__)
@@ -130,7 +130,7 @@ def _examine(batch: pa.RecordBatch, length: int, turn: int, answers: _Answers |
     for lo, hi, data, ends in text_chunks(batch.column("text")):
         sizes = np.diff(np.r_[0, ends])
         row = np.repeat(np.arange(hi - lo, dtype="i4"), sizes)
-        prefix = prefix_hash(data)
+        prefix, prints = prefix_hash(data), Fingerprints(data)
         usable = np.where(missing[lo:hi], 0, sizes)
         count = max(0, len(data) - SHORT + 1)
         short = (prefix[SHORT:] - prefix[:count]) * powers(len(data))[1][:count] if count else np.zeros(0, "u8")
@@ -140,7 +140,7 @@ def _examine(batch: pa.RecordBatch, length: int, turn: int, answers: _Answers |
         after = np.r_[starts[1:], len(data)]
         own_end = ends[row[starts]]
         last = np.minimum(after, own_end - length + 1)  # strings of the phrase start before this
-        hashes, who = span_hash(prefix, starts, np.minimum(after + length - 1, own_end)), row[starts]
+        hashes, who = prints.of(starts, np.minimum(after + length - 1, own_end)), row[starts]
         if turn > 1:
             seen = answers.take(1, hashes)
             edges = np.zeros(len(data) + 1, "i4")
@@ -153,7 +153,7 @@ def _examine(batch: pa.RecordBatch, length: int, turn: int, answers: _Answers |
         if turn > 2:
             shared = answers.take(2, hashes)
             fresh = fresh[shared[np.cumsum(new) - 1]] if len(fresh) else fresh
-            hashes, who = span_hash(prefix, fresh, fresh + length), row[fresh]
+            hashes, who = prints.of(fresh, fresh + length), row[fresh]
         if turn > 3:
             edges = np.zeros(len(data) + 1, "i4")
             np.add.at(edges, starts[seen], 1)
@@ -250,7 +250,7 @@ def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50, ca
     A byte goes if it lies in a string of ``length`` bytes that also starts in
     a row with a smaller key.  Strings are judged on the whole input, may
     overlap, and never reach from one text into the next; they are told apart
-    by 64-bit fingerprints.  A null text is empty.  Rows with a null key are kept
+    by 64-bit fingerprints, polynomials modulo primes.  A null text is empty.  Rows with a null key are kept
     whole and remove nothing elsewhere; rows with equal keys don't affect each
     other.
     """

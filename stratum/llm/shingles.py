@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,51 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((prefix[end] - prefix[start]) * powers(len(prefix))[1][start])
 
 
+#: The two largest primes below 2^32.
+PRIMES = (4294967291, 4294967279)
+#: Bytes whose powers are kept in a table; places further on are a multiple of it.
+RUN = 1 << 16
+
+
+def _modulo(x: np.ndarray, prime: int) -> np.ndarray:
+    return x - x // np.uint64(prime) * np.uint64(prime)  # faster than the remainder
+
+
+@cache
+def _powers_modulo(prime: int, step: int, inverse: bool) -> np.ndarray:
+    """Powers 0, ``step``, 2 ``step``, ... of the hash base (or of its inverse), ``RUN`` of them."""
+    base, out = pow(_BASE % prime, -step if inverse else step, prime), np.ones(1, "u8")
+    while len(out) < RUN:
+        out = np.r_[out, _modulo(out * np.uint64(pow(base, len(out), prime)), prime)]
+    return out
+
+
+class Fingerprints:
+    """64-bit fingerprints of any stretch of some bytes (4 GB at most).
+
+    They are polynomials modulo two primes.  Modulo a power of two, as in
+    :func:`span_hash`, some long texts of two letters would collide whatever the base.
+    """
+
+    def __init__(self, data: np.ndarray):
+        self.sums = []
+        for prime in PRIMES:
+            values, low, sums = _RANDOM % np.uint64(prime), _powers_modulo(prime, 1, False), np.zeros(len(data) + 1, "u4")
+            for at in range(0, len(data), RUN):
+                run = data[at:at + RUN]
+                here = _modulo(np.cumsum(_modulo(values[run] * low[:len(run)], prime)), prime)
+                sums[at + 1:at + 1 + len(run)] = _modulo(here * np.uint64(pow(_BASE, at, prime)) + np.uint64(sums[at]), prime)
+            self.sums.append(sums)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Fingerprint of the bytes in ``[start, end)``, the same wherever they stand."""
+        parts = []
+        for prime, sums in zip(PRIMES, self.sums):
+            shift = _modulo(_powers_modulo(prime, 1, True)[start % RUN] * _powers_modulo(prime, RUN, True)[start // RUN], prime)
+            parts.append(_modulo(_modulo(sums[end].astype("u8") + np.uint64(prime) - sums[start], prime) * shift, prime))
+        return mix(parts[0] << np.uint64(32) | parts[1])
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, last row + 1, bytes, row ends)`` of runs of rows with about ``CHUNK`` bytes; null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

@@ -10,6 +10,7 @@ import pytest
 from stratum.llm.components import connected_components
 from stratum.llm.ngram_join import Common, bands, flipped_bits, index_entries, similar_texts, sketch, sketch_words
 from stratum.llm.repeated_text import cut_repeated_text
+from stratum.llm.shingles import Fingerprints
 from stratum.llm.vectors import near_duplicate_vectors, passes_needed
 
 DOCS = "doc_id long, text string, component_id string, n_bytes int"
@@ -173,6 +174,19 @@ def test_near_duplicate_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (links.get(i, 0), c, i == c) for i, c in want.items()}
 
 
+def test_different_texts_of_two_letters_keep_their_fingerprints_apart(spark):
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))  # the Thue-Morse sequence and its opposite
+    other = one.translate(str.maketrans("ab", "ba"))
+    data = np.frombuffer((one + other + "x" * 70000 + one).encode(), "u1")
+    prints = Fingerprints(data).of(np.array([0, 2048, 74096]), np.array([2048, 4096, 76144]))
+    assert prints[0] == prints[2] != prints[1]
+    docs = spark.createDataFrame([(1, one, "x", 1), (2, other, "x", 1), (3, one, "x", 1)], DOCS)
+    strings = {one[i:i + 50] for i in range(1999)}
+    gone = {p for i in range(1999) if other[i:i + 50] in strings for p in range(i, i + 50)}
+    got = {r.doc_id: r.n_removed for r in cut_repeated_text(docs, "doc_id", "text").collect()}
+    assert got == {1: 0, 2: len(gone), 3: 2048}
+
+
 @pytest.mark.parametrize("common, count, width", [(0.5, 20000, 64), (0.7, 12000, 96), (0.9, 6000, 256)])
 def test_lone_pairs_are_found_among_many_vectors_that_point_one_way(spark, common, count, width):
     draw = np.random.default_rng(6)
