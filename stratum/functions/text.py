@@ -8,6 +8,8 @@ single spaces with empty strings dropped.  Deleting rather than spacing means
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,27 @@ def tokens(text: Column, delete_pattern: str = DELETE_PATTERN) -> Column:
     return words(clean_text(text, delete_pattern))
 
 
+def term_counts(cleaned: Column) -> Column:
+    """The terms of a cleaned text, each once, with their counts: array of ``(term, term_freq)``.
+
+    Equal terms of the sorted text stand side by side, so a count is the
+    distance to the next term.  A text is counted on its own, in time
+    proportional to its length (and the sort), without any table of terms.
+    """
+    def counted(terms: Column) -> Column:
+        starts = F.transform(terms, lambda term, i: F.when((i == 0) | (F.get(terms, i - 1) != term), i))
+        return _let(F.filter(starts, lambda i: i.isNotNull()), lambda first: F.transform(first, lambda i, k: F.struct(
+            F.get(terms, i).alias("term"),
+            (F.coalesce(F.get(first, k + 1), F.size(terms)) - i).cast("bigint").alias("term_freq"))))
+
+    return _let(F.sort_array(words(cleaned)), counted)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def distinct_tokens(text: Column, delete_pattern: str = DELETE_PATTERN) -> Column:
     """The set of terms of a text, each once."""
     return F.array_distinct(tokens(text, delete_pattern))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.text import tokens, words
+from stratum.functions.text import term_counts, tokens
 from stratum.operators import text as T
 from stratum.session import materialize, read_table
 
@@ -19,11 +19,13 @@ def search_texts(docs: DataFrame, key: str, text: str, phrases: tuple[str, ...],
 
     A term weighs its count in a text over the number of documents with it;
     the score is the cosine of phrase and document over all terms, rounded to
-    7 decimals.  ``docs`` are distinct, with cleaned texts.  Terms that many
-    documents share meet their frequencies where they are; only occurrences of
-    rarer ones shuffle by term, so no common word ends in one task.
+    7 decimals.  ``docs`` are distinct, with cleaned texts; they are stored
+    once for all looks at them.  Terms that many documents share meet their
+    frequencies where they are; only occurrences of rarer ones shuffle by term,
+    so no common word ends in one task.
     """
     spark = docs.sparkSession
+    docs = materialize(docs)
     freq = materialize(T.text_frequencies(docs, text))
     asked = spark.createDataFrame([(i, p) for i, p in enumerate(phrases)], "i int, phrase string")
     asked = materialize(asked.select("i", F.explode(tokens(F.col("phrase"))).alias("term")).groupBy("i", "term").agg(
@@ -31,12 +33,12 @@ def search_texts(docs: DataFrame, key: str, text: str, phrases: tuple[str, ...],
     in_phrases = asked.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("i", "weight"))).alias("asked"))
     lengths = asked.groupBy("i").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("phrase_length"))
 
-    counts = docs.select(key, F.explode(words(F.col(text))).alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
+    counts = docs.select(key, F.inline(term_counts(F.col(text))))
     common = T.vocabulary(freq, COMMON_TERMS).select("term", F.col("doc_freq").alias("common_freq"))
     looked_up = counts.join(F.broadcast(common), "term", "left")
     rare = looked_up.where("common_freq is null").join(freq, "term")
     weighed = looked_up.where("common_freq is not null").withColumn("doc_freq", F.col("common_freq")).unionByName(rare).select(
-        key, "term", (F.col("n") / F.col("doc_freq")).alias("weight"))
+        key, "term", (F.col("term_freq") / F.col("doc_freq")).alias("weight"))
     products = [F.sum(F.col("weight") * F.coalesce(F.try_element_at("asked", F.lit(i)), F.lit(0.0))) for i in range(len(phrases))]
     scored = weighed.join(F.broadcast(in_phrases), "term", "left").groupBy(key).agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), F.array(*products).alias("products"))

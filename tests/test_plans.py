@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from stratum.plans import regression_jobs as R
+from stratum.plans import search_jobs
 from stratum.plans import stats_jobs as S
 from stratum.plans import tag_jobs as G
 from stratum.plans import text_jobs as X
@@ -31,6 +34,13 @@ def test_review_terms_need_one_shuffle_on_the_key(spark, sf001):
     assert not re.search(r"Exchange hashpartitioning\(review_id#\d+L, term", plan)
 
 
+@pytest.mark.parametrize("job", [
+    search_jobs.review_search,
+])
+def test_no_task_keeps_the_terms_of_all_its_reviews(spark, sf001, job):
+    assert not re.search(r"Aggregate\(keys=\[review_id#\d+L?, term#", _plan(job(spark, sf001)))
+
+
 def test_per_country_top_k_limits_before_the_shuffle(spark, sf001):
     plan = _final(_plan(G.top_tags_per_country(spark, sf001)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
