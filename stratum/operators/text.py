@@ -2,10 +2,10 @@
 frequencies, the top-N vocabulary and ``tf / df`` weights.
 
 Physical shape.  ``documents`` shuffles the raw rows once on the document key
-(copies of a redelivered document are collapsed map-side first).  Everything per document after
-that -- tokenising and counting terms -- runs inside the same partitions:
-Spark sees the data as hash-partitioned on the key and adds no exchange for
-``groupBy(key, term)``.  Document frequencies shuffle on the term after a
+(copies of a redelivered document are collapsed map-side first).  Terms are
+counted text by text, so a task never holds the terms of all its documents;
+only where a key may stand on several rows are their counts added up, inside
+the same partitions.  Document frequencies shuffle on the term after a
 map-side partial count, so a very common term costs one row per partition.
 The vocabulary is a distributed top-N (``TakeOrderedAndProject``), and as it
 holds at most ``n_top`` rows it is broadcast.  Weights are a second look at
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.text import DELETE_PATTERN, clean_text, tokens as token_array, words
+from stratum.functions.text import DELETE_PATTERN, clean_text, term_counts, tokens as token_array, words
 from stratum.session import new_work_path
 
 
@@ -61,10 +61,24 @@ def tokenize(docs: DataFrame, key: str, text: str, term: str = "term",
 
 
 def term_frequencies(docs: DataFrame, key: str, text: str,
-                     delete_pattern: str = DELETE_PATTERN) -> DataFrame:
-    """``(key, term, term_freq)``: how often each term occurs in each document."""
-    terms = docs.select(key, F.explode(token_array(F.col(text), delete_pattern)).alias("term"))
-    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("term_freq"))
+                     delete_pattern: str = DELETE_PATTERN, distinct: bool = False) -> DataFrame:
+    """``(key, term, term_freq)``: how often each term occurs in each document.
+
+    ``distinct`` says that every key stands on one row of ``docs``, as after
+    :func:`documents`.  Otherwise the counts of rows that share a key are added
+    up, for which a task keeps a table of its documents' terms.
+    """
+    return _text_counts(docs.select(key, clean_text(F.col(text), delete_pattern).alias(text)), key, text, distinct)
+
+
+def _text_counts(cleaned: DataFrame, key: str, text: str, distinct: bool, vocab: DataFrame | None = None) -> DataFrame:
+    """``(key, term, term_freq)`` of cleaned texts; with ``vocab`` only its terms, with its other columns."""
+    counts = cleaned.select(key, F.inline(term_counts(F.col(text))))
+    if vocab is not None:
+        counts = counts.join(F.broadcast(vocab), "term")
+    if distinct:
+        return counts
+    return counts.groupBy(*(c for c in counts.columns if c != "term_freq")).agg(F.sum("term_freq").alias("term_freq"))
 
 
 def document_frequencies(tf: DataFrame, key: str) -> DataFrame:
@@ -78,11 +92,11 @@ def text_frequencies(cleaned: DataFrame, text: str) -> DataFrame:
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
-def vocabulary_weights(cleaned: DataFrame, key: str, text: str, vocab: DataFrame, digits: int = 7) -> DataFrame:
-    """:func:`tf_idf` straight from cleaned texts: terms outside the vocabulary are dropped before anything is counted."""
-    terms = cleaned.select(key, F.explode(F.split(F.col(text), " ", -1)).alias("term"))
-    counts = terms.join(F.broadcast(vocab), "term").groupBy(key, "term", "doc_freq", "rank").agg(F.count(F.lit(1)).alias("_tf"))
-    return counts.select(key, "term", F.round(F.col("_tf") / F.col("doc_freq"), digits).alias("tf_idf"), "rank")
+def vocabulary_weights(cleaned: DataFrame, key: str, text: str, vocab: DataFrame, digits: int = 7,
+                       distinct: bool = False) -> DataFrame:
+    """:func:`tf_idf` straight from cleaned texts; ``distinct`` as for :func:`term_frequencies`."""
+    counts = _text_counts(cleaned, key, text, distinct, vocab)
+    return counts.select(key, "term", F.round(F.col("term_freq") / F.col("doc_freq"), digits).alias("tf_idf"), "rank")
 
 
 def vocabulary(doc_freq: DataFrame, n_top: int) -> DataFrame:

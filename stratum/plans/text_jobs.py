@@ -31,7 +31,7 @@ def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw count of every term in every review."""
-    return T.term_frequencies(review_documents(spark, tables_dir), "review_id", "review")
+    return T.term_frequencies(review_documents(spark, tables_dir), "review_id", "review", distinct=True)
 
 
 def document_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

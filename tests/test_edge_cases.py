@@ -87,6 +87,15 @@ def test_tokens_delete_rather_than_space(spark):
     assert [tuple(r) for r in matrix] == [(1, 1.0, 0.5), (2, 0.0, 0.5), (3, 0.5, 0.0)]
 
 
+def test_terms_are_counted_text_by_text(spark):
+    # Made-up texts for the test; the key 1 stands on two rows.
+    docs = spark.createDataFrame([(1, "b a  B b"), (1, "a"), (2, None), (3, " !"), (None, "c")], "doc_id bigint, text string")
+    rows = T.term_frequencies(docs, "doc_id", "text", distinct=True).collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, "a", 1), (1, "a", 1), (1, "b", 3), (None, "c", 1)]
+    rows = T.term_frequencies(docs, "doc_id", "text").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, "a", 2), (1, "b", 3), (None, "c", 1)]
+
+
 def test_merge_of_partials(spark):
     partials = spark.createDataFrame([("a", 2.0, 1.0, 2), ("a", 7.0, 8.0 / 3, 3), ("b", None, None, 0)],
                                      "g string, mean double, var double, count bigint")
