@@ -46,10 +46,10 @@ def review_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABUL
     )
 
 
-def _weights(docs: DataFrame, key: str, text: str, n_top: int) -> DataFrame:
+def _weights(docs: DataFrame, key: str, text: str, n_top: int, distinct: bool = True) -> DataFrame:
     # Both looks at the texts read the same shuffled, cleaned documents.
     vocab = T.vocabulary(T.text_frequencies(docs, text), n_top)
-    return T.vocabulary_weights(docs, key, text, vocab)
+    return T.vocabulary_weights(docs, key, text, vocab, distinct=distinct)
 
 
 def _clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def review_tf_idf_term_matrix(spark: SparkSession, tables_dir: str, n_top: int =
 def documents_tf_idf_long(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE) -> DataFrame:
     """The same weighting over the shared multilingual document corpus."""
     docs = T.clean_documents(read_table(spark, tables_dir, "documents"), "doc_id", "text", dedupe=False)
-    return _weights(docs, "doc_id", "text", n_top).select("doc_id", "term", "tf_idf")
+    return _weights(docs, "doc_id", "text", n_top, distinct=False).select("doc_id", "term", "tf_idf")
 
 
 def approx_vocabulary(spark: SparkSession, tables_dir: str, n_top: int = VOCABULARY_SIZE,
