@@ -112,7 +112,7 @@ def review_csv_scan(spark: SparkSession, tables_dir: str, folder: str | None = N
     """Reviews written as a CSV folder with a header and read back with inferred types."""
     path = folder or new_work_path(spark, "reviews-csv")
     reviews = read_table(spark, tables_dir, "reviews").select("review_id", "rating", "review")
-    C.write_csv(reviews, path, quote_all=True)
+    C.write_csv(reviews, path, quote_all=True, records_per_file=C.TEXTS_PER_FILE)
     back = C.read_csv(spark, path)
     return back.select(
         F.col("review_id").cast("bigint").alias("review_id"),

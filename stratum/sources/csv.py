@@ -2,8 +2,8 @@
 
 Quotes inside quoted fields are doubled (``escape='"'``), leading and
 trailing spaces are kept, and multi-line values are read with ``multiLine``.
-Each writer task produces its own file, so a multi-line CSV folder is still
-read in parallel, one file per task.
+A file with multi-line values is read whole by one task, so tables of texts are
+written in many files of bounded length, which are read in parallel.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import types as T
 from stratum.session import materialize, new_work_path
 
 RFC4180 = {"quote": '"', "escape": '"'}
+#: Records of free text in one file: about 25 MB of guest reviews.
+TEXTS_PER_FILE = 50_000
 #: Blocks of files joined by broadcast at most (about 200 bytes each).
 BROADCAST_BLOCKS = 100_000
 
 
-def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> str:
-    """Write ``df`` with a header line, one file per task.
+def write_csv(df: DataFrame, path: str, quote_all: bool = False, records_per_file: int = 0) -> str:
+    """Write ``df`` with a header line, one file per task, or more with ``records_per_file`` (0: no bound).
 
     Fields holding a comma, quote or line break are always quoted.  Spark's
     writer does not quote a value only because of leading or trailing
@@ -31,7 +33,7 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> str:
     (
         df.write.mode("errorifexists")
         .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                 quoteAll=quote_all, **RFC4180)
+                 quoteAll=quote_all, maxRecordsPerFile=records_per_file, **RFC4180)
         .csv(path)
     )
     return path

@@ -122,6 +122,16 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert sorted(tuple(r) for r in back) == sorted(rows, key=lambda r: r[0])
 
 
+def test_texts_are_written_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "TEXTS_PER_FILE", 10)
+    # Made-up reviews for the test, all in one part of the table.
+    rows = [(i, i % 5, f'line, "{i}"\nand more') for i in range(35)]
+    spark.createDataFrame(rows, "review_id bigint, rating int, review string").coalesce(1).write.parquet(str(tmp_path / "reviews.parquet"))
+    back = C.review_csv_scan(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(map(tuple, back.collect())) == rows
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 4
+
+
 def test_predictions_keep_file_order(spark, tmp_path):
     preds = spark.createDataFrame([(3, 1.0, 0.1), (1, 2.0, 0.2 + 1e-17), (2, 3.0, 1 / 3)],
                                   "student_id bigint, true double, pred double")
