@@ -66,7 +66,7 @@ def term_named_matrix(rows: DataFrame, key: str, text: str, n_top: int) -> DataF
     docs = materialize(T.clean_documents(rows, key, text))
     top = T.vocabulary(T.text_frequencies(docs, text), n_top).orderBy("rank").collect()
     vocab = rows.sparkSession.createDataFrame(top, "term string, doc_freq bigint, rank int")
-    weights = T.vocabulary_weights(docs, key, text, vocab)
+    weights = T.vocabulary_weights(docs, key, text, vocab, distinct=True)
     return T.term_matrix(weights, [r["term"] for r in top], key).orderBy(key)
 
 

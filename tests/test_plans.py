@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stratum.plans import csv_jobs as C
 from stratum.plans import regression_jobs as R
 from stratum.plans import search_jobs
 from stratum.plans import stats_jobs as S
@@ -45,6 +46,13 @@ def test_no_task_keeps_the_terms_of_all_its_reviews(spark, sf001, job):
     assert not re.search(r"Aggregate\(keys=\[review_id#\d+L?, term#", _plan(job(spark, sf001)))
 
 
+def test_matrix_of_a_csv_keeps_no_terms_of_all_its_documents(spark, tmp_path):
+    # Made-up reviews for the test.
+    (tmp_path / "r.csv").write_text("review_id,Review\n1,good room good view\n2,room\n")
+    for matrix in (C.csv_tf_idf_matrix(spark, str(tmp_path / "r.csv"), 2, text="Review"),):
+        assert not re.search(r"Aggregate\(keys=\[\w+#\d+L?, term#", _plan(matrix))
+
+
 def test_per_country_top_k_limits_before_the_shuffle(spark, sf001):
     plan = _final(_plan(G.top_tags_per_country(spark, sf001)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
