@@ -41,6 +41,7 @@ def test_review_terms_need_one_shuffle_on_the_key(spark, sf001):
     X.document_frequencies,
     X.review_tf_idf_long,
     X.review_vocabulary,
+    X.review_tf_idf_term_matrix,
 ])
 def test_no_task_keeps_the_terms_of_all_its_reviews(spark, sf001, job):
     assert not re.search(r"Aggregate\(keys=\[review_id#\d+L?, term#", _plan(job(spark, sf001)))
