@@ -201,7 +201,7 @@ def keyless_csv_tf_idf_matrix(spark: SparkSession, csv_path: str, n_top: int = M
     """
     docs = X.with_document_ids(C.read_csv_typed(spark, csv_path, {}).select(clean_text(F.col(text)).alias(text)))
     vocab = X.vocabulary(X.text_frequencies(docs, text), n_top)
-    return X.rank_matrix(X.vocabulary_weights(docs, "doc_id", text, vocab), "doc_id", n_top).drop("doc_id")
+    return X.rank_matrix(X.vocabulary_weights(docs, "doc_id", text, vocab, distinct=True), "doc_id", n_top).drop("doc_id")
 
 
 # Reference SQL (DuckDB).

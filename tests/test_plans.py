@@ -50,7 +50,8 @@ def test_no_task_keeps_the_terms_of_all_its_reviews(spark, sf001, job):
 def test_matrix_of_a_csv_keeps_no_terms_of_all_its_documents(spark, tmp_path):
     # Made-up reviews for the test.
     (tmp_path / "r.csv").write_text("review_id,Review\n1,good room good view\n2,room\n")
-    for matrix in (C.csv_tf_idf_matrix(spark, str(tmp_path / "r.csv"), 2, text="Review"),):
+    for matrix in (C.csv_tf_idf_matrix(spark, str(tmp_path / "r.csv"), 2, text="Review"),
+                   C.keyless_csv_tf_idf_matrix(spark, str(tmp_path / "r.csv"), 2)):
         assert not re.search(r"Aggregate\(keys=\[\w+#\d+L?, term#", _plan(matrix))
 
 
