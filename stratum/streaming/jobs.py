@@ -129,7 +129,8 @@ def review_term_frequencies(spark: SparkSession, source: str, checkpoint: str, o
     fresh = reviews.select("review_id", "review").dropDuplicates(["review_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        tf = X.term_frequencies(X.documents(batch, "review_id", "review"), "review_id", "review", distinct=True)
+        # A batch holds each review once already.
+        tf = X.term_frequencies(X.documents(batch, "review_id", "review", dedupe=False), "review_id", "review", distinct=True)
         write_version(tf, output_root, version=batch_id)
 
     before = spark.conf.get(_STATE_STORE, None)

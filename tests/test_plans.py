@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stratum.operators import text
 from stratum.plans import csv_jobs as C
 from stratum.plans import regression_jobs as R
 from stratum.plans import search_jobs
@@ -47,6 +48,31 @@ def test_no_task_keeps_the_terms_of_all_its_reviews(spark, sf001, job):
     assert not re.search(r"Aggregate\(keys=\[review_id#\d+L?, term#", _plan(job(spark, sf001)))
 
 
+@pytest.mark.parametrize("job", [
+    X.document_frequencies,
+])
+def test_texts_are_sorted_only_in_small_partitions(spark, sf001, monkeypatch, job):
+    few = job(spark, sf001).collect()
+    monkeypatch.setattr(text, "PARTITION_BYTES", 50_000)
+    parts = []
+
+    def partitioned(docs, *by):
+        parts.append(by[0] if isinstance(by[0], int) else 0)
+        return repartition(docs, *by)
+
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", partitioned)
+    many = job(spark, sf001)
+    assert parts and min(parts) > 20
+    assert sorted(many.collect()) == sorted(few)
+
+
+def test_no_text_is_sorted_before_the_shuffle(spark, sf001):
+    plan = _final(_plan(X.document_frequencies(spark, sf001)))
+    before = plan[plan.index("Exchange hashpartitioning(review_id"):]
+    assert "Sort" not in before and "Aggregate" not in before
+
+
 def test_matrix_of_a_csv_keeps_no_terms_of_all_its_documents(spark, tmp_path):
     # Made-up reviews for the test.
     (tmp_path / "r.csv").write_text("review_id,Review\n1,good room good view\n2,room\n")
