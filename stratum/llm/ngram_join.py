@@ -16,13 +16,18 @@ neighbourhood (the set without one element).  That finds one difference, and two
 if each set has one of them; two elements more in one set are similar from 6 of 8
 on, so sets of 8 are also indexed without any two elements.
 
+Of equal texts only the one of the smallest id is indexed; the others are linked
+with it.  An index entry travels with nothing but the id of its set, so the index
+takes the same room per text however many buckets it is dealt to.
+
 Sets that share an index entry are candidates; only an exact comparison of
 the word sequences links them.  Before any text is fetched, candidates are
 ruled out by bit sketches as long as the sets.  Within an entry all sets are
-first compared with the one of the smallest id, so that a large group of copies
+first compared with the one of the smallest id, so that a large group of near copies
 costs one comparison each.  Where that leaves entries with several groups, their
 sets are indexed again, now leaving out first what proved to be common among
-all texts, and all pairs across groups follow.
+all texts, and all pairs across groups follow.  Short sketches, which rule out
+most of these, travel only to entries that still hold several groups.
 """
 
 from __future__ import annotations
@@ -45,8 +50,10 @@ ship_with_tasks(__name__)
 
 #: Index entries a reducer holds at a time, about.
 ENTRIES = 1_000_000
-#: Words of 64 bits in the short sketch that travels with index entries.
+#: Words of 64 bits in the short sketch that is compared within index entries.
 SKETCH = 16
+#: Members of entries with several groups that a reducer compares at a time, about.
+MEMBERS = 100_000
 #: Pairs of sketches compared at a time.
 _PAIRS = 1 << 18
 #: Entries known as common at most (16 bytes each); the most crowded ones count.
@@ -71,19 +78,29 @@ def _cut(low: int) -> tuple[int, int]:
 
 
 class Common:
-    """How many sets share an entry, for the most crowded entries."""
+    """How many sets share an entry, for the most crowded entries.
+
+    With ``buckets`` these are named as an index of so many buckets tells them apart.
+    """
 
-    def __init__(self, entries: np.ndarray, sets: np.ndarray):
+    def __init__(self, entries: np.ndarray, sets: np.ndarray, buckets: int = 1 << 32):
+        entries = entries.view("i8")
         order = np.argsort(entries)
-        self.entries, self.sets = entries[order], sets[order]
+        self.entries, self.sets, self.buckets = entries[order], sets[order], buckets
 
     def count(self, entries: np.ndarray) -> np.ndarray:
         if not len(self.entries):
             return np.zeros(len(entries), "i8")
+        entries = _place(entries, self.buckets) << 32 | entries.astype("u4").astype("i8")
         at = np.minimum(np.searchsorted(self.entries, entries), len(self.entries) - 1)
         return np.where(self.entries[at] == entries, self.sets[at], 0)
 
 
+def _place(entries: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each entry; within it, the lower half of the entry tells it from others."""
+    return ((entries >> np.uint64(32)) % np.uint64(buckets)).astype("i8")
+
+
 def index_entries(elements: np.ndarray, low: int, common: Common | None = None) -> np.ndarray:
     """Index entries of one set under the cut of the band that starts at ``low``."""
     most, segments = _cut(low)
@@ -129,74 +146,84 @@ def flipped_bits(left: np.ndarray, right: np.ndarray) -> int:
     return int(np.bitwise_count(left ^ np.bitwise_xor.reduce(right.reshape(-1, len(left)), axis=0)).sum(dtype="i8"))
 
 
-_LAYOUT = "bucket int, entries binary, sets binary, bits binary"
+_LAYOUT = "bucket int, entries binary, ids binary, bits binary"
 
 
-def _pack(bucket: list[int], entries: list[bytes], sets: list[bytes], bits: list[bytes | None] | None = None) -> pa.RecordBatch:
+def _pack(bucket: list[int], entries: list[bytes], ids: list[bytes], bits: list[bytes | None]) -> pa.RecordBatch:
     return pa.record_batch({"bucket": pa.array(bucket, pa.int32()), "entries": pa.array(entries, pa.binary()),
-                            "sets": pa.array(sets, pa.binary()), "bits": pa.array(bits or [None] * len(bucket), pa.binary())})
+                            "ids": pa.array(ids, pa.binary()), "bits": pa.array(bits, pa.binary())})
+
+
+def _halves(values: np.ndarray) -> bytes:
+    """64-bit numbers, all lower halves first: the upper ones are mostly alike, which compresses well."""
+    return values.view("u4").reshape(-1, 2).T.tobytes()
+
+
+def _whole(cells: pa.ChunkedArray) -> np.ndarray:
+    """The numbers that :func:`_halves` packed."""
+    parts = [np.frombuffer(cell, "u4").reshape(2, -1) for cell in cells.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts, axis=1).T).view("i8")[:, 0]
 
 
 def _index(buckets: int, late: Shared | None = None):
-    """Pack every row's index entries by bucket, each set's entries after one another.
+    """Pack every row's index entries by bucket, each with the id of its set.
 
-    ``sets`` says for each set how many entries it has there, its id and its
-    marks: first a fingerprint, so that equal sets are known; late, when common
-    entries are known, the row's group, the set's size and its short sketch.
-    First, the sizes and full sketches of all sets also travel, in buckets with
-    negative numbers.
+    Rows marked as copies get none.  Late, when common entries are known, the
+    mark is the row's group, and travels too (as its difference from the id,
+    mostly none).  The sizes and sketches of all sets travel in buckets with
+    negative numbers: full sketches first, short ones late.
     """
 
-    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        entries, marks = np.concatenate([h[0] for h in held]), np.stack([h[1] for h in held])
-        owner = np.repeat(np.arange(len(held)), [len(h[0]) for h in held])
-        place = ((entries >> np.uint64(32)) % np.uint64(buckets)).astype("i4")
+    def flush(held: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+        entries, count = np.concatenate([h[0] for h in held]), [len(h[0]) for h in held]
+        place = _place(entries, buckets)
         order = np.argsort(place, kind="stable")
         names, starts = np.unique(place[order], return_index=True)
-        sets = []
-        for part in np.split(owner[order], starts[1:]):
-            who, count = np.unique(part, return_counts=True)
-            sets.append(np.c_[count.astype("u8"), marks[who]].tobytes())
-        return _pack(names.tolist(), [x.tobytes() for x in np.split(entries[order], starts[1:])], sets)
+        ids, groups = (np.repeat(np.array([h[k] for h in held], "i8"), count)[order] for k in (1, 2))
+        return _pack(names.tolist(), [x.tobytes() for x in np.split(entries[order].astype("u4"), starts[1:])],
+                     [_halves(x) for x in np.split(ids, starts[1:])],
+                     [_halves(x) for x in np.split(ids ^ groups, starts[1:])] if late else [None] * len(names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, lows = [], 0, bands(1000)
         for batch in batches:
             ids, missing = batch.column("id").fill_null(0).to_numpy(), batch.column("id").is_null().to_numpy(zero_copy_only=False)
-            groups = batch.column("mark").to_numpy() if late else None
+            marks = batch.column("mark").fill_null(0).to_numpy()
             sizes, bits = np.zeros(len(batch), "i8"), [b""] * len(batch)
             for row, elements in shingle_sets(batch.column("text")):
                 sizes[row] = size = len(elements)
                 if not size or missing[row]:
                     continue
+                bits[row] = sketch(elements, SKETCH if late else int(sketch_words(size))).tobytes()
+                if not late and marks[row] != ids[row]:
+                    continue
                 if size >= lows[-1]:
                     lows = bands(2 * size)
                 band = int(np.searchsorted(lows, size, "right")) - 1
                 entries = np.concatenate([index_entries(elements, int(low), late and late.value) for low in lows[band:band + 2]])
-                if not late:
-                    bits[row] = sketch(elements, int(sketch_words(size))).tobytes()
-                marks = np.r_[np.array([groups[row], size], "i8").view("u8"), sketch(elements)] if late else mix(elements).sum(dtype="u8", keepdims=True)
-                held.append((entries, np.r_[ids[row:row + 1].astype("i8").view("u8"), marks]))
+                held.append((entries, ids[row], marks[row]))
                 count += len(entries)
                 if count > ENTRIES:
                     yield flush(held)
                     held, count = [], 0
-            if not late:  # rows without an id carry their size as a negative number
-                for at in range(0, len(batch), _ROWS):
-                    part = slice(at, at + _ROWS)
-                    yield _pack([-1 - int(ids[at]) % buckets], [np.where(missing[part], -1 - sizes[part], sizes[part]).tobytes()], [ids[part].tobytes()],
-                                [b"".join(bits[part])])
+            for at in range(0, len(batch), _ROWS):  # rows without an id carry their size as a negative number
+                part = slice(at, at + _ROWS)
+                yield _pack([-1 - int(ids[at]) % buckets], [np.where(missing[part], -1 - sizes[part], sizes[part]).tobytes()], [ids[part].tobytes()],
+                            [b"".join(bits[part])])
         if held:
             yield flush(held)
 
     return run
 
 
-def _unpack(rows: pa.Table, marks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries of a bucket, the row in the table of sets that each belongs to, and that table: count, id and marks."""
-    entries = np.frombuffer(b"".join(rows.column("entries").to_pylist()), "u8")
-    sets = np.frombuffer(b"".join(rows.column("sets").to_pylist()), "u8").reshape(-1, marks + 2)
-    return entries, np.repeat(np.arange(len(sets)), sets[:, 0].astype("i8")), sets
+def _members(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Entries of a bucket and the ids of their sets, in order and each once, their places before, and where each entry starts."""
+    entries, ids = np.frombuffer(b"".join(rows.column("entries").to_pylist()), "u4"), _whole(rows.column("ids"))
+    order = np.lexsort((ids, entries))
+    entries, ids = entries[order], ids[order]
+    once = np.r_[True, (entries[1:] != entries[:-1]) | (ids[1:] != ids[:-1])]
+    entries, ids = entries[once], ids[once]
+    return entries, ids, order[once], np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]])
 
 
 _FOUND = "kind string, a long, b long, bits binary"
@@ -217,52 +244,57 @@ def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a[keep], b[keep]
 
 
+def _sizes(rows: pa.Table, words: int | None = None) -> pa.Table:
+    """Ids, sizes and sketches (of so many words, or as long as the sets) of all sets."""
+    sizes, ids = (np.frombuffer(b"".join(rows.column(c).to_pylist()), "i8") for c in ("entries", "ids"))
+    ends = np.r_[0, np.cumsum(8 * (np.where(sizes > 0, words, 0) if words else sketch_words(sizes)))].tolist()
+    data = b"".join(rows.column("bits").to_pylist())
+    return pa.table({"kind": pa.array(["size"] * len(ids)), "a": pa.array(ids, mask=sizes < 0), "b": pa.array(np.where(sizes < 0, -1 - sizes, sizes)),
+                     "bits": pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
+
+
 def _first_candidates(rows: pa.Table) -> pa.Table:
-    """Equal sets, candidates with the smallest id of their entry, and entries of three or more with their members."""
+    """Candidates with the smallest id of their entry, and entries of three or more with their members."""
+    bucket = rows.column("bucket")[0].as_py()
+    if bucket < 0:
+        return _sizes(rows)
+    entries, ids, _, first = _members(rows)
+    members = np.diff(np.r_[first, len(ids)])
+    lead = np.repeat(ids[first], members)
+    other = ids != lead
+    crowded = np.unique(ids[np.repeat(members > 2, members)])
+    return _found(candidate=_distinct(lead[other], ids[other]), crowded=(crowded, crowded),
+                  common=(bucket << 32 | entries[first[members > 2]].astype("i8"), members[members > 2]))
+
+
+def _mixed_entries(rows: pa.Table) -> pa.Table:
+    """Members of the entries that hold several groups; entries with the same members have one name and count once."""
     if rows.column("bucket")[0].as_py() < 0:
-        sizes, ids = (np.frombuffer(b"".join(rows.column(c).to_pylist()), "i8") for c in ("entries", "sets"))
-        ends = np.r_[0, np.cumsum(8 * sketch_words(sizes))].tolist()
-        data = b"".join(rows.column("bits").to_pylist())
-        return pa.table({"kind": pa.array(["size"] * len(ids)), "a": pa.array(ids, mask=sizes < 0), "b": pa.array(np.where(sizes < 0, -1 - sizes, sizes)),
-                         "bits": pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
-    entries, owner, sets = _unpack(rows, 1)
-    ids, marks = sets[owner, 1].view("i8"), sets[owner, 2]
-    order = np.lexsort((ids, marks, entries))
-    entries, ids, marks = entries[order], ids[order], marks[order]
-    fresh = np.r_[True, (entries[1:] != entries[:-1]) | (marks[1:] != marks[:-1])]
-    lead = ids[fresh][np.cumsum(fresh) - 1]  # of equal sets, the smallest id stands for all
-    same = ~fresh & (ids != lead)
-    equal = _distinct(lead[same], ids[same])
-    entries, ids = entries[fresh], ids[fresh]
-    order = np.lexsort((ids, entries))
-    entries, ids = entries[order], ids[order]
-    fresh = np.r_[True, entries[1:] != entries[:-1]]
-    group = np.cumsum(fresh) - 1
-    lead = ids[fresh][group]
-    other = ~fresh & (ids != lead)
-    members = np.bincount(group) if len(group) else np.zeros(0, "i8")
-    crowded = np.unique(ids[(members > 2)[group]])
-    return _found(equal=equal, candidate=_distinct(lead[other], ids[other]), crowded=(crowded, crowded),
-                  common=(entries[fresh][members > 2].view("i8"), members[members > 2]))
+        return _sizes(rows, SKETCH)
+    _, ids, order, first = _members(rows)
+    groups = ids ^ _whole(rows.column("bits"))[order]
+    members = np.diff(np.r_[first, len(ids)])
+    mixed = np.flatnonzero(np.maximum.reduceat(groups, first) != np.minimum.reduceat(groups, first))
+    names = mix(np.add.reduceat(mix(ids.view("u8")), first)).view("i8")
+    keep = np.zeros(len(first), bool)
+    keep[mixed[np.unique(names[mixed], return_index=True)[1]]] = True
+    keep = np.repeat(keep, members)
+    return _found(member=(np.repeat(names, members)[keep], ids[keep]))
 
 
 def _later_candidates(rows: pa.Table) -> pa.Table:
     """Pairs of an entry that lie in different groups and whose sketches allow a link."""
-    entries, owner, sets = _unpack(rows, 2 + SKETCH)
-    order = np.lexsort((sets[owner, 1].view("i8"), entries))
-    entries, owner = entries[order], owner[order]
-    ids, group, size, bits = sets[owner, 1].view("i8"), sets[owner, 2], sets[owner, 3].view("i8"), sets[:, 4:]
-    fresh = np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]])
-    mixed = np.maximum.reduceat(group, fresh) != np.minimum.reduceat(group, fresh)
-    seen, a, b, held = set(), [np.zeros(0, "i8")], [np.zeros(0, "i8")], 0
-    for lo, hi in zip(fresh[mixed], np.r_[fresh[1:], len(ids)][mixed]):
-        if (members := hash(ids[lo:hi].tobytes())) in seen:
-            continue
-        seen.add(members)
+    entries, ids, group, size = (rows.column(c).to_numpy() for c in ("entry", "id", "mark", "size"))
+    order = np.lexsort((ids, entries))
+    entries, ids, group, size = entries[order], ids[order], group[order], size[order]
+    bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), "u8").reshape(-1, SKETCH)[order]
+    first = np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]])
+    a, b, held = [np.zeros(0, "i8")], [np.zeros(0, "i8")], 0
+    for lo, hi in zip(first, np.r_[first[1:], len(ids)]):
         step = max(1, _PAIRS // (hi - lo))
         for at in range(lo, hi, step):
             left = slice(at, min(at + step, hi))
-            flipped = np.bitwise_count(bits[owner[left], None, :] ^ bits[None, owner[at:hi], :]).sum(axis=2, dtype="i8")
+            flipped = np.bitwise_count(bits[left, None, :] ^ bits[None, at:hi, :]).sum(axis=2, dtype="i8")
             x, y = np.nonzero((7 * flipped <= size[left, None] + size[None, at:hi]) & (group[left, None] != group[None, at:hi]))
             x, y = x[x < y] + at, y[x < y] + at
             a.append(ids[x])
@@ -271,7 +303,8 @@ def _later_candidates(rows: pa.Table) -> pa.Table:
         if held > ENTRIES:
             x, y = _distinct(np.concatenate(a), np.concatenate(b))
             a, b, held = [x], [y], 0
-    return _found(candidate=_distinct(np.concatenate(a), np.concatenate(b)))
+    a, b = _distinct(np.concatenate(a), np.concatenate(b))
+    return pa.table({"a": a, "b": b})
 
 
 def _compare(percent: int):
@@ -328,24 +361,32 @@ def similar_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // 8 // ENTRIES  # a text has about one entry for eight bytes
-    found = materialize(rows.mapInArrow(_index(buckets), _LAYOUT).groupBy("bucket").applyInArrow(_first_candidates, _FOUND))
+    hashed = rows.withColumn("copy", F.xxhash64("text"))
+    worded = hashed.where(F.col("id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("id", "copy")
+    copies = materialize(worded.groupBy("copy").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead != last").select("copy", "lead"))
+    marked = pick(hashed, copies, "copy", "left").select("id", "text", F.coalesce("lead", "id").alias("mark"))
+    found = materialize(marked.mapInArrow(_index(buckets), _LAYOUT).groupBy("bucket").applyInArrow(_first_candidates, _FOUND))
     sets = found.where("kind = 'size'").select(F.col("a").alias("id"), F.col("b").alias("n_shingles"), "bits")
     # Rows may share an id; any of their sets may make the link.
     pairs = found.where("kind = 'candidate'").select("a", "b").distinct()
-    equal = found.where("kind = 'equal'").select("a", "b").distinct()
+    equal = pick(worded, copies, "copy", "inner").where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))
     links = materialize(equal.unionByName(_verified(pairs, sets, rows, percent)).distinct())
     groups = connected_components(links)
 
-    crowded = materialize(found.where("kind = 'crowded'").select(F.col("a").alias("id")).distinct())
+    crowded = materialize(found.where("kind = 'crowded'").select(F.col("a").alias("id")).distinct().join(
+        groups, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("mark")))
     if not crowded.isEmpty():
         top = found.where("kind = 'common'").select("a", "b").orderBy(F.desc("b"), "a").limit(COMMON).toArrow()
-        common = Shared(docs.sparkSession, Common(top["a"].to_numpy().view("u8"), top["b"].to_numpy()))
+        common = Shared(docs.sparkSession, Common(top["a"].to_numpy(), top["b"].to_numpy(), buckets))
         elements = sets.join(crowded, "id").agg(F.sum("n_shingles")).first()[0]
-        buckets = 1 + elements * 3 // 4 // (2 * ENTRIES)  # a set's sketch goes to every bucket with one of its entries
-        rest = pick(rows, crowded, "id").join(groups, F.col("id") == F.col("node"), "left").select(
-            "id", "text", F.coalesce("component", "id").alias("mark"))
-        more = materialize(rest.mapInArrow(_index(buckets, common), _LAYOUT).groupBy("bucket").applyInArrow(_later_candidates, _FOUND)
-                           .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+        buckets = 1 + elements * 3 // 4 // ENTRIES
+        rest = pick(rows, crowded, "id", "inner").select("id", "text", "mark")
+        mixed = materialize(rest.mapInArrow(_index(buckets, common), _LAYOUT).groupBy("bucket").applyInArrow(_mixed_entries, _FOUND))
+        members = mixed.where("kind = 'member'").select(F.col("a").alias("entry"), F.col("b").alias("id")).distinct()
+        short = mixed.where("kind = 'size' and b > 0").select(F.col("a").alias("id"), F.col("b").alias("size"), "bits").join(crowded, "id")
+        parts = 1 + mixed.where("kind = 'member'").count() // MEMBERS
+        more = materialize(members.join(short, "id").groupBy(F.pmod("entry", F.lit(parts)).alias("part")).applyInArrow(_later_candidates, "a long, b long")
+                           .distinct().join(pairs, ["a", "b"], "left_anti"))
         late = materialize(_verified(more, sets, rows, percent))
         if not late.isEmpty():
             groups = connected_components(links.unionByName(late))

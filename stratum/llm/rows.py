@@ -10,7 +10,7 @@ BROADCAST_KEYS = 2_000_000
 
 
 def pick(rows: DataFrame, keys: DataFrame, column: str | list[str], how: str = "left_semi") -> DataFrame:
-    """Rows whose ``column`` is (``left_anti``: is not) in ``keys``; wide rows stay in place while the keys are few.
+    """Rows whose ``column`` is (``left_anti``: is not) in ``keys``, or joined with them as ``how`` says; wide rows stay in place while the keys are few.
 
     ``keys`` should be checkpointed or cheap, as it is counted first.
     """

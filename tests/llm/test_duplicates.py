@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratum.llm.components import connected_components
-from stratum.llm.ngram_join import Common, bands, flipped_bits, index_entries, similar_texts, sketch, sketch_words
+from stratum.llm.ngram_join import Common, _index, bands, flipped_bits, index_entries, similar_texts, sketch, sketch_words
 from stratum.llm.repeated_text import cut_repeated_text
 from stratum.llm.shingles import Fingerprints
 from stratum.llm.vectors import near_duplicate_vectors, passes_needed
@@ -102,6 +104,17 @@ def test_sketches_never_differ_in_more_bits_than_the_sets_in_elements():
         assert flipped_bits(a, b) == flipped_bits(b, a) <= left + right - 2 * both
 
 
+@pytest.mark.parametrize("late", [None, SimpleNamespace(value=Common(np.zeros(0, "u8"), np.zeros(0, "i8")))])
+def test_index_takes_the_same_room_however_many_buckets(late):
+    texts = [" ".join(f"{row}w{k}" for k in range(200)) for row in range(20)]  # made up for the test
+    rows = pa.record_batch({"id": np.arange(20), "text": texts, "mark": np.arange(20)})
+
+    def room(buckets):
+        return sum(len(cell) for part in _index(buckets, late)(iter([rows])) for column in part.columns[1:] for cell in column.to_pylist() if cell)
+
+    assert room(1) == room(500)
+
+
 def test_short_texts_spread_over_index_entries():
     for size in (1, 2, 3):
         sets = np.random.default_rng(size).integers(0, 2**64, (200, size), dtype="u8")
