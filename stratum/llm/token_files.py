@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,14 @@ class WordEncoder:
 
     Such a tokenizer gives the same ids for a text as for its space-separated
     words one after the other, so each word is encoded once and remembered
-    (up to ``MEMORY`` words per worker).
+    (up to ``MEMORY`` words per worker).  Words of small Latin letters alone, by far
+    the most, need neither normalising nor cutting: they go straight to the
+    tokenizer's model.
     """
 
     MEMORY = 1_200_000
+    #: Signs that are a piece of their own at the end of a word.
+    MARKS = ".,!?;:*%&$#"
 
     def __init__(self, definition: str, end_id: int | None):
         self.definition, self.end_id = definition, end_id
@@ -58,17 +63,29 @@ class WordEncoder:
             self.library = Tokenizer.from_str(self.definition)
             self.library.no_truncation()
             self.library.no_padding()
+            self.model, self.letters = self.library.model, self._plain_letters()
             self.kind = None
             self.kind = self.dtype()
         return self.library
 
+    def _plain_letters(self) -> dict[int, str]:
+        """What the model reads for each small Latin letter; empty if the tokenizer changes such letters or cuts between them."""
+        letters = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c.islower())
+        normalizer, cutter = self.library.normalizer, self.library.pre_tokenizer
+        if cutter is None or normalizer is not None and normalizer.normalize_str(letters) != letters:
+            return {}
+        read = {ord(c): "".join(piece for piece, _ in cutter.pre_tokenize_str(c)) for c in letters}
+        return read if [piece for piece, _ in cutter.pre_tokenize_str(letters)] == ["".join(read.values())] else {}
+
     def _known_by_parts(self, word: str) -> tuple[str, ...]:
-        """Smaller words with the same ids in a row: a final mark splits off, case folds."""
+        """Smaller words with the same ids in a row: final marks split off, case folds."""
         # The last letter decides as the tokenizer sees it: "İ" ends in a combining mark once lower-cased.
-        if len(word) > 1 and word[-1] in ".,!?;:" and unicodedata.normalize("NFC", word[-2]).lower()[-1].isalpha():
-            return word[:-1], word[-1]
-        if word.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word) and word.lower() != word:
-            return (word.lower(),)
+        stem = word.rstrip(self.MARKS)
+        if stem and stem != word and unicodedata.normalize("NFC", stem[-1]).lower()[-1].isalpha():
+            return stem, word[len(stem):]
+        lower = word.lower()
+        if lower != word and word.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
+            return (lower,)
         return ()
 
     def _learn(self, new: set[str]) -> None:
@@ -84,12 +101,21 @@ class WordEncoder:
                 todo.extend(parts)
             else:
                 plain.add(word)
-        order = list(plain)
-        for word, got in zip(order, library.encode_batch_fast(order, add_special_tokens=False)):
-            words[word] = np.array(got.ids, dtype=self.kind).tobytes()
+        letters = self.letters.keys()
+        simple = [word for word in plain if word.isalpha() and letters >= set(map(ord, word))]
+        self._remember(simple, [[token.id for token in self.model.tokenize(word.translate(self.letters))] for word in simple])
+        order = list(plain.difference(simple))
+        self._remember(order, [got.ids for got in library.encode_batch_fast(order, add_special_tokens=False)])
         for word, parts in reversed(composed):
             words[word] = b"".join(words[p] for p in parts)
 
+    def _remember(self, order: list[str], ids: list[list[int]]) -> None:
+        data, width, at = np.fromiter(chain.from_iterable(ids), self.kind).tobytes(), np.dtype(self.kind).itemsize, 0
+        for word, got in zip(order, ids):
+            end = at + width * len(got)
+            self.words[word] = data[at:end]
+            at = end
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text, with the end id if there is one; null is an empty text."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
@@ -97,7 +123,7 @@ class WordEncoder:
         if len(self.words) > self.MEMORY:
             self.words.clear()
         words = self.words
-        new = {word for text in split for word in text if word not in words}
+        new = set(chain.from_iterable(split)).difference(words)
         if new:
             self._learn(new)
         end = b"" if self.end_id is None else np.array([self.end_id], self.kind).tobytes()

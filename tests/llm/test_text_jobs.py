@@ -74,6 +74,23 @@ def test_words_are_encoded_as_the_library_encodes_whole_texts():
         assert np.frombuffer(packed, encoder.dtype()).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_only_unusual_words_take_the_long_way_through_the_library():
+    path, slow = tokenizer_path("word_bpe_49k.json"), []
+    with open(path, encoding="utf-8") as source:
+        encoder = WordEncoder(source.read(), None)
+    library = encoder._tokenizer()
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            slow.extend(words)
+            return library.encode_batch_fast(words, **options)
+
+    encoder.library = Watched()
+    text = "Plain words, größer*** ÉTÉ?! don't 42 naïve"
+    assert np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert set(slow) == {",", "***", "?!", "don't", "42"}
+
+
 def test_shards_only_lose_rows_to_the_new_one(spark):
     rows = spark.range(4000).selectExpr("id as doc_id", "'x' as shard").unionByName(spark.sql("select cast(null as bigint) doc_id, 'x' shard"))
     got = assign_shards(rows, "doc_id", EIGHT_SHARDS, NINE_SHARDS).toPandas()
