@@ -36,8 +36,8 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document already has; a document may end up empty but stays."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = repeated_text.cut_repeated_text(docs, "doc_id", "text", carry=others)
-    return cut.select("doc_id", repeated_text.readable("kept").alias("text"), *(F.col(f"carried.`{c}`") for c in others)).withColumn(
+    cut = repeated_text.cut_repeated_text(docs, "doc_id", "text", carry=others, readable=True)
+    return cut.select("doc_id", F.col("kept").alias("text"), *(F.col(f"carried.`{c}`") for c in others)).withColumn(
         "n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -175,15 +176,15 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str, text: str, item
     wanted = items.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).alias("text")).where("item is not null and text is not null").distinct()
     size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK
-    found = spark.createDataFrame([], f"id {kind}, item long, score double, first_word long, last_word long")
+    found = []
     for block in range(blocks):
         part = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         known = Items.build([r.item for r in part], [r.text for r in part])
         counts = rows.mapInArrow(_count_texts(Shared(spark, known)), "hash long, texts long").groupBy("hash").agg(F.sum("texts").alias("texts"))
         seeds = known.counted({r.hash: r.texts for r in counts.collect()})
-        found = found.unionByName(rows.mapInArrow(
+        found.append(rows.mapInArrow(
             _find_passages(Shared(spark, seeds), least), f"id {kind}, item long, score double, first_word long, last_word long"))
-    return materialize(found).withColumnsRenamed({"id": key, "item": item_key})
+    return materialize(reduce(DataFrame.unionByName, found)).withColumnsRenamed({"id": key, "item": item_key})
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

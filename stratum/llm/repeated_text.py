@@ -27,7 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from stratum._shipping import ship_with_tasks
 from stratum.llm.files import new_file, open_store, shared_path
@@ -212,8 +211,8 @@ def _answer(turn: int):
     return run
 
 
-def _cut(length: int, buckets: int):
-    """What is left of every document of a block."""
+def _cut(length: int, buckets: int, readable: bool):
+    """What is left of every document of a block, as bytes or as text."""
 
     def run(rows: pa.Table) -> pa.Table:
         answers, out = _Answers(rows, buckets), []
@@ -227,26 +226,23 @@ def _cut(length: int, buckets: int):
                 begins = gone & ~np.r_[False, gone[:-1]] if len(gone) else gone
                 begins[opens[opens < len(data)]] |= gone[opens[opens < len(data)]]
                 removed, spans = np.r_[0, np.cumsum(gone)], np.r_[0, np.cumsum(begins)]
+                kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(opens, ends)]
                 out.append(pa.table({
                     "id": batch.column("id").slice(lo, len(ends)), "n_bytes": pa.array(ends - opens),
                     "n_removed": pa.array(removed[ends] - removed[opens]), "n_spans": pa.array(spans[ends] - spans[opens]),
-                    "kept": pa.array([data[a:b][~gone[a:b]].tobytes() for a, b in zip(opens, ends)], pa.binary()),
+                    "kept": pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if readable else pa.array(kept, pa.binary()),
                     "carried": batch.column("carried").slice(lo, len(ends))}))
         return pa.concat_tables(out)
 
     return run
 
 
-@F.udf(returnType=StringType(), useArrow=True)
-def readable(kept: bytes) -> str:
-    """Remaining bytes as text, without characters that were cut in two."""
-    return kept.decode("utf-8", "ignore")
-
-
-def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50, carry: Sequence[str] = ()) -> DataFrame:
+def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50, carry: Sequence[str] = (), readable: bool = False) -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (the remaining bytes) and
     ``carried`` (the columns named by ``carry``, as a struct) of every row.
 
+    If ``readable``, ``kept`` is text, without characters that were cut in two.
+
     A byte goes if it lies in a string of ``length`` bytes that also starts in
     a row with a smaller key.  Strings are judged on the whole input, may
     overlap, and never reach from one text into the next; they are told apart
@@ -271,7 +267,7 @@ def cut_repeated_text(docs: DataFrame, key: str, text: str, length: int = 50, ca
             _ask(length, turn, buckets), "bucket int, block string, hashes binary, owners binary")
         known = known.unionByName(materialize(asked.groupBy("bucket").applyInArrow(_answer(turn), _BITS)))
     left = known.repartition(spread, "block").groupBy("block").applyInArrow(
-        _cut(length, buckets), "id long, n_bytes long, n_removed long, n_spans long, kept binary, "
+        _cut(length, buckets, readable), f"id long, n_bytes long, n_removed long, n_spans long, kept {'string' if readable else 'binary'}, "
         f"carried {carried}")
     return left.withColumnRenamed("id", key)
 

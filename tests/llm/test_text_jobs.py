@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -194,6 +195,15 @@ def test_held_out_accuracy(spark, sf001, job, label, least):
     assert (got["predicted"] == got[label]).mean() >= least and got["score"].between(0, 1).all()
 
 
+def test_documents_are_cut_by_one_python_step(spark):
+    """Two such steps in a task would keep twice as many workers, with all they remember."""
+    rows = [(1, "x" * 49 + "é", 50), (2, "x" * 49 + "è", 50)]  # made up: the letters share their first byte
+    cut = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("InArrow|InPandas|EvalPython", plan)) == 1
+    assert sorted(map(tuple, cut.collect())) == [rows[0], (2, "", 0)]
+
+
 def test_pipeline_stages(spark, odd_dir):
     tokenizer_path("")
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
